@@ -12,33 +12,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendscore.functions.arithmetic import column
 from trendscore.operators.numbering import number_large_groups
-from trendscore.operators.skew import HotKeys, find_hot_keys
+from trendscore.operators.skew import HotKeys, find_hot_keys, task_count
 from trendscore.sources.scratch import scratch_table
 
 POSITION = "_position"
+# Columns with this prefix are working space. Any measure may overwrite them, and results leave them out.
+TEMPORARY = "_tmp_"
 
 _SLICE = "_slice"
+_IS_ORIGINAL = "_is_original"
 _CHOSEN = "_chosen"
 _OUTER_POSITION = "_outer_position"
 # Slices are hashed to tasks, so they must be several times smaller than a task's share to spread evenly.
 _SLICES_PER_HOT_LIMIT = 4
 
+Columns = Mapping[str, Column | str]
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are grouped and ordered while a calculation runs."""
+    """Rows, and how they are grouped and ordered for a window."""
 
+    rows: DataFrame
     groups: tuple[str, ...]
     order: tuple[Column | str, ...]
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
@@ -50,13 +56,49 @@ class Layout:
     def before(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, -1)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Put each group together and in order. Spark skips whatever an earlier window has done already."""
-        return rows.repartition(*(self.groups or [F.lit(0)])).sortWithinPartitions(*self.groups, *self.order)
+    def add(self, **columns: Column) -> Layout:
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def sorted_by(self, *order: str) -> Layout:
+        """Name the same order by other columns, ending in ``POSITION``.
+
+        A calculation that makes Spark sort again needs this, or tied rows could change places.
+        """
+        return replace(self, order=order)
+
+    def tidy(self, *also: str) -> DataFrame:
+        """The rows without temporary columns and ``also``."""
+        return self.rows.drop(*also, *[name for name in self.rows.columns if name.startswith(TEMPORARY)])
+
+    def arranged(self) -> DataFrame:
+        """The rows with each group together and in order. Spark skips what an earlier window has done already."""
+        together = self.tidy().repartition(*self.groups) if self.groups else self.tidy().coalesce(1)
+        return together.sortWithinPartitions(*self.groups, *self.order)
+
+
+Calculation = Callable[[Layout], Layout]
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A column that depends on other rows of its history.
+
+    ``value`` may use window functions that reach ``lookback`` rows back and ``lookahead`` rows on, and
+    the temporary columns that ``prepare`` adds.
+    """
+
+    value: Callable[[Layout], Column]
+    lookback: int = 0
+    lookahead: int = 0
+    prepare: Callable[[Histories], Histories] = lambda histories: histories
 
+    def then(self, finish: Callable[[Column], Column]) -> Measure:
+        """This measure with its result put through a column function."""
+        return replace(self, value=lambda layout: finish(self.value(layout)))
 
-Calculation = Callable[[DataFrame, Layout], DataFrame]
-Measure = Callable[["Histories", str], "Histories"]
+    def given(self, **inputs: Measure | Column) -> Measure:
+        """This measure with the temporary columns that it reads added first."""
+        return replace(self, prepare=lambda histories: self.prepare(histories.add(**inputs)))
 
 
 @dataclass(frozen=True)
@@ -80,63 +122,46 @@ class Histories:
         hot = find_hot_keys(rows, keys) if hot is None else hot
         if not hot:
             return cls.bounded(rows, keys, order)
-        layout = Layout(tuple(keys), tuple(order))
-        sliced = _Sliced.numbered(rows.where(hot.holds(keys)), layout, max(1, hot.limit // _SLICES_PER_HOT_LIMIT))
-        return cls((_Whole.numbered(rows.where(~hot.holds(keys)), layout), sliced) if keys else (sliced,))
+        sliced = _Sliced.numbered(rows.where(hot.holds(keys)), keys, order, max(1, hot.limit // _SLICES_PER_HOT_LIMIT))
+        return cls((_Whole.numbered(rows.where(~hot.holds(keys)), keys, order), sliced) if keys else (sliced,))
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Histories:
         """Histories that cannot be long, such as those with one row per calendar day. Runs no job."""
-        return cls((_Whole.numbered(rows, Layout(tuple(keys), tuple(order))),))
+        return cls((_Whole.numbered(rows, keys, order),))
 
     def add(self, **measures: Measure | Column) -> Histories:
         """Add a column per measure or plain expression. Each may use those named before it."""
         histories = self
         for name, measure in measures.items():
-            if isinstance(measure, Column):
-                histories = histories._with_columns({name: measure})
-            else:
-                histories = measure(histories, name)
+            histories = histories._with_column(name, measure)
         return histories
 
     def add_among(self, condition: Column, **measures: Measure | Column) -> Histories:
         """Add measures as if only the rows that meet ``condition`` existed. The others get nulls."""
-        flagged = self._with_columns({_CHOSEN: condition, _OUTER_POSITION: F.col(POSITION)})
+        flagged = self.slide(lambda layout: layout.add(**{_CHOSEN: condition, _OUTER_POSITION: F.col(POSITION)}))
         measured = flagged._each(lambda part: part.split()).add(**measures)
-        masked = {name: F.when(F.col(_CHOSEN), F.col(name)) for name in measures}
-        restored = measured._with_columns({**masked, POSITION: F.col(_OUTER_POSITION)})
-        return restored._each(lambda part: part.rejoined()).drop(_CHOSEN, _OUTER_POSITION)
+        masked = {name: F.when(F.col(_CHOSEN), F.col(name)) for name in measures} | {POSITION: F.col(_OUTER_POSITION)}
+        return measured.slide(lambda layout: layout.add(**masked))._each(lambda part: part.rejoined())
 
     def slide(self, calculation: Calculation, lookback: int = 0, lookahead: int = 0) -> Histories:
         """Apply a window calculation in which a row depends on a fixed number of neighbours at most."""
         return self._each(lambda part: part.slide(calculation, lookback, lookahead))
 
-    def accumulate(
-        self,
-        sums: Mapping[str, Column | str] | None = None,
-        latest: Mapping[str, Column | str] | None = None,
-    ) -> Histories:
+    def accumulate(self, sums: Columns | None = None, latest: Columns | None = None) -> Histories:
         """Add running sums and latest non-null values over the whole history, current row included."""
-        sums, latest = sums or {}, latest or {}
-        started = self._with_columns({name: column(value) for name, value in {**sums, **latest}.items()})
-        return started._each(lambda part: part.accumulate(list(sums), list(latest)))
-
-    def sorted_by(self, *order: str) -> Histories:
-        """Name the same order by other columns, ending in ``POSITION``.
-
-        A calculation that makes Spark sort again needs this first, or tied rows could change places.
-        """
-        return self._each(lambda part: replace(part, layout=replace(part.layout, order=order)))
-
-    def drop(self, *names: str) -> Histories:
-        return self.slide(lambda rows, _: rows.drop(*names))
+        return self._each(lambda part: part.accumulate(sums or {}, latest or {}))
 
     def rows(self) -> DataFrame:
         """Every input row once, with the columns that were added."""
-        return reduce(DataFrame.unionByName, (part.result() for part in self.parts)).drop(POSITION)
+        return reduce(DataFrame.unionByName, (part.settled().tidy(POSITION) for part in self.parts))
 
-    def _with_columns(self, columns: Mapping[str, Column]) -> Histories:
-        return self.slide(lambda rows, _: rows.withColumns(dict(columns)))
+    def _with_column(self, name: str, measure: Measure | Column) -> Histories:
+        if isinstance(measure, Column):
+            return self.slide(lambda layout: layout.add(**{name: measure}))
+        return measure.prepare(self).slide(
+            lambda layout: layout.add(**{name: measure.value(layout)}), measure.lookback, measure.lookahead
+        )
 
     def _each(self, change: Callable) -> Histories:
         return Histories(tuple(change(part) for part in self.parts))
@@ -146,95 +171,101 @@ class Histories:
 class _Whole:
     """Histories that each fit one task."""
 
-    rows: DataFrame
     layout: Layout
 
     @classmethod
-    def numbered(cls, rows: DataFrame, layout: Layout) -> _Whole:
-        return cls(rows.withColumn(POSITION, F.row_number().over(layout.window)), layout)
+    def numbered(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> _Whole:
+        layout = Layout(rows, tuple(keys), tuple(order))
+        return cls(layout.add(**{POSITION: F.row_number().over(layout.window)}))
 
     def slide(self, calculation: Calculation, lookback: int, lookahead: int) -> _Whole:
-        return replace(self, rows=calculation(self.rows, self.layout))
+        return _Whole(calculation(self.layout))
 
-    def accumulate(self, sums: list[str], latest: list[str]) -> _Whole:
-        return replace(self, rows=_accumulated(self.rows, self.layout.so_far, sums, latest))
+    def accumulate(self, sums: Columns, latest: Columns) -> _Whole:
+        return _Whole(self.layout.add(**_accumulated(self.layout.so_far, sums, latest)))
 
     def split(self) -> _Whole:
-        return self.numbered(self.rows, Layout((*self.layout.groups, _CHOSEN), (_OUTER_POSITION,)))
+        return self.numbered(self.layout.rows, [*self.layout.groups, _CHOSEN], [_OUTER_POSITION])
 
     def rejoined(self) -> _Whole:
-        return _Whole(self.rows, Layout(self.layout.groups[:-1], (POSITION,)))
+        return _Whole(_without_split(self.layout))
 
-    def result(self) -> DataFrame:
-        return self.rows
+    def settled(self) -> Layout:
+        return self.layout
 
 
 @dataclass(frozen=True)
 class _Sliced:
     """Histories that several tasks share. Sliding calculations queue up so as to share one shuffle."""
 
-    rows: DataFrame
     layout: Layout
     slice_rows: int
-    queued: tuple[tuple[Calculation, Layout], ...] = ()
+    queued: tuple[Calculation, ...] = ()
     lookback: int = 0
     lookahead: int = 0
 
     @classmethod
-    def numbered(cls, rows: DataFrame, layout: Layout, slice_rows: int) -> _Sliced:
-        numbered = number_large_groups(rows, layout.groups, layout.order, POSITION)
-        return cls(numbered, Layout(layout.groups, (POSITION,)), slice_rows)
+    def numbered(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_rows: int) -> _Sliced:
+        return cls(Layout(number_large_groups(rows, keys, order, POSITION), tuple(keys), (POSITION,)), slice_rows)
 
     def slide(self, calculation: Calculation, lookback: int, lookahead: int) -> _Sliced:
-        return replace(
-            self,
-            queued=(*self.queued, (calculation, Layout((*self.layout.groups, _SLICE), self.layout.order))),
-            lookback=self.lookback + lookback,
-            lookahead=self.lookahead + lookahead,
-        )
+        queued = (*self.queued, calculation)
+        return replace(self, queued=queued, lookback=self.lookback + lookback, lookahead=self.lookahead + lookahead)
 
-    def accumulate(self, sums: list[str], latest: list[str]) -> _Sliced:
+    def accumulate(self, sums: Columns, latest: Columns) -> _Sliced:
         keys = self.layout.groups
-        rows = scratch_table(self.result()) if self.lookback or self.lookahead else self.result()
+        rows = self.settled().add(**{name: column(value) for name, value in {**sums, **latest}.items()}).rows
+        rows = scratch_table(rows) if self.lookback or self.lookahead else rows
         rows = rows.withColumn(_SLICE, _slice_of(F.col(POSITION), self.slice_rows))
         per_slice = rows.groupBy(*keys, _SLICE).agg(
             *[F.sum(name).alias(name) for name in sums],
             *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(POSITION))).alias(name) for name in latest],
         )
-        openings = _accumulated(per_slice, Layout(keys, (_SLICE,)).before, sums, latest)
+        in_place = [{name: name for name in names} for names in (sums, latest)]
+        openings = per_slice.withColumns(_accumulated(Layout(per_slice, keys, (_SLICE,)).before, *in_place))
         # An opening row has no position, so it sorts first in its slice.
-        opened = rows.unionByName(openings, allowMissingColumns=True)
-        running = _accumulated(opened, Layout((*keys, _SLICE), (POSITION,)).so_far, sums, latest)
-        return _Sliced(running.where(F.col(POSITION).isNotNull()).drop(_SLICE), self.layout, self.slice_rows)
+        opened = self._by_slice(rows.unionByName(openings, allowMissingColumns=True))
+        running = opened.add(**_accumulated(opened.so_far, *in_place)).rows.where(F.col(POSITION).isNotNull())
+        return _Sliced(replace(self.layout, rows=running.drop(_SLICE)), self.slice_rows)
 
     def split(self) -> _Sliced:
-        return self.numbered(self.result(), Layout((*self.layout.groups, _CHOSEN), (_OUTER_POSITION,)), self.slice_rows)
+        return self.numbered(self.settled().tidy(), [*self.layout.groups, _CHOSEN], [_OUTER_POSITION], self.slice_rows)
 
     def rejoined(self) -> _Sliced:
-        return _Sliced(self.result(), Layout(self.layout.groups[:-1], (POSITION,)), self.slice_rows)
+        return _Sliced(_without_split(self.settled()), self.slice_rows)
 
-    def result(self) -> DataFrame:
+    def settled(self) -> Layout:
+        """The rows with the queued calculations done."""
         if not self.lookback and not self.lookahead:
-            return self._calculated(self.rows)
+            return replace(self.layout, rows=self._calculated(self.layout))
         position = F.col(POSITION)
         size = max(self.slice_rows, self.lookback + self.lookahead)
         first = _slice_of(F.greatest(position - self.lookahead, F.lit(1)), size)
         last = _slice_of(position + self.lookback, size)
-        copies = self.rows.withColumn(_SLICE, F.explode(F.sequence(first, last)))
-        copies = copies.withColumn("_is_original", F.col(_SLICE) == _slice_of(position, size))
-        return self._calculated(copies).where("_is_original").drop(_SLICE, "_is_original")
+        copies = self.layout.rows.withColumn(_SLICE, F.explode(F.sequence(first, last)))
+        copies = copies.withColumn(_IS_ORIGINAL, F.col(_SLICE) == _slice_of(position, size))
+        calculated = self._calculated(self._by_slice(copies))
+        return replace(self.layout, rows=calculated.where(_IS_ORIGINAL).drop(_SLICE, _IS_ORIGINAL))
+
+    def _by_slice(self, rows: DataFrame) -> Layout:
+        """One key's sorted rows compress so well that Spark, left to go by bytes, would give them too few tasks."""
+        groups = (*self.layout.groups, _SLICE)
+        return Layout(rows.repartition(2 * task_count(rows.sparkSession), *groups), groups, (POSITION,))
 
-    def _calculated(self, rows: DataFrame) -> DataFrame:
-        for calculation, layout in self.queued:
-            rows = calculation(rows, layout)
-        return rows
+    def _calculated(self, layout: Layout) -> DataFrame:
+        for calculation in self.queued:
+            layout = calculation(layout)
+        return layout.rows
 
 
 def _slice_of(position: Column, size: int) -> Column:
     return F.floor((position - 1) / size)
 
 
-def _accumulated(rows: DataFrame, frame: WindowSpec, sums: list[str], latest: list[str]) -> DataFrame:
-    totals = {name: F.sum(name).over(frame) for name in sums}
-    filled = {name: F.last(name, ignorenulls=True).over(frame) for name in latest}
-    return rows.withColumns(totals | filled)
+def _without_split(layout: Layout) -> Layout:
+    return Layout(layout.tidy(_CHOSEN, _OUTER_POSITION), layout.groups[:-1], (POSITION,))
+
+
+def _accumulated(frame: WindowSpec, sums: Columns, latest: Columns) -> dict[str, Column]:
+    totals = {name: F.sum(value).over(frame) for name, value in sums.items()}
+    return totals | {name: F.last(value, ignorenulls=True).over(frame) for name, value in latest.items()}

@@ -23,38 +23,28 @@ RANK_ROWS = 500
 
 def momentum(value: str, n: int = TREND_ROWS) -> Measure:
     """The value's fractional distance from its ``n``-row mean; exactly 0 for money that stands still."""
-    return rolling.then(rolling.total(value, n), lambda added: relative_deviation(F.col(value) * n, added))
+    return rolling.total(value, n).then(lambda added: relative_deviation(F.col(value) * n, added))
 
 
 def volatility(value: str, n: int = VOLATILITY_ROWS) -> Measure:
     """The sample standard deviation of the last ``n`` fractional changes."""
-
-    def measure(histories: Histories, name: str) -> Histories:
-        return histories.add(_growth=rolling.pct_change(value), **{name: rolling.std("_growth", n)}).drop("_growth")
-
-    return measure
+    return rolling.std("_tmp_growth", n).given(_tmp_growth=rolling.pct_change(value))
 
 
 def relative_volatility(value: str, n: int = VOLATILITY_ROWS, smoothing: int = SMOOTHING_ROWS) -> Measure:
     """The volatility's fractional distance from its own mean over ``smoothing`` rows."""
-
-    def measure(histories: Histories, name: str) -> Histories:
-        unsteady = histories.add(_volatility=volatility(value, n))
-        return unsteady.add(**{name: momentum("_volatility", smoothing)}).drop("_volatility")
-
-    return measure
+    return momentum("_tmp_volatility", smoothing).given(_tmp_volatility=volatility(value, n))
 
 
 def high_low_distance(value: str, n: int = HIGH_LOW_ROWS) -> Measure:
     """A struct of the previous ``n`` rows' ``prior_max`` and ``prior_min`` and the distances ``high`` and ``low``."""
-    return rolling.then(
-        rolling.extremes(value, n, prior=True),
+    return rolling.extremes(value, n, prior=True).then(
         lambda prior: F.struct(
             prior["high"].alias("prior_max"),
             prior["low"].alias("prior_min"),
             relative_deviation(value, prior["high"]).alias("high"),
             relative_deviation(value, prior["low"]).alias("low"),
-        ),
+        )
     )
 
 
@@ -64,13 +54,9 @@ def rsi(value: str, period: int = RSI_PERIOD) -> Measure:
     A move ``i`` rows back weighs ``(1 - 1 / period)^i``, and a move from or to a null value is none.
     The index is null before row ``period`` and until something has moved.
     """
-    upward = rolling.decayed_ratio(gain("_move"), F.abs("_move"), 1 - 1 / period)
-    index = rolling.then(upward, lambda share: F.when(F.col(POSITION) >= period, 100 * share))
-
-    def measure(histories: Histories, name: str) -> Histories:
-        return histories.add(_move=rolling.change(value), **{name: index}).drop("_move")
-
-    return measure
+    upward = rolling.decayed_ratio(gain("_tmp_move"), F.abs("_tmp_move"), 1 - 1 / period)
+    move = rolling.change(value).then(lambda exact: exact.cast("double"))
+    return upward.given(_tmp_move=move).then(lambda share: F.when(F.col(POSITION) >= period, 100 * share))
 
 
 def with_final_moves(newest_first: Histories, value: str, period: int = RSI_PERIOD) -> DataFrame:
@@ -78,7 +64,7 @@ def with_final_moves(newest_first: Histories, value: str, period: int = RSI_PERI
 
     Where only the last RSI is wanted, a weighted sum of these is much cheaper than ``rsi`` on every row.
     """
-    moved = newest_first.add(_move=rolling.then(rolling.shifted(value, -1), lambda earlier: F.col(value) - earlier))
+    moved = newest_first.add(_move=rolling.shifted(value, -1).then(lambda earlier: F.col(value) - earlier))
     aged = moved.add(age=F.col(POSITION) - 1).rows()
     weight = F.pow(F.lit(1 - 1 / period), "age")
     return aged.withColumns({"gain": gain("_move"), "loss": loss("_move"), "weight": weight}).drop("_move")

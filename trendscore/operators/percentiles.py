@@ -5,16 +5,17 @@ array does it, but copies every value ``n`` times. Here Spark groups and sorts t
 through NumPy batch by batch with the last ``n - 1`` values carried along.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from trendscore.operators.histories import POSITION, Histories, Layout, Measure
-from trendscore.operators.rolling import then
+from trendscore.operators.histories import POSITION, Layout, Measure
+
+_RANKS = "_tmp_ranks"
 
 
 def pct_rank(value: str, n: int) -> Measure:
@@ -22,7 +23,7 @@ def pct_rank(value: str, n: int) -> Measure:
 
     It is null until there are ``n`` rows, and while any of them is null.
     """
-    return then(pct_ranks([value], n), lambda ranks: ranks[value])
+    return pct_ranks([value], n).then(lambda ranks: ranks[value])
 
 
 def pct_ranks(values: Sequence[str], n: int) -> Measure:
@@ -31,17 +32,15 @@ def pct_ranks(values: Sequence[str], n: int) -> Measure:
         raise ValueError(f"a window needs at least one row, got {n}")
     fields = StructType([StructField(value, DoubleType()) for value in values])
 
-    def measure(histories: Histories, name: str) -> Histories:
-        def calculation(rows: DataFrame, layout: Layout) -> DataFrame:
-            schema = StructType([*rows.schema, StructField(name, fields)])
-            return layout.arrange(rows).mapInArrow(_ranker(list(values), n, name), schema)
-
-        return histories.slide(calculation, n - 1).sorted_by(POSITION)
+    def ranked(layout: Layout) -> Layout:
+        rows = layout.arranged()
+        schema = StructType([*rows.schema, StructField(_RANKS, fields)])
+        return Layout(rows.mapInArrow(_ranker(list(values), n), schema), layout.groups, (POSITION,))
 
-    return measure
+    return Measure(lambda _: F.col(_RANKS), prepare=lambda histories: histories.slide(ranked, n - 1))
 
 
-def _ranker(values: list[str], n: int, name: str):
+def _ranker(values: list[str], n: int) -> Callable:
     """The function that tasks run. It is self-contained, so executors need not import this package."""
 
     def rank_last(series: pa.Array, warm: np.ndarray) -> pa.Array:
@@ -66,6 +65,6 @@ def _ranker(values: list[str], n: int, name: str):
                 series = pa.concat_arrays([carried.get(value, pa.nulls(n - 1, batch[value].type)), batch[value]])
                 carried[value] = series[batch.num_rows :]
                 ranks.append(rank_last(series, warm))
-            yield batch.append_column(name, pa.StructArray.from_arrays(ranks, values))
+            yield batch.append_column(_RANKS, pa.StructArray.from_arrays(ranks, values))
 
     return rank_batches

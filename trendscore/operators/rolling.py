@@ -2,149 +2,152 @@
 
 Windows count rows, not days. A window includes the current row unless ``prior`` is set. It must be
 full: the result is null until there are ``n`` rows, and while any of them is null.
+
+Spark aggregates a sliding frame afresh for every row, so a plain frame costs ``n`` steps per row. The
+measures here put long windows together from running sums and short spans instead.
 """
 
 import math
-from collections.abc import Callable
+import operator
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from trendscore.functions.arithmetic import above_mean, column, ratio, relative_deviation
+from trendscore.functions.arithmetic import above_mean, add_up, column, ratio, relative_deviation
 from trendscore.operators.histories import POSITION, Histories, Layout, Measure
 
 # How many shorter spans make up the next longer one when extremes are widened.
-_SPANS_PER_PASS = 7
+_SPANS_PER_PASS = 4
 # How far weights decay within one block of an exponentially weighted sum.
 _BLOCK_DECAY = 1e-100
 
 
 def shifted(value: Column | str, rows_back: int = 1) -> Measure:
     """The value some rows earlier, or later if ``rows_back`` is negative."""
-
-    def measure(histories: Histories, name: str) -> Histories:
-        return histories.slide(
-            lambda rows, layout: rows.withColumn(name, F.lag(value, rows_back).over(layout.window)),
-            lookback=max(rows_back, 0),
-            lookahead=max(-rows_back, 0),
-        )
-
-    return measure
+    return Measure(lambda layout: F.lag(value, rows_back).over(layout.window), max(rows_back, 0), max(-rows_back, 0))
 
 
 def change(value: str) -> Measure:
     """The value minus that of the previous row."""
-    return then(shifted(value), lambda previous: F.col(value) - previous)
+    return shifted(value).then(lambda previous: F.col(value) - previous)
 
 
 def pct_change(value: str) -> Measure:
     """Fractional change from the previous row, with a null value standing for the last known one."""
-
-    def measure(histories: Histories, name: str) -> Histories:
-        growth = then(shifted("_known"), lambda previous: relative_deviation("_known", previous))
-        return histories.accumulate(latest={"_known": value}).add(**{name: growth}).drop("_known")
-
-    return measure
+    return Measure(
+        lambda layout: relative_deviation("_tmp_known", F.lag("_tmp_known").over(layout.window)),
+        lookback=1,
+        prepare=lambda histories: histories.accumulate(latest={"_tmp_known": value}),
+    )
 
 
 def running_sum(value: Column | str) -> Measure:
     """The sum of the whole history so far. A null value gives null, and the sum resumes after it."""
-    return then(
-        lambda histories, name: histories.accumulate(sums={name: value}),
-        lambda so_far: F.when(column(value).isNotNull(), so_far),
+    return Measure(
+        lambda _: F.when(column(value).isNotNull(), F.col("_tmp_sum")),
+        prepare=lambda histories: histories.accumulate(sums={"_tmp_sum": value}),
     )
 
 
 def total(value: str, n: int, *, prior: bool = False) -> Measure:
     """The sum of ``n`` rows.
 
-    Spark adds up a sliding frame afresh for every row. For money and counts the difference of two
-    running sums gives the same exact result at a cost that does not grow with ``n``.
+    For money and counts it is the difference of two running sums, which is exact and costs the same
+    for any ``n``. With doubles that would carry old rounding errors along, so they are added in spans.
     """
-    lookback = _lookback(n, prior)
+    span = _span_rows(n)
 
-    def measure(histories: Histories, name: str) -> Histories:
-        def calculation(rows: DataFrame, layout: Layout) -> DataFrame:
-            if not isinstance(rows.schema[value].dataType, (DecimalType, IntegralType)):
-                frame = _frame(layout, n, prior)
-                return rows.withColumn(name, F.when(F.count(value).over(frame) == n, F.sum(value).over(frame)))
-            window, running = layout.window, layout.before if prior else layout.so_far
-            rows = rows.withColumns({"_sum": F.sum(value).over(running), "_count": F.count(value).over(running)})
-            added, counted = (F.col(c) - F.coalesce(F.lag(c, n).over(window), F.lit(0)) for c in ("_sum", "_count"))
-            return rows.withColumn(name, F.when(counted == n, added)).drop("_sum", "_count")
+    def with_partial_sums(layout: Layout) -> Layout:
+        running = layout.before if prior else layout.so_far
+        frame = running if _is_exact(layout, value) else _frame(layout, span, prior)
+        return layout.add(_tmp_sum=F.sum(value).over(frame), _tmp_count=_count_so_far(value, layout, prior))
 
-        return histories.slide(calculation, lookback)
+    def window_sum(layout: Layout) -> Column:
+        if _is_exact(layout, value):
+            return F.when(_is_full(layout, n), _growth_of("_tmp_sum", layout, n))
+        return F.when(_is_full(layout, n), add_up(_looking_back("_tmp_sum", layout, range(0, n, span))))
 
-    return measure
+    return Measure(window_sum, _lookback(n, prior), prepare=lambda histories: histories.slide(with_partial_sums))
 
 
 def mean(value: str, n: int, *, prior: bool = False) -> Measure:
     """The mean of ``n`` rows, as a double."""
-    return then(total(value, n, prior=prior), lambda added: added.cast("double") / n)
+    return total(value, n, prior=prior).then(lambda added: added.cast("double") / n)
 
 
 def above_prior_mean(value: str, n: int) -> Measure:
     """Whether the value is strictly above the mean of the ``n`` rows before it."""
-    return then(total(value, n, prior=True), lambda added: above_mean(value, added, n))
-
+    return total(value, n, prior=True).then(lambda added: above_mean(value, added, n))
 
-def aggregates(value: str, n: int, *, prior: bool = False, **functions: Column) -> Measure:
-    """A struct of any aggregate functions over ``n`` rows in all of which ``value`` is present."""
-    lookback = _lookback(n, prior)
 
-    def measure(histories: Histories, name: str) -> Histories:
-        def calculation(rows: DataFrame, layout: Layout) -> DataFrame:
-            frame = _frame(layout, n, prior)
-            results = F.struct(*[function.over(frame).alias(label) for label, function in functions.items()])
-            return rows.withColumn(name, F.when(F.count(value).over(frame) == n, results))
+def covariances(n: int, *, prior: bool = False, **pairs: tuple[str, str]) -> Measure:
+    """A struct with the population covariance of each named pair of double columns over ``n`` rows.
 
-        return histories.slide(calculation, lookback)
-
-    return measure
+    Spans are pooled as in Chan, Golub and LeVeque (1979): the covariance within them plus that between
+    their means. Unlike sums of squares this loses no digits, and it is exactly 0 for equal values.
+    """
+    span = _span_rows(n)
+    values = list(dict.fromkeys(value for pair in pairs.values() for value in pair))
+    names = [f"_tmp_span_{index}" for index in range(n // span)]
+
+    def with_spans(layout: Layout) -> Layout:
+        frame = _frame(layout, span, prior)
+        means = [F.avg(value).over(frame).alias(value) for value in values]
+        within = [F.covar_pop(*pair).over(frame).alias(f"within_{label}") for label, pair in pairs.items()]
+        present = _count_so_far(add_up(map(F.col, values)), layout, prior)
+        layout = layout.add(_tmp_span=F.struct(*means, *within), _tmp_count=present)
+        spans = _looking_back("_tmp_span", layout, range(0, n, span))
+        return layout.add(**dict(zip(names, spans)), _tmp_full=_is_full(layout, n))
+
+    def pooled(_: Layout) -> Column:
+        shifts = {v: [F.col(f"{name}.{v}") - F.col(f"{names[0]}.{v}") for name in names] for v in values}
+        results = []
+        for label, (a, b) in pairs.items():
+            within = add_up(F.col(f"{name}.within_{label}") for name in names)
+            off_centre = add_up(shifts[a]) * add_up(shifts[b]) / len(names)
+            between = add_up(map(operator.mul, shifts[a], shifts[b])) - off_centre
+            results.append(F.when(F.col("_tmp_full"), (within + between) / len(names)).alias(label))
+        return F.struct(*results)
+
+    return Measure(pooled, prepare=lambda histories: histories.slide(with_spans, _lookback(n, prior)))
 
 
 def std(value: str, n: int, *, prior: bool = False) -> Measure:
     """The sample standard deviation of ``n`` rows; exactly 0 if they are equal."""
-    spread = then(aggregates("_double", n, prior=prior, std=F.stddev_samp("_double")), lambda found: found["std"])
-
-    def measure(histories: Histories, name: str) -> Histories:
-        return histories.add(_double=F.col(value).cast("double"), **{name: spread}).drop("_double")
-
-    return measure
+    if n < 2:
+        raise ValueError(f"a sample deviation needs at least two rows, got {n}")
+    spread = covariances(n, prior=prior, variance=("_tmp_double", "_tmp_double"))
+    return spread.given(_tmp_double=F.col(value).cast("double")).then(lambda of: F.sqrt(of["variance"] * n / (n - 1)))
 
 
 def extremes(value: str, n: int, *, prior: bool = False) -> Measure:
     """A struct of the ``high`` and the ``low`` of ``n`` rows.
 
-    Each pass combines a few adjoining spans into a longer one, so 250 rows take three passes and
-    about twenty comparisons per row rather than 250.
+    Each pass combines a few adjoining spans into a longer one, so 250 rows take four passes and a dozen
+    comparisons per row.
     """
-    lookback = _lookback(n, prior)
-    combine = {"_high": F.greatest, "_low": F.least, "_last_gap": F.greatest}
-
-    def measure(histories: Histories, name: str) -> Histories:
-        def calculation(rows: DataFrame, layout: Layout) -> DataFrame:
-            window = layout.window
-            gap = F.when(F.col(value).isNull(), F.col(POSITION))
-            rows = rows.withColumns({"_high": F.col(value), "_low": F.col(value), "_last_gap": gap})
-            for offsets in _widening_offsets(n, prior):
-                spans = {c: [F.lag(c, back).over(window) if back else F.col(c) for back in offsets] for c in combine}
-                rows = rows.withColumns({c: combine[c](*spans[c]) for c in combine})
-            full = (F.col(POSITION) > lookback) & F.col("_last_gap").isNull()
-            found = F.struct(F.when(full, F.col("_high")).alias("high"), F.when(full, F.col("_low")).alias("low"))
-            return rows.withColumn(name, found).drop(*combine)
+    combine = {"_tmp_high": F.greatest, "_tmp_low": F.least}
 
-        return histories.slide(calculation, lookback)
+    def widened(layout: Layout) -> Layout:
+        first, *later = _widening_offsets(n, prior)
+        rows = {f"_tmp_row_{index}": row for index, row in enumerate(_looking_back(value, layout, first))}
+        layout = layout.add(**rows, _tmp_count=_count_so_far(value, layout, prior))
+        layout = layout.add(**{name: pick(*rows) for name, pick in combine.items()})
+        for offsets in later:
+            layout = layout.add(**{name: pick(*_looking_back(name, layout, offsets)) for name, pick in combine.items()})
+        return layout.add(_tmp_full=_is_full(layout, n))
 
-    return measure
+    found = F.struct(*[F.when(F.col("_tmp_full"), F.col(f"_tmp_{name}")).alias(name) for name in ("high", "low")])
+    return Measure(lambda _: found, prepare=lambda histories: histories.slide(widened, _lookback(n, prior)))
 
 
-def decayed_ratio(part: Column, weight: Column, decay: float) -> Measure:
+def decayed_ratio(part: Column, weight: Column, decay: float, min_weighted_rows: int = 1) -> Measure:
     """``sum(part * decay^age) / sum(weight * decay^age)`` over the whole history; age counts rows.
 
     Weights must not be negative, and a row without weight must have no part. The ratio is null until
-    a row has weight, and it holds through any number of rows without.
+    ``min_weighted_rows`` rows have weight, and it holds through any number of rows without.
 
     Scaling rows up by ``decay^-position`` turns both sums into plain running sums. That would overflow
     on a long history, so the scale restarts in blocks, and each block takes over the sums of the last
@@ -153,34 +156,30 @@ def decayed_ratio(part: Column, weight: Column, decay: float) -> Measure:
     if not 0 < decay < 1:
         raise ValueError(f"decay must lie between 0 and 1, got {decay}")
     block_rows = math.ceil(math.log(_BLOCK_DECAY) / math.log(decay))
+    block, parts, weights, closed = (F.col(f"_tmp_{name}") for name in ("block", "parts", "weights", "closed"))
     step = (F.col(POSITION) - 1) % block_rows
-    scale = F.pow(F.lit(decay), -step)
-
-    def block_sums(rows: DataFrame, layout: Layout) -> DataFrame:
-        in_block = Layout((*layout.groups, "_block"), (POSITION,)).so_far
-        return rows.withColumns({c: F.sum(F.col(c) * scale).over(in_block) for c in ("_part", "_weight")})
-
-    def measure(histories: Histories, name: str) -> Histories:
-        blocks = histories.add(
-            _block=F.floor((F.col(POSITION) - 1) / block_rows),
-            _part=F.coalesce(part.cast("double"), F.lit(0.0)),
-            _weight=F.coalesce(weight.cast("double"), F.lit(0.0)),
-        )
-        has_weight = F.col("_weight") > 0
-        closing = F.when((step == block_rows - 1) & has_weight, F.struct("_block", "_part", "_weight"))
-        summed = blocks.sorted_by("_block", POSITION).slide(block_sums, block_rows - 1)
-        blocks_ago = F.col("_block") - F.col("_closed._block")
-        fade = F.when(blocks_ago > 0, F.pow(F.lit(decay), blocks_ago * block_rows))
-        parts, weights = (F.col(c) + F.coalesce(F.col(f"_closed.{c}") * fade, F.lit(0.0)) for c in ("_part", "_weight"))
-        result = F.when(has_weight, ratio(parts, weights)).otherwise(ratio("_closed._part", "_closed._weight"))
-        return (
-            summed.accumulate(latest={"_closed": closing})
-            .add(**{name: result})
-            .sorted_by(POSITION)
-            .drop("_block", "_part", "_weight", "_closed")
-        )
-
-    return measure
+
+    def with_block_sums(layout: Layout) -> Layout:
+        layout = layout.add(_tmp_block=F.floor((F.col(POSITION) - 1) / block_rows)).sorted_by("_tmp_block", POSITION)
+        in_block = Layout(layout.rows, (*layout.groups, "_tmp_block"), (POSITION,)).so_far
+        scale = F.pow(F.lit(decay), -step)
+        scaled_parts, scaled_weights = (F.sum(value * scale).over(in_block) for value in (part, weight))
+        return layout.add(_tmp_parts=scaled_parts, _tmp_weights=scaled_weights)
+
+    def with_last_closed_block(histories: Histories) -> Histories:
+        sums = F.struct(block.alias("block"), parts.alias("parts"), weights.alias("weights"))
+        closing = F.when((step == block_rows - 1) & (weights > 0), sums)
+        summed = histories.slide(with_block_sums, block_rows - 1)
+        carried = summed.accumulate({"_tmp_weighted_rows": (weight > 0).cast("int")}, latest={"_tmp_closed": closing})
+        return carried.slide(lambda layout: layout.sorted_by(POSITION))
+
+    def found(_: Layout) -> Column:
+        fade = F.when(block > closed["block"], F.pow(F.lit(decay), (block - closed["block"]) * block_rows))
+        both = ratio(parts + F.zeroifnull(closed["parts"] * fade), weights + F.zeroifnull(closed["weights"] * fade))
+        so_far = F.when(weights > 0, both).otherwise(closed["parts"] / closed["weights"])
+        return F.when(F.col("_tmp_weighted_rows") >= min_weighted_rows, so_far)
+
+    return Measure(found, prepare=with_last_closed_block)
 
 
 def ewm_mean(value: Column | str, period: int, *, min_observations: int | None = None) -> Measure:
@@ -190,13 +189,8 @@ def ewm_mean(value: Column | str, period: int, *, min_observations: int | None =
     ``min_observations`` values, by default ``period``.
     """
     observed = column(value).isNotNull().cast("int")
-    warm = F.col("_observations") >= (period if min_observations is None else min_observations)
-    average = then(decayed_ratio(column(value), observed, 1 - 1 / period), lambda found: F.when(warm, found))
-
-    def measure(histories: Histories, name: str) -> Histories:
-        return histories.accumulate(sums={"_observations": observed}).add(**{name: average}).drop("_observations")
-
-    return measure
+    needed = period if min_observations is None else min_observations
+    return decayed_ratio(column(value), observed, 1 - 1 / period, needed)
 
 
 def run_lengths(**states: Column | str) -> Measure:
@@ -204,31 +198,47 @@ def run_lengths(**states: Column | str) -> Measure:
     position = F.col(POSITION).cast("bigint")
     now = F.struct(*[column(state).alias(label) for label, state in states.items()])
     starts = {
-        f"_start_{label}": F.when((position == 1) | ~column(state).eqNullSafe(F.col("_before")[label]), position)
-        for label, state in states.items()
+        f"_tmp_start_{label}": F.when((position == 1) | ~now[label].eqNullSafe(F.col("_tmp_before")[label]), position)
+        for label in states
     }
-    lengths = F.struct(*[(position - F.col(f"_start_{label}") + 1).alias(label) for label in states])
-
-    def measure(histories: Histories, name: str) -> Histories:
-        started = histories.add(_before=shifted(now)).accumulate(latest=starts)
-        return started.add(**{name: lengths}).drop("_before", *starts)
-
-    return measure
+    lengths = F.struct(*[(position - F.col(start) + 1).alias(label) for label, start in zip(states, starts)])
+    runs = Measure(lambda _: lengths, prepare=lambda histories: histories.accumulate(latest=starts))
+    return runs.given(_tmp_before=shifted(now))
 
 
 def shared_place(*criteria: Column | str) -> Measure:
     """1 plus the number of rows ahead, where neighbours that are equal in ``criteria`` share a place."""
-    return then(run_lengths(tie=F.struct(*criteria)), lambda run: F.col(POSITION) - run["tie"] + 1)
+    return run_lengths(tie=F.struct(*criteria)).then(lambda run: F.col(POSITION) - run["tie"] + 1)
+
+
+def _frame(layout: Layout, n: int, prior: bool) -> WindowSpec:
+    return layout.window.rowsBetween(-_lookback(n, prior), -1 if prior else 0)
+
+
+def _looking_back(name: str, layout: Layout, offsets: Iterable[int]) -> list[Column]:
+    value = F.col(name)
+    return [F.lag(value, back).over(layout.window) if back else value for back in offsets]
+
 
+def _count_so_far(value: Column | str, layout: Layout, prior: bool) -> Column:
+    return F.count(value).over(layout.before if prior else layout.so_far)
 
-def then(first: Measure, finish: Callable[[Column], Column]) -> Measure:
-    """A measure whose result goes through the column function ``finish``."""
 
-    def measure(histories: Histories, name: str) -> Histories:
-        interim = f"_{name}_interim"
-        return first(histories, interim).add(**{name: finish(F.col(interim))}).drop(interim)
+def _growth_of(running: str, layout: Layout, n: int) -> Column:
+    return F.col(running) - F.zeroifnull(F.lag(running, n).over(layout.window))
 
-    return measure
+
+def _is_full(layout: Layout, n: int) -> Column:
+    return _growth_of("_tmp_count", layout, n) == n
+
+
+def _span_rows(n: int) -> int:
+    """The shortest span that divides ``n`` rows evenly and is no shorter than the number of spans."""
+    return next((span for span in range(1, n) if n % span == 0 and span * span >= n), n)
+
+
+def _is_exact(layout: Layout, value: str) -> bool:
+    return isinstance(layout.rows.schema[value].dataType, (DecimalType, IntegralType))
 
 
 def _lookback(n: int, prior: bool) -> int:
@@ -237,10 +247,6 @@ def _lookback(n: int, prior: bool) -> int:
     return n if prior else n - 1
 
 
-def _frame(layout: Layout, n: int, prior: bool) -> WindowSpec:
-    return layout.window.rowsBetween(-_lookback(n, prior), -1 if prior else 0)
-
-
 def _widening_offsets(n: int, prior: bool) -> list[list[int]]:
     """For each pass, how many rows back the spans of the previous pass end. Spans may overlap."""
     passes, span = [], 1

@@ -58,15 +58,15 @@ def new_highs_lows_index(
     return (
         tallies.along_dates(counts, RESTAURANT.panel)
         .add(balance=F.col("new_highs") - F.col("new_lows"), high_low_index=rolling.mean("balance", smoothing))
-        .drop("balance")
         .rows()
+        .drop("balance")
     )
 
 
 def late_row_restatement(spark: SparkSession, location: str, *, on_time_hours: int = 48) -> DataFrame:
     """Per date, the row count and net breadth as first reported and as they ended up once late rows were in."""
     on_time = F.col("loadedat") <= F.col("saledate") + hours(on_time_hours)
-    move = rolling.then(rolling.change("revenue"), direction)
+    move = rolling.change("revenue").then(direction)
     moves = (
         RESTAURANT.panel.histories(RESTAURANT.details(spark, location, on_time.alias("on_time")))
         .add(final_move=move)

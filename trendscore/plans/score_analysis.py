@@ -51,7 +51,7 @@ def regime_spells(scored: DataFrame, low: int, high: int) -> DataFrame:
     # Scores are whole points but for their last bit, which must not decide a threshold or a tie.
     whole = scored.withColumns({name: F.rint(name) for name in (SCORE, *POINTS)})
     labelled = whole.withColumn("regime", F.when(F.col(SCORE) <= low, "low").when(F.col(SCORE) >= high, "high"))
-    spell = rolling.then(rolling.run_lengths(regime="regime"), lambda run: F.col(POSITION) - run["regime"])
+    spell = rolling.run_lengths(regime="regime").then(lambda run: F.col(POSITION) - run["regime"])
     days = STORES.series.histories(labelled).add(spell=spell).rows().dropna(subset="regime")
     is_low = F.col("regime") == "low"
     spells = days.groupBy("storeid", "regime", "spell").agg(

@@ -112,13 +112,13 @@ def dimension_join(spark: SparkSession, location: str) -> DataFrame:
 
 def prior_rolling_max(spark: SparkSession, location: str, *, n: int = HIGH_LOW_ROWS) -> DataFrame:
     """Each dish sale with the largest of the dish's previous ``n``."""
-    high = rolling.then(rolling.extremes("revenue", n, prior=True), lambda found: found["high"])
+    high = rolling.extremes("revenue", n, prior=True).then(lambda found: found["high"])
     return RESTAURANT.detail_histories(spark, location).add(prior_max=high).rows()
 
 
 def prior_rolling_min(spark: SparkSession, location: str, *, n: int = HIGH_LOW_ROWS) -> DataFrame:
     """Each dish sale with the smallest of the dish's previous ``n``."""
-    low = rolling.then(rolling.extremes("revenue", n, prior=True), lambda found: found["low"])
+    low = rolling.extremes("revenue", n, prior=True).then(lambda found: found["low"])
     return RESTAURANT.detail_histories(spark, location).add(prior_min=low).rows()
 
 
@@ -152,7 +152,7 @@ def count_by_date(spark: SparkSession, location: str) -> DataFrame:
 
 def direction_flag(spark: SparkSession, location: str) -> DataFrame:
     """1, -1 or 0 for a staged treatment that cost more than, less than or the same as the patient's previous one."""
-    flag = rolling.then(rolling.change("treatmentcost"), arithmetic.direction)
+    flag = rolling.change("treatmentcost").then(arithmetic.direction)
     return HOSPITAL.detail_histories(spark, location).add(flag=flag).rows().dropna(subset="flag")
 
 

@@ -35,8 +35,8 @@ def momentum(spark: SparkSession, location: str, *, since: Moment = SUMMARY_SINC
         STORES.summary_histories(spark, location, since)
         .add(added=rolling.total("marketvalue", n))
         .add(trend=ratio("added", F.lit(n)), momentum=relative_deviation(F.col("marketvalue") * n, "added"))
-        .drop("added")
         .rows()
+        .drop("added")
     )
 
 
@@ -53,8 +53,8 @@ def relative_volatility(
         STORES.summary_histories(spark, location, since)
         .add(volatility=indicators.volatility("marketvalue", n))
         .add(relative_volatility=indicators.momentum("volatility", smoothing))
-        .drop("marketvalue")
         .rows()
+        .drop("marketvalue")
     )
 
 
@@ -126,7 +126,7 @@ def store_chain_beta(
         before=rolling.shifted(F.struct("own", "chain")),
         x=relative_deviation("chain", "before.chain"),
         y=relative_deviation("own", "before.own"),
-        spread=rolling.aggregates("x", n, xx=F.var_pop("x"), yy=F.var_pop("y"), xy=F.covar_pop("x", "y")),
+        spread=rolling.covariances(n, xx=("x", "x"), yy=("y", "y"), xy=("x", "y")),
     )
     return moments.rows().select(
         "storeid",
