@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.odd_tables import odd_tables
+from tests.support import warehouse
 from trendscore.operators.skew import HOT_KEY_ROWS_SETTING
 from trendscore.session import build_session
 
@@ -11,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests plan many small queries, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with summer time shows up any step that is not zone-free.
@@ -37,6 +41,16 @@ def small(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return warehouse(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return warehouse(tmp_path_factory.mktemp("empty"), {table: [] for table in odd_tables()})
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

@@ -2,16 +2,20 @@
 
 import importlib
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from trendscore.sources.files import Folder
 from trendscore.sources.tables import ID, MONEY, TEXT, TIME, Table
 
 RUN_TIME_COLUMNS = ("createddatetime", "created_datetime")
@@ -89,6 +93,20 @@ def assert_matches_sql(result: DataFrame, sql: str, location: str) -> list:
     return rows
 
 
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Expect the block to die after it has written the tables of a store's given batch but before committing them."""
+    publish = Folder.publish_text
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        if int(name.removesuffix(".json")) == number:
+            raise OSError("stopped by the test")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
