@@ -1,14 +1,17 @@
 """Searching sorted arrays."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_below(ascending: Column, value: Column, length: int) -> Column:
-    """How many entries of a sorted array of ``length`` entries lie strictly below ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(F.get(ascending, below + stride - 1) < value, below + stride).otherwise(below),
-    )
+def with_counts_below(rows: DataFrame, ascending: Column, length: int, **values: Column) -> DataFrame:
+    """Add, for each value, how many of the ``length`` entries of a sorted array lie strictly below it.
+
+    The binary search is unrolled into one projection per step. As a fold with ``aggregate`` it would
+    leave generated code, and the whole array would be copied for every row.
+    """
+    rows = rows.withColumns(dict.fromkeys(values, F.lit(0)))
+    for stride in (1 << bit for bit in reversed(range(length.bit_length()))):
+        passed = {name: F.get(ascending, F.col(name) + (stride - 1)) < value for name, value in values.items()}
+        rows = rows.withColumns({name: F.col(name) + F.when(passed[name], stride).otherwise(0) for name in values})
+    return rows

@@ -9,6 +9,8 @@ from trendscore.functions.arithmetic import column
 
 Moment = str | date | datetime
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def naive_time(value: Column | str) -> Column:
     """A date, ISO string or timestamp as a timestamp without a zone."""
@@ -38,6 +40,11 @@ def hour_start(time: Column | str) -> Column:
     return naive_time(F.to_date(time)) + F.make_dt_interval(hours=F.hour(time))
 
 
+def week_start(time: Column | str) -> Column:
+    """The Monday on or before the time."""
+    return F.date_sub(F.to_date(time), F.weekday(time))
+
+
 def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
@@ -45,3 +52,13 @@ def month_start(time: Column | str) -> Column:
 def season(time: Column | str) -> Column:
     """The starting year of the season, which runs from 1 July to 30 June."""
     return F.year(time) - (F.month(time) < 7).cast("int")
+
+
+def utc_midnight(time: Column | str) -> Column:
+    """The instant at which the time's day begins in UTC. Watermarks need instants, not zone-free timestamps."""
+    return F.timestamp_seconds(day_number(time).cast("bigint") * _SECONDS_PER_DAY)
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The date of an instant in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -35,7 +35,8 @@ def treatment_cost_model(spark: SparkSession, location: str, *, n: int = BASELIN
     aa, ab, bb, ay, by, yy = map(F.col, pairs)
     determinant = aa * bb - ab * ab
     unique = F.when((F.col("n_cases") > 2) & (determinant > COLLINEAR * aa * bb), determinant)
-    fitted = moments.withColumns({"weight_last": (ay * bb - by * ab) / unique, "weight_mean": (by * aa - ay * ab) / unique})
+    solved = {"weight_last": (ay * bb - by * ab) / unique, "weight_mean": (by * aa - ay * ab) / unique}
+    fitted = moments.withColumns(solved)
     last, usual = F.col("weight_last"), F.col("weight_mean")
     return fitted.select(
         "treatment_year",

@@ -1,72 +1,17 @@
-"""Team ratings that allow for the strength of the opponent."""
+"""Goal difference adjusted for the strength of the opponents."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendscore.functions.times import Moment, month_start
+from trendscore.functions.times import Moment
 from trendscore.operators.matches import goal_difference, sides
-from trendscore.operators.skew import HotKeys, find_hot_keys, lookup
+from trendscore.operators.skew import find_hot_keys, lookup
 from trendscore.plans.inputs import MATCHES_SINCE, played_matches
-from trendscore.sources.scratch import checkpoint, scratch_table
+from trendscore.sources.scratch import scratch_table
 
-INITIAL_RATING = 1500.0
-# A lead of this many points makes a win ten times as likely as a loss.
-RATING_SCALE = 400
-
-_MONTHS_PER_CHECKPOINT = 4
 _MAX_SOLVER_STEPS = 1000
 
 
-def team_elo_ratings(spark: SparkSession, location: str, *, since: Moment = MATCHES_SINCE, k: float = 20) -> DataFrame:
-    """Each team's final and peak Elo rating, with calendar months as rating periods.
-
-    Months depend on one another and run in turn; each reads only its own matches.
-    """
-    pairings = scratch_table(
-        sides(played_matches(spark, location, since))
-        .groupBy(month_start("match_date").alias("month"), "team", "opponent")
-        .agg(F.count("*").alias("n_matches"), F.sum((F.signum(goal_difference()) + 1) / 2).alias("result"))
-        .hint("rebalance", "month"),
-        partition_by=["month"],
-    )
-    hot = find_hot_keys(pairings, ["team"])
-    months = sorted(row.month for row in pairings.select("month").distinct().collect())
-    start = F.lit(INITIAL_RATING)
-    ratings = pairings.limit(0).select("team", "n_matches", start.alias("rating"), start.alias("peak_rating"))
-    for number, month in enumerate(months, 1):
-        ratings = _rate_period(ratings, pairings.where(F.col("month") == month).drop("month"), k, hot)
-        if number % _MONTHS_PER_CHECKPOINT == 0:
-            ratings = checkpoint(ratings)
-    return ratings
-
-
-def _rate_period(ratings: DataFrame, pairings: DataFrame, k: float, hot: HotKeys) -> DataFrame:
-    """The ratings after one period.
-
-    Each pairing is shuffled to its opponent's rating and then to its own team's. Ratings and pairings
-    travel in one table rather than being joined, so the plan uses the ratings once and several periods
-    can be chained without it doubling each time. A hot team's rating is copied to each piece of its pairings.
-    """
-    is_pairing = F.col("opponent").isNotNull()
-    if hot:
-        ratings = ratings.withColumn("salt", hot.all_salts(["team"]))
-    rows = ratings.withColumnRenamed("n_matches", "n_earlier").unionByName(pairings, allowMissingColumns=True)
-    for visited, other in (("opponent", "team"), ("team", "opponent")):
-        place = ["team"] if visited == "team" else [F.coalesce("opponent", "team")]
-        if hot:
-            place.append(F.when(is_pairing, hot.salt([visited], [other])).otherwise(F.col("salt")))
-        found = F.max("rating").over(Window.partitionBy(*place))
-        rows = rows.withColumn(f"{visited}_rating", F.coalesce(found, F.lit(INITIAL_RATING)))
-    expectation = 1 / (1 + F.pow(10, (F.col("opponent_rating") - F.col("team_rating")) / RATING_SCALE))
-    surprise = F.coalesce(F.sum(F.col("result") - F.col("n_matches") * expectation), F.lit(0))
-    rating = F.max("team_rating") + k * surprise
-    return rows.groupBy("team").agg(
-        (F.zeroifnull(F.max("n_earlier")) + F.zeroifnull(F.sum("n_matches"))).alias("n_matches"),
-        rating.alias("rating"),
-        F.greatest(F.max("peak_rating"), rating, F.lit(INITIAL_RATING)).alias("peak_rating"),
-    )
-
-
 def team_adjusted_goal_diff(
     spark: SparkSession,
     location: str,

@@ -35,7 +35,8 @@ def store_revenue_forecast(
     ``level_rows`` totals ran against the pattern. Medians keep tripled and stuck totals out of both.
     """
     start = F.to_date(moment(origin))
-    history = STORE_SUMMARY.read(spark, location).where((F.col("saledate") < moment(origin)) & (F.col("marketvalue") > 0))
+    known = STORE_SUMMARY.read(spark, location).where(F.col("saledate") < moment(origin))
+    history = known.where(F.col("marketvalue") > 0)
     totals = history.select("storeid", "saledate", F.col("marketvalue").cast("double").alias("total"))
     recent = top_per_group(totals, ["storeid"], [F.desc("saledate")], max(pattern_rows, baseline_rows), "age")
     patterned = recent.withColumn("weekday", F.weekday("saledate")).withColumn(

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 from trendscore.functions.arithmetic import ratio
 from trendscore.functions.times import Moment, moment
 from trendscore.operators import rolling
-from trendscore.operators.score import COMPONENTS, POINTS, SCORE
+from trendscore.operators.score import COMPONENTS, NEUTRAL_POINTS, POINTS, SCORE
 from trendscore.operators.skew import rereadable
 from trendscore.plans.health import scores
 from trendscore.plans.inputs import STORES
 
-# What a missing component is taken to say: nothing either way.
-NEUTRAL_POINTS = 50.0
-
 RESULT_SCHEMA = (
     "component string, weight double, n_training bigint, n_holdout bigint, "
     "training_correlation double, training_correlation_equal double, "
@@ -36,7 +33,8 @@ def score_weights_fit(
     outlook = STORES.series.histories(rereadable(scored)).add(
         past=rolling.total("marketvalue", horizon), coming=rolling.shifted(F.struct("saledate", "past"), -horizon)
     )
-    part = F.when(F.col("coming.saledate") < moment(holdout), "training").when(F.col("saledate") >= moment(holdout), "holdout")
+    split = moment(holdout)
+    part = F.when(F.col("coming.saledate") < split, "training").when(F.col("saledate") >= split, "holdout")
     cases = outlook.rows().where(F.col(SCORE).isNotNull() & (F.col("past") > 0) & (F.col("coming.past") > 0))
     growth = F.log(ratio("coming.past", "past"))
     return fit_weights(cases.select(part.alias("part"), *POINTS, growth.alias("growth")).dropna(subset="part"))
@@ -48,6 +46,7 @@ def fit_weights(cases: DataFrame) -> DataFrame:
     Weights are at least 0 and add up to 1, so the score stays on its scale. They give it the highest
     correlation with growth on the ``training`` cases. Each row also shows that correlation there and on
     the ``holdout`` cases, beside what equal weights reach. Weights stay equal if none correlate positively.
+    A missing component counts as neutral.
     """
     names = [*POINTS, "growth"]
     covariances = F.array(*[F.array(*[F.covar_pop(*sorted((a, b))) for b in names]) for a in names])

@@ -26,23 +26,22 @@ def trailing_days(
     The calendar is cut into blocks of the window's length, so any window is the end of one block and
     the start of the next. Both are running aggregates, and a row costs one merge whatever the length.
     """
-    number = day_number(day)
-    placed = (
-        daily.withColumn("_carried", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("_block", F.floor(number / days) + F.col("_carried").cast("int"))
-        .withColumn("_offset", F.pmod(number, F.lit(days)))
-        .withColumns({name: column(result.value) for name, result in results.items()})
+    number, carried = day_number(day), F.col("_carried")
+    placed = daily.withColumn("_carried", F.explode(F.lit([False, True]))).withColumns(
+        {"_block": F.floor(number / days) + carried.cast("int"), "_offset": F.pmod(number, F.lit(days))}
     )
     block = Window.partitionBy(*keys, "_block")
-    start_of_own = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1 if prior else 0)
-    end_of_previous = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0 if prior else -1)
-    halves, merged = {}, {}
+    # The day exactly one window back shares the row's offset, and counts only in a prior window.
+    backwards = block.orderBy(F.desc("_offset"), carried.desc() if prior else carried.asc())
+    end_of_previous = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    start_of_own = block.orderBy("_offset").rowsBetween(Window.unboundedPreceding, -1 if prior else 0)
+    older, newer, merged = {}, {}, []
     for name, result in results.items():
-        halves[f"_own_{name}"] = result.aggregate(F.when(~F.col("_carried"), F.col(name))).over(start_of_own)
-        halves[f"_old_{name}"] = result.aggregate(F.when(F.col("_carried"), F.col(name))).over(end_of_previous)
-        own, old = F.col(f"_own_{name}"), F.col(f"_old_{name}")
-        merged[name] = F.coalesce(result.merge(own, old), own, old)
-    return placed.withColumns(halves).where(~F.col("_carried")).withColumns(merged).select(*daily.columns, *results)
+        older[f"_older_{name}"] = result.aggregate(F.when(carried, column(result.value))).over(end_of_previous)
+        newer[f"_newer_{name}"] = result.aggregate(column(result.value)).over(start_of_own)
+        halves = F.col(f"_newer_{name}"), F.col(f"_older_{name}")
+        merged.append(F.coalesce(result.merge(*halves), *halves).alias(name))
+    return placed.withColumns(older).where(~carried).withColumns(newer).select(*daily.columns, *merged)
 
 
 def fill_days(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:

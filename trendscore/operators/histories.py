@@ -38,11 +38,12 @@ Columns = Mapping[str, Column | str]
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows, and how they are grouped and ordered for a window."""
+    """Rows, how they are grouped and ordered for a window, and over how many ``tasks`` if that is fixed."""
 
     rows: DataFrame
     groups: tuple[str, ...]
     order: tuple[Column | str, ...]
+    tasks: int | None = None
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -72,8 +73,10 @@ class Layout:
 
     def arranged(self) -> DataFrame:
         """The rows with each group together and in order. Spark skips what an earlier window has done already."""
-        together = self.tidy().repartition(*self.groups) if self.groups else self.tidy().coalesce(1)
-        return together.sortWithinPartitions(*self.groups, *self.order)
+        if not self.groups:
+            return self.tidy().coalesce(1).sortWithinPartitions(*self.order)
+        spread = [self.tasks, *self.groups] if self.tasks else self.groups
+        return self.tidy().repartition(*spread).sortWithinPartitions(*self.groups, *self.order)
 
 
 Calculation = Callable[[Layout], Layout]
@@ -249,8 +252,8 @@ class _Sliced:
 
     def _by_slice(self, rows: DataFrame) -> Layout:
         """One key's sorted rows compress so well that Spark, left to go by bytes, would give them too few tasks."""
-        groups = (*self.layout.groups, _SLICE)
-        return Layout(rows.repartition(2 * task_count(rows.sparkSession), *groups), groups, (POSITION,))
+        groups, tasks = (*self.layout.groups, _SLICE), 2 * task_count(rows.sparkSession)
+        return Layout(rows.repartition(tasks, *groups), groups, (POSITION,), tasks)
 
     def _calculated(self, layout: Layout) -> DataFrame:
         for calculation in self.queued:

@@ -18,13 +18,14 @@ def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
 
     Every group adds a row to the broadcast, so this is for a known handful, such as a table's hot keys.
     """
-    ranged = _sorted_ranges(rows, [*keys, *order])
+    ranged = _sorted_ranges(rows, [*keys, *order], task_count(rows.sparkSession))
     span = F.struct(*keys, "_range").alias("_span")
     spans = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_rows")
     offsets = spans.select(span, (rows_before - F.col("_first")).alias("_offset"))
     numbered = ranged.select("*", span).join(F.broadcast(offsets), "_span")
-    return numbered.withColumn(name, F.col("_serial") + F.col("_offset") + 1).drop("_span", "_range", "_serial", "_offset")
+    position = F.col("_serial") + F.col("_offset") + 1
+    return numbered.withColumn(name, position).drop("_span", "_range", "_serial", "_offset")
 
 
 def number_sorted_table(rows: DataFrame, key: str, order: Sequence[str], overall: str, within_key: str) -> DataFrame:
@@ -32,7 +33,8 @@ def number_sorted_table(rows: DataFrame, key: str, order: Sequence[str], overall
 
     Each partition of the result is one unbroken, sorted range, so it can be written as it is.
     """
-    ranged = _sorted_ranges(rows, [key, *order])
+    tasks = task_count(rows.sparkSession)
+    ranged = _sorted_ranges(rows, [key, *order], tasks)
     spans = ranged.groupBy("_range", key).count()
     ranges = spans.groupBy("_range").agg(
         F.sum("count").alias("_rows"), F.max(key).alias("_last_key"), F.max_by("count", key).alias("_last_key_rows")
@@ -50,7 +52,7 @@ def number_sorted_table(rows: DataFrame, key: str, order: Sequence[str], overall
     in_span = F.row_number().over(Window.partitionBy("_range", key).orderBy("_serial"))
     carried = F.when(F.col(key) == F.col("_open_key"), F.col("_open_key_rows")).otherwise(0)
     return (
-        ranged.repartitionById(task_count(rows.sparkSession), "_range")
+        ranged.repartitionById(tasks, "_range")
         .withColumns({overall: in_range, within_key: in_span})
         .join(F.broadcast(openings), "_range")
         .sortWithinPartitions("_range", key, "_serial")
@@ -59,12 +61,12 @@ def number_sorted_table(rows: DataFrame, key: str, order: Sequence[str], overall
     )
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int) -> DataFrame:
     """The rows with ``_range``, which rises with the order, and ``_serial``, which counts up within a range."""
     # Ending the sort key with the input partition lets a long run of exact copies span several ranges.
     ranged = (
         rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(task_count(rows.sparkSession), *order, "_range")
+        .repartitionByRange(ranges, *order, "_range")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

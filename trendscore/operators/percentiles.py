@@ -10,12 +10,15 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from trendscore.operators.histories import POSITION, Layout, Measure
 
 _RANKS = "_tmp_ranks"
+# So many comparisons per row stay in the processor's cache, and their count fits a byte.
+_OFFSETS_AT_ONCE = 64
 
 
 def pct_rank(value: str, n: int) -> Measure:
@@ -46,12 +49,12 @@ def _ranker(values: list[str], n: int) -> Callable:
     def rank_last(series: pa.Array, warm: np.ndarray) -> pa.Array:
         # Dense ranks order like the values, whatever their type, and small integers compare fastest.
         codes = pc.rank(series, tiebreaker="dense").to_numpy().astype(np.min_scalar_type(len(series)))
-        count = len(warm)
-        current = codes[n - 1 :]
-        doubled_rank = np.ones(count, np.min_scalar_type(2 * n + 1))
-        for start in range(n):
-            other = codes[start : start + count]
-            doubled_rank += (other < current).view(np.uint8) + (other <= current).view(np.uint8)
+        current, neighbours = codes[n - 1 :], sliding_window_view(codes, len(warm))
+        doubled_rank = np.ones(len(warm), np.int64)
+        for start in range(0, n, _OFFSETS_AT_ONCE):
+            others = neighbours[start : start + _OFFSETS_AT_ONCE]
+            for counted in (others < current, others <= current):
+                doubled_rank += counted.view(np.uint8).sum(axis=0, dtype=np.uint8)
         gaps = np.append(0, np.cumsum(series.is_null(nan_is_null=True).to_numpy(zero_copy_only=False)))
         return pa.array(doubled_rank / 2 / n, mask=~warm | (gaps[n:] > gaps[:-n]))
 

@@ -9,7 +9,7 @@ measures here put long windows together from running sums and short spans instea
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -51,25 +51,33 @@ def running_sum(value: Column | str) -> Measure:
     )
 
 
-def total(value: str, n: int, *, prior: bool = False) -> Measure:
-    """The sum of ``n`` rows.
+def totals(value: str, lengths: Sequence[int], *, prior: bool = False) -> Measure:
+    """An array with the sum of ``n`` rows for each ``n`` of ``lengths``.
 
-    For money and counts it is the difference of two running sums, which is exact and costs the same
+    For money and counts each is the difference of two running sums, which is exact and costs the same
     for any ``n``. With doubles that would carry old rounding errors along, so they are added in spans.
     """
-    span = _span_rows(n)
+    lookback = max(_lookback(n, prior) for n in lengths)
+    span = _span_rows(math.gcd(*lengths))
 
     def with_partial_sums(layout: Layout) -> Layout:
         running = layout.before if prior else layout.so_far
         frame = running if _is_exact(layout, value) else _frame(layout, span, prior)
         return layout.add(_tmp_sum=F.sum(value).over(frame), _tmp_count=_count_so_far(value, layout, prior))
 
-    def window_sum(layout: Layout) -> Column:
+    def window_sums(layout: Layout) -> Column:
         if _is_exact(layout, value):
-            return F.when(_is_full(layout, n), _growth_of("_tmp_sum", layout, n))
-        return F.when(_is_full(layout, n), add_up(_looking_back("_tmp_sum", layout, range(0, n, span))))
+            sums = [_growth_of("_tmp_sum", layout, n) for n in lengths]
+        else:
+            sums = [add_up(_looking_back("_tmp_sum", layout, range(0, n, span))) for n in lengths]
+        return F.array(*[F.when(_is_full(layout, n), added) for n, added in zip(lengths, sums)])
+
+    return Measure(window_sums, lookback, prepare=lambda histories: histories.slide(with_partial_sums))
 
-    return Measure(window_sum, _lookback(n, prior), prepare=lambda histories: histories.slide(with_partial_sums))
+
+def total(value: str, n: int, *, prior: bool = False) -> Measure:
+    """The sum of ``n`` rows."""
+    return totals(value, [n], prior=prior).then(lambda sums: sums[0])
 
 
 def mean(value: str, n: int, *, prior: bool = False) -> Measure:
@@ -90,25 +98,26 @@ def covariances(n: int, *, prior: bool = False, **pairs: tuple[str, str]) -> Mea
     """
     span = _span_rows(n)
     values = list(dict.fromkeys(value for pair in pairs.values() for value in pair))
-    names = [f"_tmp_span_{index}" for index in range(n // span)]
+    offsets = range(0, n, span)
+    shifts = {value: [f"_tmp_shift_{value}_{back}" for back in offsets] for value in values}
 
     def with_spans(layout: Layout) -> Layout:
         frame = _frame(layout, span, prior)
-        means = [F.avg(value).over(frame).alias(value) for value in values]
-        within = [F.covar_pop(*pair).over(frame).alias(f"within_{label}") for label, pair in pairs.items()]
-        present = _count_so_far(add_up(map(F.col, values)), layout, prior)
-        layout = layout.add(_tmp_span=F.struct(*means, *within), _tmp_count=present)
-        spans = _looking_back("_tmp_span", layout, range(0, n, span))
-        return layout.add(**dict(zip(names, spans)), _tmp_full=_is_full(layout, n))
+        means = {f"_tmp_mean_{value}": F.avg(value).over(frame) for value in values}
+        within = {f"_tmp_within_{label}": F.covar_pop(*pair).over(frame) for label, pair in pairs.items()}
+        layout = layout.add(**means, **within, _tmp_count=_count_so_far(add_up(map(F.col, values)), layout, prior))
+        gathered = {name: add_up(_looking_back(name, layout, offsets)) for name in within}
+        for value, name in zip(values, means):
+            gathered |= zip(shifts[value], [earlier - F.col(name) for earlier in _looking_back(name, layout, offsets)])
+        return layout.add(**gathered, _tmp_full=_is_full(layout, n))
 
     def pooled(_: Layout) -> Column:
-        shifts = {v: [F.col(f"{name}.{v}") - F.col(f"{names[0]}.{v}") for name in names] for v in values}
         results = []
-        for label, (a, b) in pairs.items():
-            within = add_up(F.col(f"{name}.within_{label}") for name in names)
-            off_centre = add_up(shifts[a]) * add_up(shifts[b]) / len(names)
-            between = add_up(map(operator.mul, shifts[a], shifts[b])) - off_centre
-            results.append(F.when(F.col("_tmp_full"), (within + between) / len(names)).alias(label))
+        for label, pair in pairs.items():
+            a, b = ([F.col(name) for name in shifts[value]] for value in pair)
+            between = add_up(map(operator.mul, a, b)) - add_up(a) * add_up(b) / len(offsets)
+            covariance = (F.col(f"_tmp_within_{label}") + between) / len(offsets)
+            results.append(F.when(F.col("_tmp_full"), covariance).alias(label))
         return F.struct(*results)
 
     return Measure(pooled, prepare=lambda histories: histories.slide(with_spans, _lookback(n, prior)))

@@ -21,6 +21,8 @@ from trendscore.operators.skew import find_hot_keys
 COMPONENTS = ("momentum", "volatility", "uptrend", "breadth", "activity")
 POINTS = tuple(f"{component}_points" for component in COMPONENTS)
 SCORE = "health_score"
+# The points of a component that says nothing either way.
+NEUTRAL_POINTS = 50.0
 
 
 @dataclass(frozen=True)

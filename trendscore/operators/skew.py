@@ -52,8 +52,7 @@ def task_count(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, the one it broadcasts by, is too low for any key to overload a task."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= _hot_key_rows(rows.sparkSession) * _ROW_BYTES
+    return _size_in_bytes(rows) <= _hot_key_rows(rows.sparkSession) * _ROW_BYTES
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
@@ -91,14 +90,15 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension of any size on equally named keys.
 
-    Facts under a hot key are salted over several tasks, each of which gets a copy of that key's
-    dimension rows. Spark still broadcasts a dimension that it measures as small. ``how`` is ``left``,
-    ``inner``, ``semi`` or ``anti``. Pass ``hot`` if the facts' hot keys are known already.
+    A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond that, facts under a
+    hot key are salted over several tasks, each of which gets a copy of that key's dimension rows.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``hot`` if the facts' hot keys are known already.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
-    hot = find_hot_keys(facts, keys) if hot is None else hot
-    if hot:
+    if _size_in_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
+        dimension = F.broadcast(dimension)
+    elif hot := find_hot_keys(facts, keys) if hot is None else hot:
         typed_like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
         dimension = dimension.withColumn(_SALT, hot.all_salts(typed_like_facts))
         # The partition id tells exact copies apart and, unlike a random number, survives a task retry.
@@ -111,6 +111,10 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(theirs), same_key, how).drop(_SALT, *theirs.values())
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 

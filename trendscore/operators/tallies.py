@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendscore.functions.arithmetic import ratio
+from trendscore.functions.arithmetic import above_mean, ratio
 from trendscore.operators import rolling
 from trendscore.operators.histories import Histories
 from trendscore.operators.indicators import ACTIVITY_ROWS, BASELINE_ROWS, BREADTH_ROWS
@@ -26,17 +26,21 @@ def tally(details: DataFrame, panel: Panel, baselines: Sequence[int] = (BASELINE
     entity's previous row. For each baseline length n, ``eligible_<n>`` counts the rows with n
     predecessors and ``above_<n>`` those that beat the predecessors' mean.
     """
-    flags = {f"above_{n}": rolling.above_prior_mean(panel.amount, n) for n in baselines}
-    compared = panel.histories(details).add(_previous=rolling.shifted(panel.amount), **flags).rows()
+    histories = panel.histories(details).add(_previous=rolling.shifted(panel.amount))
+    if baselines:
+        histories = histories.add(_earlier=rolling.totals(panel.amount, baselines, prior=True))
     amount, previous = F.col(panel.amount), F.col("_previous")
-    return compared.groupBy(*panel.by, panel.time).agg(
+    counts = [
         F.count("*").alias("n_rows"),
         F.count_if(amount > previous).alias("increased"),
         F.count_if(amount < previous).alias("decreased"),
         F.count_if(amount == previous).alias("stable"),
-        *[F.count(flag).alias(flag.replace("above", "eligible")) for flag in flags],
-        *[F.count_if(flag).alias(flag) for flag in flags],
-    )
+    ]
+    flags = {}
+    for index, n in enumerate(baselines):
+        flags[f"_above_{n}"] = above_mean(amount, F.col("_earlier")[index], n)
+        counts += [F.count(f"_above_{n}").alias(f"eligible_{n}"), F.count_if(f"_above_{n}").alias(f"above_{n}")]
+    return histories.rows().withColumns(flags).groupBy(*panel.by, panel.time).agg(*counts)
 
 
 def uptrend_count(n: int = BASELINE_ROWS) -> Column:
