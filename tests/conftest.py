@@ -67,7 +67,8 @@ def setting(spark):
 
 @pytest.fixture(params=["whole", "sliced"])
 def layout(request, setting) -> str:
-    """Run a test with every key in one task, and again with keys of a few dozen rows counting as hot."""
+    """Run a test with every key in one task, and again with no broadcasts and keys of a few dozen rows hot."""
     if request.param == "sliced":
         setting(HOT_KEY_ROWS_SETTING, 20)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
     return request.param

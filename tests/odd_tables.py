@@ -14,6 +14,7 @@ from trendscore.sources.tables import Table
 DAYS = range(-40, 720)
 COPIES = 150
 
+ODD_VALUES = [float("nan"), 0.004, -1.0, 2e12, 1.111]
 ODD_LINES = [
     None,
     "",
@@ -81,8 +82,9 @@ def odd_tables(seed: int = 1) -> dict[Table, list[tuple]]:
         return rows
 
     facts = details(4000)
+    earlier_or_later = [timedelta(days=-9), timedelta(days=400)]
     corrections = [
-        (row_id, key(12), mostly(day(rng.choice(DAYS))), rng.choice([0, 7, cost]), at + timedelta(days=rng.choice([-9, 400])))
+        (row_id, key(12), mostly(day(rng.choice(DAYS))), rng.choice([0, 7, cost]), at + rng.choice(earlier_or_later))
         for row_id, _, _, cost, at in rng.sample(facts, 200)
     ]
     stores = {
@@ -101,10 +103,11 @@ def odd_tables(seed: int = 1) -> dict[Table, list[tuple]]:
     events = [
         (rng.randrange(3000), mostly(day(hour / 24 + rng.random() / 24, 2024)), key(6), mostly(value))
         for hour in range(700)
-        for value in [rng.randint(1, 9000) / 100 for _ in range(4)] + [rng.choice([float("nan"), 0.004, -1.0, 2e12, 1.111])]
+        for value in [rng.randint(1, 9000) / 100 for _ in range(4)] + [rng.choice(ODD_VALUES)]
     ]
+    product_sales = [(row[0], mostly(rng.choice([1, 1, 1, 2, 9])), *row[1:]) for row in details(9000)]
     return {
-        tables.PRODUCT_SALES: with_copies([(row[0], mostly(rng.choice([1, 1, 1, 2, 9])), *row[1:]) for row in details(9000)]),
+        tables.PRODUCT_SALES: with_copies(product_sales),
         tables.MARKET_SUMMARY: totals(),
         tables.STORE_SUMMARY: [(store, *row, loaded(row[0])) for store, rows in stores.items() for row in rows],
         tables.DISH_SALES: with_copies(details(4000)),

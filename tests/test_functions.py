@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from trendscore.functions import arithmetic, times
-from trendscore.functions.arrays import count_below
+from trendscore.functions.arrays import with_counts_below
 
 
 def values_of(spark, expression, kind, inputs):
@@ -43,7 +43,7 @@ def test_a_season_starts_in_july(spark):
     assert values_of(spark, times.season("x"), "date", [date(2021, 6, 30), date(2021, 7, 1)]) == [2020, 2021]
 
 
-def test_count_below_agrees_with_a_linear_search(spark):
+def test_counts_below_agree_with_a_linear_search(spark):
     for entries in ([5], [1, 3, 3, 3, 7, 9], list(range(8))):
-        found = values_of(spark, count_below(F.lit(entries), F.col("x"), len(entries)), "int", range(-1, 11))
-        assert found == [sum(entry < x for entry in entries) for x in range(-1, 11)]
+        found = with_counts_below(spark.range(-1, 11), F.lit(entries), len(entries), below=F.col("id"))
+        assert found.collect() == [(x, sum(entry < x for entry in entries)) for x in range(-1, 11)]

@@ -67,7 +67,7 @@ def test_measures_agree_with_pandas(spark, setting, layout, measures):
     keys = rng.choice([0, 1, 2, 3, 4], 2000, p=[0.2, 0.77, 0.02, 0.009, 0.001])
     table = pd.DataFrame({"k": keys, "x": np.where(rng.random(2000) < 0.02, np.nan, rng.integers(1, 9, 2000) / 4)})
     records = [(k or None, t, None if np.isnan(x) else money(x)) for t, k, x in table.sample(frac=1).itertuples()]
-    rows = spark.createDataFrame(records, "k int, t int, x decimal(18,2)").withColumn("as_double", F.col("x").cast("double"))
+    rows = spark.createDataFrame(records, "k int, t int, x decimal(18,2)").selectExpr("*", "double(x) AS as_double")
     histories = Histories.of(rows, ["k"], ["t"])
     assert len(histories.parts) == (2 if layout == "sliced" else 1)
     for name, (measure, expected) in measures().items():

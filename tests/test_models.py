@@ -2,14 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
 from itertools import groupby
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, database, day, warehouse
-from trendscore.models import costs, football, ratings, revenue, segments, weights
+from trendscore.models import costs, elo, football, ratings, revenue, segments, weights
 from trendscore.operators.score import POINTS
 from trendscore.plans.inputs_sql import ALONG_PATIENTS, DISH_SALES, PLAYED, along, full
 from trendscore.sources import tables
@@ -40,7 +39,7 @@ def test_elo_agrees_with_a_plain_loop(spark, layout, odd):
         for team, points in change.items():
             rating[team] += points
             peak[team] = max(peak[team], rating[team])
-    found = ratings.team_elo_ratings(spark, odd).collect()
+    found = elo.team_elo_ratings(spark, odd).collect()
     assert_same_rows(found, [(team, played[team], rating[team], peak[team]) for team in played])
 
 
@@ -81,7 +80,8 @@ def test_match_outcomes_beat_the_base_rates(spark, small):
 
 def test_match_outcomes_do_not_see_their_own_or_later_results(spark, tiny, tmp_path):
     ((last_kickoff,),) = fetch(tiny, f"SELECT min(match_date) FROM {PLAYED} WHERE match_date >= '2024-01-01'")
-    rigged = altered(tmp_path, tiny, tables.MATCHES, f"home_goals + 9 * (match_date >= '{last_kickoff}')::INT AS home_goals")
+    more_goals = f"home_goals + 9 * (match_date >= '{last_kickoff}')::INT AS home_goals"
+    rigged = altered(tmp_path, tiny, tables.MATCHES, more_goals)
     unaffected = {row[0] for row in fetch(tiny, f"SELECT match_id FROM {PLAYED} WHERE match_date <= '{last_kickoff}'")}
     forecasts = (football.match_outcome_model(spark, location).drop("outcome").collect() for location in (tiny, rigged))
     assert_same_rows(*([row for row in rows if row.match_id in unaffected] for rows in forecasts))
@@ -94,7 +94,8 @@ def test_expected_goals_beat_the_mean_and_ignore_the_season_they_forecast(spark,
     assert_same_rows([row[:5] for row in found], coming)
     goals, forecast = np.array([row[3:5] for row in found]), np.array([row[5:] for row in found])
     assert forecast.min() > 0 and ((goals - forecast) ** 2).mean() <= 0.95 * ((goals - means) ** 2).mean()
-    rigged = altered(tmp_path, small, tables.MATCHES, "home_goals + 9 * (match_date >= '2023-07-01')::INT AS home_goals")
+    more_goals = "home_goals + 9 * (match_date >= '2023-07-01')::INT AS home_goals"
+    rigged = altered(tmp_path, small, tables.MATCHES, more_goals)
     again = football.expected_goals_model(spark, rigged).collect()
     assert_same_rows(*([(row.match_id, *row[5:]) for row in rows] for rows in (found, again)))
 
@@ -110,7 +111,8 @@ def test_store_forecasts_beat_the_baseline_and_ignore_later_totals(spark, small,
     booked = {row[:2]: row[2] for row in fetch(small, totals)}
     baseline_error, error = np.abs([np.subtract(row[2:], booked[row[:2]]) for row in found if row[:2] in booked]).sum(0)
     assert error <= 0.8 * baseline_error and min(row.forecast for row in found) >= 0
-    rigged = altered(tmp_path, small, tables.STORE_SUMMARY, "if(saledate < '2018-06-03', marketvalue, 1) AS marketvalue")
+    slump = "if(saledate < '2018-06-03', marketvalue, 1) AS marketvalue"
+    rigged = altered(tmp_path, small, tables.STORE_SUMMARY, slump)
     assert_same_rows(found, revenue.store_revenue_forecast(spark, rigged).collect())
 
 
@@ -133,7 +135,8 @@ def test_dish_uptrends_do_not_see_their_own_day(spark, odd, tmp_path):
 
 def test_cost_model_agrees_with_least_squares(spark, small):
     cases = f"""SELECT year(treatment_date), 1, ln(lag(treatment_cost) OVER w),
-        ln({full("avg", "treatment_cost", 20, prior=True)}), ln(treatment_cost) FROM {ALONG_PATIENTS} QUALIFY nth > 20"""
+            ln({full("avg", "treatment_cost", 20, prior=True)}), ln(treatment_cost)
+        FROM {ALONG_PATIENTS} QUALIFY nth > 20"""
     expected = []
     for year, rows in groupby(sorted(fetch(small, cases)), lambda row: row[0]):
         matrix = np.array(list(rows))
@@ -144,14 +147,16 @@ def test_cost_model_agrees_with_least_squares(spark, small):
 
 def test_cost_model_has_no_fit_without_a_unique_one(spark, tmp_path):
     years = {2015: [7.1] * 40, 2016: list(range(1, 23)), 2017: [2**n for n in range(30)], 2018: [3, 8] * 20}
-    treatments = [(year * 100 + n, year, day(n, year), cost, day(n, year)) for year in years for n, cost in enumerate(years[year])]
+    treatments = [
+        (year * 100 + n, year, day(n, year), cost, day(n, year)) for year in years for n, cost in enumerate(years[year])
+    ]
     found = costs.treatment_cost_model(spark, warehouse(tmp_path, {tables.TREATMENT_FACTS: treatments})).collect()
     assert_same_rows(found, [(year, len(amounts) - 20, None, None, None, None) for year, amounts in years.items()])
 
 
 def test_every_store_is_nearest_to_its_own_segment(spark, data_root):
     location = f"{data_root}/sf0.1"
-    shares = ", ".join(f"coalesce(sum(marketvalue) FILTER (isodow(saledate) = {n}), 0) / sum(marketvalue)" for n in range(1, 8))
+    shares = ", ".join(f"sum(if(isodow(saledate) = {n}, marketvalue, 0)) / sum(marketvalue)" for n in range(1, 8))
     stores = fetch(
         location,
         f"""SELECT storeid, count(*), {shares} FROM stg_store_summary WHERE saledate >= '2015-01-01' AND marketvalue > 0

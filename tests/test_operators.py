@@ -25,13 +25,15 @@ def lopsided(spark, rows=30_000):
 def test_only_keys_beyond_a_tasks_share_are_hot(spark, setting):
     setting(HOT_KEY_ROWS_SETTING, 1000)
     rows = lopsided(spark)
-    assert {row.k for row in rows.where(find_hot_keys(rows, ["k"]).holds(["k"])).select("k").distinct().collect()} == {7, None}
+    hot = find_hot_keys(rows, ["k"])
+    assert {row.k for row in rows.where(hot.holds(["k"])).select("k").distinct().collect()} == {7, None}
     assert not find_hot_keys(rows, ["id"])
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, setting, how):
     setting(HOT_KEY_ROWS_SETTING, 10)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     facts = lopsided(spark, 600)
     dimension = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d")], "k int, label string")
     assert_same_rows(lookup(facts, dimension, ["k"], how).collect(), facts.join(dimension, "k", how).collect())

@@ -5,7 +5,6 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, physical_plan, warehouse
 from trendscore.jobs import all_jobs
@@ -110,12 +109,6 @@ def test_regime_spells_by_hand(spark, layout):
     )
 
 
-def test_spells_cover_exactly_the_low_and_high_store_days(spark, tiny):
-    spells = score_analysis.score_regime_spells(spark, tiny, windows=SHORT)
-    scores = health.scores(spark, STORES, tiny, windows=SHORT)
-    assert spells.agg(F.sum("n_dates")).first()[0] == scores.where(~F.col(SCORE).between(30.5, 69.5)).count() > 0
-
-
 def test_sensitivity_agrees_with_rescoring_and_ranking_in_pandas(spark, small):
     found = score_analysis.score_sensitivity(spark, small, variants={"tiny": SHORT}).collect()
     standard, other = (

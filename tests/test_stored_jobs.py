@@ -1,6 +1,5 @@
 """What the loading, publishing and refreshing jobs leave on disk, and how they take a stop or a second run."""
 
-import json
 from datetime import datetime
 from pathlib import Path
 
@@ -48,9 +47,11 @@ def test_a_wrong_type_stops_a_run_before_it_writes(spark, tmp_path, job):
 def test_rejected_details_and_matches_are_quarantined(spark, odd, tmp_path):
     report = quality.detail_validation(spark, odd, folder=str(tmp_path / "details")).where("verdict <> 'accepted'")
     set_aside = TableStore(spark, str(tmp_path / "details")).read("quarantine")
-    assert_same_rows(set_aside.groupBy("source_table", "verdict").count().collect(), [row[:3] for row in report.collect()])
-    record = json.loads(set_aside.where("source_table = 'stg_sales' AND verdict = 'null_date'").first().record)
-    assert list(record) == list(tables.DISH_SALES.columns) and record["saledate"] is None
+    counted = set_aside.groupBy("source_table", "verdict").count()
+    assert_same_rows(counted.collect(), [row[:3] for row in report.collect()])
+    unusable = tables.DISH_SALES.read(spark, odd).where(~RESTAURANT.panel.is_usable.eqNullSafe(True))
+    dish_sales = set_aside.where("source_table = 'stg_sales'").select(unusable.columns)
+    assert_same_rows(dish_sales.collect(), unusable.collect())
 
     faulty = quality.match_validation(spark, odd, folder=str(tmp_path / "matches")).where("verdict <> 'ok'")
     set_aside = TableStore(spark, str(tmp_path / "matches")).read("quarantine")
@@ -73,7 +74,8 @@ def test_a_merge_is_all_or_nothing_and_repeatable(spark, odd, tmp_path):
         loads.treatment_fact_merge(spark, odd, folder=folder)
     facts = tables.TREATMENT_FACTS.read(spark, odd)
     assert_same_rows(TableStore(spark, folder).read("treatments").select(facts.columns).collect(), facts.collect())
-    merged = assert_matches_sql(loads.treatment_fact_merge(spark, odd, folder=folder), loads_sql.TREATMENT_FACT_MERGE, odd)
+    table = loads.treatment_fact_merge(spark, odd, folder=folder)
+    merged = assert_matches_sql(table, loads_sql.TREATMENT_FACT_MERGE, odd)
     assert {row.merge_action for row in merged} == {"inserted", "updated", "kept"}
     again = loads.treatment_fact_merge(spark, odd, folder=folder)
     assert_same_rows(again.collect(), [(*row[:-1], "kept") for row in merged])

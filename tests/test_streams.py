@@ -31,7 +31,8 @@ def test_a_replay_resumes_after_a_stop(spark, odd, tmp_path):
 
 
 def test_totals_drop_redeliveries_and_survive_a_batch_that_spark_runs_again(deliver, tmp_path):
-    sale, just_in_time, too_late = (1, 7, 1, day(0), 5, day(1)), (2, 7, 1, day(0), 3, day(7)), (3, 7, 1, day(0), 9, day(7.01))
+    sale = (1, 7, 1, day(0), 5, day(1))
+    just_in_time, too_late = (2, 7, 1, day(0), 3, day(7)), (3, 7, 1, day(0), 9, day(7.01))
     deliver(sales.StoreDailyTotals, [sale, sale])
     for name in ("0", ".0.crc"):
         (tmp_path / "store" / "stream" / "commits" / name).unlink(missing_ok=True)
@@ -71,7 +72,8 @@ def test_a_late_treatment_corrects_the_comparison_after_it(deliver):
 
 
 def test_corrections_move_and_void_costs_in_any_order(deliver):
-    deliver(treatments.CorrectedCosts, [(1, 1, day(0), 10, day(1)), (2, 1, day(1), 20, day(2)), (3, 1, day(2), 0, day(9))])
+    first = [(1, 1, day(0), 10, day(1)), (2, 1, day(1), 20, day(2)), (3, 1, day(2), 0, day(9))]
+    deliver(treatments.CorrectedCosts, first)
     later = [(1, 1, day(4), 11, day(5)), (2, None, day(1), 20, day(5)), (3, 1, day(2), 30, day(3))]
     assert deliver(treatments.CorrectedCosts, later).result().collect() == [(day(4).date(), 1, money(11))]
 

@@ -28,7 +28,8 @@ WITH compared AS (
         revenue < {full("min", "revenue", 250, prior=True)} AS is_low
     FROM {ALONG_DISHES}
 ), dates AS (
-    SELECT saledate, count(*) AS n_eligible, count(*) FILTER (is_high) AS new_highs, count(*) FILTER (is_low) AS new_lows
+    SELECT saledate, count(*) AS n_eligible, count(*) FILTER (is_high) AS new_highs,
+        count(*) FILTER (is_low) AS new_lows
     FROM compared WHERE is_high IS NOT NULL GROUP BY saledate
 )
 SELECT *, {full("avg", "new_highs - new_lows", 50)} AS high_low_index FROM dates WINDOW w AS (ORDER BY saledate)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscore.functions.arithmetic import cents
-from trendscore.functions.arrays import count_below
+from trendscore.functions.arrays import with_counts_below
 from trendscore.functions.times import month_start
 from trendscore.operators.calendar import Mergeable, trailing_days
 from trendscore.operators.skew import lookup
@@ -96,9 +96,10 @@ def approx_percentile_normalize(spark: SparkSession, location: str, *, months: i
             F.kll_sketch_get_quantile_bigint("sketch", F.expr(f"array({ranks})")).alias("grid"),
         )
     )
-    below, up_to = (count_below(F.col("grid"), F.col("cents") + step, GRID_POINTS) for step in (0, 1))
-    percentile = 50 * ((below + up_to) / GRID_POINTS + 1 / F.col("n_peers"))
-    return lookup(treatments, grids, ["month"], "inner").select(
+    gridded = lookup(treatments, grids, ["month"], "inner")
+    placed = with_counts_below(gridded, F.col("grid"), GRID_POINTS, below=F.col("cents"), up_to=F.col("cents") + 1)
+    percentile = 50 * ((F.col("below") + F.col("up_to")) / GRID_POINTS + 1 / F.col("n_peers"))
+    return placed.select(
         "treatment_id",
         "treatment_date",
         "treatment_cost",

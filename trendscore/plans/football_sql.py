@@ -17,7 +17,8 @@ WITH records AS (
         3 * won + drawn AS points
     FROM {sides(PLAYED)} GROUP BY season, team
 )
-SELECT *, rank() OVER (PARTITION BY season, country ORDER BY points DESC, goals - conceded DESC, goals DESC)::INT AS place
+SELECT *,
+    rank() OVER (PARTITION BY season, country ORDER BY points DESC, goals - conceded DESC, goals DESC)::INT AS place
 FROM records
 """
 
@@ -55,7 +56,8 @@ JOIN form a ON a.match_id = f.match_id AND a.team = away_team
 
 HEAD_TO_HEAD = f"""
 SELECT least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b, count(*) AS meetings,
-    count(*) FILTER (margin > 0) AS wins_a, count(*) FILTER (margin = 0) AS draws, count(*) FILTER (margin < 0) AS wins_b,
+    count(*) FILTER (margin > 0) AS wins_a, count(*) FILTER (margin = 0) AS draws,
+    count(*) FILTER (margin < 0) AS wins_b,
     sum(margin)::BIGINT AS goal_diff_a, max(match_date) AS last_meeting,
     right(string_agg('LDW'[sign(margin) + 2], '' ORDER BY match_date, match_id), 5) AS recent_results
 FROM (SELECT *, (home_goals - away_goals) * sign(away_team - home_team) AS margin FROM {PLAYED}) GROUP BY ALL

@@ -70,6 +70,9 @@ SUPERMARKET = Business(
     Series("saledate", "marketvalue"),
     "supermarket_health_score",
 )
+BUSINESSES = (HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET)
+
+# The supermarket again, with each store as a business of its own.
 STORES = Business(
     tables.PRODUCT_SALES,
     SUPERMARKET.panel.per("storeid"),

@@ -50,7 +50,7 @@ def decayed_sum(values: str) -> str:
 def with_rsi(rows: str, keys: str, time: str, value: str) -> str:
     """The rows with their ``rsi``."""
     window = f"WINDOW w AS (PARTITION BY {keys} ORDER BY {time})"
-    gains, moves = (decayed_sum(f"list({move}) OVER (w ROWS UNBOUNDED PRECEDING)") for move in ("greatest(move, 0)", "abs(move)"))
+    gains, moves = (decayed_sum(f"list({move}) OVER w") for move in ("greatest(move, 0)", "abs(move)"))
     return f"""(
         SELECT * EXCLUDE (move), CASE WHEN row_number() OVER w >= 14 THEN 100 * {gains} / nullif({moves}, 0) END AS rsi
         FROM (SELECT *, coalesce({value} - lag({value}) OVER w, 0)::DOUBLE AS move FROM {rows} {window}) {window})"""
@@ -68,7 +68,7 @@ def with_volatility(rows: str, keys: str, time: str, value: str) -> str:
 
 
 def along(rows: str, keys: str, order: str) -> str:
-    """A FROM clause that defines the window ``w``. Copies are numbered first, so that all frames agree on their order."""
+    """A FROM clause that defines the window ``w``. Rows are numbered first, so all frames order copies alike."""
     return f"""(SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS nth FROM {rows})
         WINDOW w AS (PARTITION BY {keys} ORDER BY nth)"""
 

@@ -16,7 +16,7 @@ from trendscore.operators.ranking import latest_versions
 from trendscore.operators.score import SCORE
 from trendscore.operators.skew import lookup
 from trendscore.plans.health import scores
-from trendscore.plans.inputs import HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET, Business
+from trendscore.plans.inputs import BUSINESSES, SUPERMARKET, Business
 from trendscore.plans.products import SALE_COLUMNS
 from trendscore.sources import dish_feed
 from trendscore.sources.scratch import scratch_table
@@ -29,7 +29,7 @@ def all_health_scores_publish(
     location: str,
     *,
     folder: str | None = None,
-    businesses: Sequence[Business] = (HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET),
+    businesses: Sequence[Business] = BUSINESSES,
     run_time: Moment | None = None,
     **options,
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL for the tables that the loading and publishing jobs leave behind."""
 
 from trendscore.plans.health_sql import scored
-from trendscore.plans.inputs import HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET
+from trendscore.plans.inputs import BUSINESSES
 from trendscore.plans.inputs_sql import ALONG_PRODUCTS
 
 ALL_HEALTH_SCORES_PUBLISH = " UNION ALL ".join(
@@ -10,7 +10,7 @@ ALL_HEALTH_SCORES_PUBLISH = " UNION ALL ".join(
         localtimestamp AS createddatetime
     FROM {scored(business)}
     """
-    for business in (HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET)
+    for business in BUSINESSES
 )
 
 DISH_FEED_LOAD = r"""
@@ -34,7 +34,8 @@ FROM (SELECT *, CASE WHEN status = 'ok' THEN fields END AS good FROM judged)
 
 TREATMENT_FACT_MERGE = """
 SELECT * EXCLUDE (is_staged),
-    CASE WHEN NOT is_staged THEN 'kept' WHEN bool_and(is_staged) OVER w THEN 'inserted' ELSE 'updated' END AS merge_action
+    CASE WHEN NOT is_staged THEN 'kept' WHEN bool_and(is_staged) OVER w THEN 'inserted'
+        ELSE 'updated' END AS merge_action
 FROM (SELECT *, false AS is_staged FROM fact_patient_treatment UNION ALL SELECT *, true FROM stg_patient_treatment)
 WINDOW w AS (PARTITION BY treatment_id)
 QUALIFY row_number() OVER (w ORDER BY loaded_at DESC, is_staged) = 1

@@ -140,7 +140,9 @@ def uptrend_20_days(spark: SparkSession, location: str, *, days: int = 20) -> Da
     )
 
 
-def product_rsi_screen(spark: SparkSession, location: str, *, period: int = RSI_PERIOD, n: int = TREND_ROWS) -> DataFrame:
+def product_rsi_screen(
+    spark: SparkSession, location: str, *, period: int = RSI_PERIOD, n: int = TREND_ROWS
+) -> DataFrame:
     """The latest RSI and momentum of daily revenue, for each product that has sold on ``period`` days."""
     newest_first = Histories.bounded(daily_revenue(spark, SUPERMARKET, location), ["productid"], [F.desc("sale_day")])
     days = indicators.with_final_moves(newest_first, "day_revenue", period)

@@ -7,16 +7,16 @@ replaces it.
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendscore.functions.arithmetic import first_that_applies
+from trendscore.functions.arithmetic import first_that_applies, ratio
 from trendscore.functions.times import Moment, moment
 from trendscore.operators import rolling
 from trendscore.operators.matches import MATCH_COLUMNS
 from trendscore.operators.score import STANDARD_WINDOWS, ScoreWindows
 from trendscore.operators.skew import find_hot_keys, lookup, rereadable
-from trendscore.plans.inputs import HOSPITAL, HOSPITAL_FACTS, RESTAURANT, STORES, SUMMARY_SINCE, SUPERMARKET, Business
+from trendscore.plans.inputs import BUSINESSES, STORES, SUMMARY_SINCE, Business
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import MATCHES, MONEY_SUM, TEAMS
 
@@ -26,18 +26,17 @@ QUARANTINE = "quarantine"
 def detail_validation(spark: SparkSession, location: str, *, folder: str | None = None) -> DataFrame:
     """Per detail table, the rows that the scores accept and those they leave out, by reason.
 
-    A table with a missing or wrongly typed column stops the run before anything is written. Rows left
-    out go to quarantine whole, as JSON, since the tables differ in their columns.
+    A table with a missing or wrongly typed column stops the run before anything is written. The
+    quarantine has the columns of all four tables; a row leaves those of the other tables null.
     """
     reports, rejects = [], []
-    for business in (HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET):
+    for business in BUSINESSES:
         rows = business.detail_table.read(spark, location, strict=True)
         labels = [F.lit(business.detail_table.name).alias("source_table"), _detail_verdict(business).alias("verdict")]
-        record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-        rejects.append(rows.select(*labels, record.alias("record")).where(F.col("verdict") != "accepted"))
+        rejects.append(rows.select(*labels, "*").where(F.col("verdict") != "accepted"))
         distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         reports.append(distinct_rows.select(*labels, "copies", F.col(business.panel.amount).alias("amount")))
-    _set_aside(reduce(DataFrame.union, rejects), folder)
+    _set_aside(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rejects), folder)
     return (
         reduce(DataFrame.union, reports)
         .groupBy("source_table", "verdict")
@@ -120,6 +119,26 @@ def store_reconciliation(spark: SparkSession, location: str, *, since: Moment =
     )
 
 
+def load_delay_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Per detail table, the usable rows by calendar days from their date to their load, and the share in by then.
+
+    It shows how long a fresh score stays provisional, and what a stream's limit on lateness would leave out.
+    """
+    delays = [
+        business.detail_table.read(spark, location)
+        .where(business.panel.is_usable)
+        .select(
+            F.lit(business.detail_table.name).alias("source_table"),
+            F.datediff(business.detail_table.loaded, business.panel.time).alias("delay_days"),
+        )
+        for business in BUSINESSES
+    ]
+    counts = reduce(DataFrame.union, delays).groupBy("source_table", "delay_days").agg(F.count("*").alias("n_rows"))
+    table = Window.partitionBy("source_table")
+    loaded_by_then = F.sum("n_rows").over(table.orderBy("delay_days"))
+    return counts.withColumn("share_loaded", ratio(loaded_by_then, F.sum("n_rows").over(table)))
+
+
 def _detail_verdict(business: Business) -> Column:
     panel = business.panel
     return first_that_applies(

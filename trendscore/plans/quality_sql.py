@@ -1,7 +1,7 @@
 """DuckDB SQL for the data checks."""
 
-from trendscore.plans.inputs import HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET
-from trendscore.plans.inputs_sql import ALONG_STORES, STORE_SALES, STORE_TOTALS
+from trendscore.plans.inputs import BUSINESSES
+from trendscore.plans.inputs_sql import ALONG_STORES, STORE_SALES, STORE_TOTALS, usable_rows
 
 DETAIL_VALIDATION = " UNION ALL ".join(
     f"""
@@ -16,7 +16,7 @@ DETAIL_VALIDATION = " UNION ALL ".join(
         sum({business.panel.amount})::DECIMAL(28, 2) AS total_amount
     FROM {business.detail_table.name} whole_row GROUP BY ALL
     """
-    for business in (HOSPITAL, HOSPITAL_FACTS, RESTAURANT, SUPERMARKET)
+    for business in BUSINESSES
 )
 
 MATCH_VALIDATION = """
@@ -63,3 +63,13 @@ SELECT storeid, saledate,
     (marketvalue - coalesce(taken, 0))::DECIMAL(29, 2) AS difference
 FROM {STORE_TOTALS} booked FULL JOIN sold USING (storeid, saledate)
 """
+
+LOAD_DELAY_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{business.detail_table.name}' AS source_table,
+        ({business.detail_table.loaded}::DATE - {business.panel.time}::DATE)::INT AS delay_days, count(*) AS n_rows,
+        sum(n_rows) OVER (ORDER BY delay_days) / sum(n_rows) OVER () AS share_loaded
+    FROM {usable_rows(business)} GROUP BY delay_days
+    """
+    for business in BUSINESSES
+)

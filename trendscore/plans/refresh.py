@@ -16,7 +16,7 @@ from trendscore.operators.panels import Panel
 from trendscore.operators.restatement import ROWS_AHEAD, added_up, affected_rows, changed_rows, tally_changes
 from trendscore.operators.score import SCORE, STANDARD_WINDOWS, ScoreWindows, score_tallies
 from trendscore.plans.inputs import MATCHES_SINCE, RESTAURANT, SUMMARY_SINCE, Business
-from trendscore.sources.arrivals import DEFAULT_BATCHES, pending_spans
+from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries, pending_spans
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import MATCHES, Table
 
@@ -106,17 +106,12 @@ def team_form_refresh(
     )
 
 
-def unseen_matches(store: TableStore, delivered: DataFrame) -> DataFrame:
-    """Add to ``matches`` those that it lacks, each once, and return them."""
-    seen = store.read("matches", like=delivered).select("match_id")
-    return store.append("matches", delivered.dropDuplicates(["match_id"]).join(seen, "match_id", "anti"))
-
-
 def update_form(
     store: TableStore, batch: DataFrame, since: Moment = MATCHES_SINCE, n: int = matches.FORM_MATCHES
 ) -> None:
     """Take in a batch of matches and upsert into ``form`` their sides and the later sides that they change."""
-    arrived = matches.sides(unseen_matches(store, matches.dated_from(batch, since))).drop("opponent")
+    unseen = first_deliveries(store, "matches", matches.dated_from(batch, since), "match_id")
+    arrived = matches.sides(unseen).drop("opponent")
     if not store.has("form"):
         store.upsert("form", matches.with_form(arrived, n), ["match_id", "is_away"])
         return

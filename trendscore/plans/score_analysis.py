@@ -1,18 +1,19 @@
-"""Questions about the store scores themselves: when they run low or high, and how robust they are."""
+"""Questions about the scores themselves: why they move or disagree, when they run low, and how robust they are."""
 
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendscore.functions.arithmetic import ratio
+from trendscore.functions.arithmetic import count_present, ratio
 from trendscore.functions.times import Moment
 from trendscore.operators import rolling
 from trendscore.operators.histories import POSITION
 from trendscore.operators.score import (
     COMPONENTS,
+    NEUTRAL_POINTS,
     POINTS,
     SCORE,
     STANDARD_WINDOWS,
@@ -23,7 +24,7 @@ from trendscore.operators.score import (
 from trendscore.operators.skew import rereadable
 from trendscore.operators.tallies import tally
 from trendscore.plans.health import scores
-from trendscore.plans.inputs import STORES, SUMMARY_SINCE
+from trendscore.plans.inputs import HOSPITAL, HOSPITAL_FACTS, STORES, SUMMARY_SINCE
 from trendscore.sources.scratch import scratch_table
 
 WINDOW_VARIANTS = {
@@ -33,6 +34,54 @@ WINDOW_VARIANTS = {
 }
 
 
+def score_change_attribution(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Why a store's score moved since its previous date: the ``<component>_effect`` of each component.
+
+    The effects add up to the change before rounding. A component that comes or goes has an effect too,
+    and ``coverage_changed`` marks those dates, on which the score can jump with no change in the business.
+    """
+    scored = scores(spark, STORES, location, **options).select("storeid", "saledate", SCORE, *POINTS)
+    compared = STORES.series.histories(rereadable(scored)).add(before=rolling.shifted(F.struct(SCORE, *POINTS))).rows()
+    return compared.where(F.col(SCORE).isNotNull() & F.col("before")[SCORE].isNotNull()).select(
+        "storeid", "saledate", SCORE, *_explained_change(F.col("before"), F.struct(SCORE, *POINTS))
+    )
+
+
+def hospital_score_gap(spark: SparkSession, location: str, **options) -> DataFrame:
+    """How the hospital score from the fact tables differs from that from staging, and which components cause it.
+
+    One row per date that has both. The effects are as in ``score_change_attribution``, from staging to facts.
+    """
+    staged, facts = (
+        scores(spark, business, location, **options).select(
+            F.col(business.series.time).alias("treatment_date"), F.struct(SCORE, *POINTS).alias(name)
+        )
+        for business, name in ((HOSPITAL, "staged"), (HOSPITAL_FACTS, "facts"))
+    )
+    compared = staged.join(facts, "treatment_date").select(
+        "treatment_date",
+        F.col("staged")[SCORE].alias("staged_score"),
+        F.col("facts")[SCORE].alias("fact_score"),
+        *_explained_change(F.col("staged"), F.col("facts")),
+    )
+    return compared.dropna(subset="score_change")
+
+
+def _explained_change(before: Column, after: Column) -> list[Column]:
+    """Split the step between two structs of score and points. Each component pulls its score away from neutral."""
+
+    def pulls(scored: Column) -> list[Column]:
+        present = count_present(scored[name] for name in POINTS)
+        return [F.zeroifnull(ratio(scored[name] - NEUTRAL_POINTS, present)) for name in POINTS]
+
+    missing_before, missing_after = (F.array(*[side[name].isNull() for name in POINTS]) for side in (before, after))
+    return [
+        F.rint(after[SCORE] - before[SCORE]).alias("score_change"),
+        *[(new - old).alias(f"{name}_effect") for name, old, new in zip(COMPONENTS, pulls(before), pulls(after))],
+        (missing_before != missing_after).alias("coverage_changed"),
+    ]
+
+
 def score_regime_spells(spark: SparkSession, location: str, *, low: int = 30, high: int = 70, **options) -> DataFrame:
     """Each store's unbroken runs of scores at or below ``low``, or at or above ``high``. See ``regime_spells``."""
     scored = scores(spark, STORES, location, **options).select("storeid", "saledate", SCORE, *POINTS)

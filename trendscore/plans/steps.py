@@ -97,7 +97,8 @@ def union_all(spark: SparkSession, location: str) -> DataFrame:
 def unpivot_sides(spark: SparkSession, location: str) -> DataFrame:
     """Each match as two rows, one for each team."""
     side = matches.side_name().alias("side")
-    return matches.sides(match_rows(spark, location)).select("match_id", side, "match_date", "team", "goals", "conceded")
+    team_sides = matches.sides(match_rows(spark, location))
+    return team_sides.select("match_id", side, "match_date", "team", "goals", "conceded")
 
 
 def difference(spark: SparkSession, location: str) -> DataFrame:

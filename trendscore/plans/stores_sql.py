@@ -63,7 +63,8 @@ WITH pairs AS (
     SELECT storeid, saledate, s.marketvalue AS own, m.marketvalue AS market
     FROM {STORE_TOTALS} s JOIN stg_market_summary m USING (saledate) WHERE own > 0 AND market > 0
 ), changes AS (
-    SELECT storeid, saledate, {deviation("own", "lag(own) OVER w")} AS y, {deviation("market", "lag(market) OVER w")} AS x
+    SELECT storeid, saledate, {deviation("own", "lag(own) OVER w")} AS y,
+        {deviation("market", "lag(market) OVER w")} AS x
     FROM {along("pairs", "storeid", "saledate")}
 ), spreads AS (
     SELECT storeid, saledate, {full("var_pop", "x", 125)} AS xx, {full("var_pop", "y", 125)} AS yy,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendscore.functions.times import moment
+from trendscore.sources.store import TableStore
 
 DEFAULT_BATCHES = 3
 
@@ -46,5 +47,22 @@ def pending_spans(rows: DataFrame, loaded: str, done: list[str], batches: int) -
     return [LoadSpan(start, end) for start, end in zip([after, *ends], ends)]
 
 
+def first_deliveries(
+    store: TableStore, table: str, batch: DataFrame, row_id: str, loaded: str | None = None
+) -> DataFrame:
+    """Append to a stored table the rows of a batch whose id it lacks, each once, and return them.
+
+    Name ``loaded`` if copies of a row share its load time. Only stored rows from the batch's first load
+    time on are then looked at, which for a stream in load order is next to none.
+    """
+    unseen = batch.dropDuplicates([row_id])
+    if store.has(table):
+        seen = store.read(table)
+        if loaded:
+            seen = seen.where(F.col(loaded) >= moment(batch.agg(F.min(loaded)).first()[0] or datetime.max))
+        unseen = unseen.join(seen.select(row_id), row_id, "anti")
+    return store.append(table, unseen)
+
+
 def _is_after(loaded: str, after: datetime | None) -> Column:
     return F.lit(True) if after is None else F.col(loaded) > moment(after)

@@ -139,7 +139,8 @@ class TableStore:
             raise RuntimeError("tables can only be changed inside TableStore.batch")
         layer = f"{number or self._next_number()}-{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(self._path(table, layer))
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "key": [*key], "layers": kept | {layer: part}}
+        layers = kept | {layer: part}
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "key": list(key), "layers": layers}
         return _visible(self._scan(table, [layer]))
 
     def _scan(self, table: str, layers: list[str]) -> DataFrame:

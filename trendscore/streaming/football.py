@@ -7,8 +7,7 @@ from trendscore.functions.times import Moment
 from trendscore.operators import matches
 from trendscore.operators.ranking import last_rows
 from trendscore.plans.inputs import MATCHES_SINCE
-from trendscore.plans.refresh import unseen_matches
-from trendscore.sources.arrivals import DEFAULT_BATCHES
+from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import MATCHES
 from trendscore.streaming.jobs import StreamJob
@@ -27,7 +26,7 @@ class CurrentForm(StreamJob):
         return matches.dated_from(results, self.since).where(matches.is_played())
 
     def update(self, batch: DataFrame) -> None:
-        sides = matches.sides(unseen_matches(self.store, batch))
+        sides = matches.sides(first_deliveries(self.store, "matches", batch, "match_id"))
         totals = sides.groupBy("team").agg(
             F.count("*").alias("n_matches"), F.sum(matches.goal_difference()).alias("cum_goal_diff")
         )

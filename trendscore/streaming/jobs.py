@@ -1,30 +1,24 @@
 """What all streaming jobs share: file sources, exactly-once updates, and replaying a table as a stream.
 
-The jobs keep their state in a ``TableStore`` and update it with DataFrame operations in
+Most jobs keep their state in a ``TableStore`` and update it with DataFrame operations in
 ``foreachBatch``. Keyed stream state would send all of a batch's rows for one key to one task, and a
-watermark on the business date would drop the late rows that these jobs have to take in.
+watermark would drop the arbitrarily late rows that those jobs have to take in.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendscore.sources.arrivals import DEFAULT_BATCHES, pending_spans
 from trendscore.sources.files import Folder
-from trendscore.sources.scratch import scratch_scope, scratch_table
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import Table
 
-# How far out of load order a stream may run before ``without_redeliveries`` forgets its rows.
-REDELIVERY_DELAY = "7 days"
-
 # Used for a query unless the session says otherwise.
 QUERY_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -38,8 +32,6 @@ class StreamJob(ABC):
     """Keeps tables in a store current from streams of ``sources``."""
 
     sources: Sequence[Table]
-    # Whether ``prepare`` uses stream state, which requires each batch to be read exactly once.
-    stateful: ClassVar[bool] = False
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -60,7 +52,7 @@ class StreamJob(ABC):
         """Follow the Parquet files that appear under one path or glob per source, resuming any earlier run."""
         spark = self.store.spark
         streams = [spark.readStream.schema(table.schema).parquet(path) for table, path in zip(self.sources, paths)]
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._take)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._take)
         writer = writer.option("checkpointLocation", f"{self.store.folder}/stream")
         with _defaults(spark, QUERY_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -90,18 +82,13 @@ class StreamJob(ABC):
         return self.result()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            rows = scratch_table(batch) if self.stateful else batch
-            # Spark runs a batch again if it stopped between the store's commit and its own.
-            if (label := f"stream-{batch_id}") not in self.store.batches:
-                with self.store.batch(label):
-                    self.update(rows)
-
-
-def without_redeliveries(stream: DataFrame, row_id: str, loaded: str) -> DataFrame:
-    """Each row id once, for a stream in load order. The watermark runs on load time, so no row is too late."""
-    timed = stream.withColumn("_loaded", F.col(loaded).cast("timestamp")).withWatermark("_loaded", REDELIVERY_DELAY)
-    return timed.dropDuplicatesWithinWatermark([row_id]).drop("_loaded")
+        label = f"stream-{batch_id}"
+        if label in self.store.batches:
+            # Spark stopped between the store's commit and its own. Its stream state still needs these rows.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self.store.batch(label):
+            self.update(batch)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscore.functions.arithmetic import ratio
-from trendscore.functions.times import Moment, hours, moment
+from trendscore.functions.times import Moment, hours, moment, naive_time, utc_day, utc_midnight, week_start
 from trendscore.operators import rolling
 from trendscore.operators.histories import Histories
 from trendscore.operators.indicators import HIGH_LOW_ROWS
@@ -20,26 +20,26 @@ from trendscore.operators.score import STANDARD_WINDOWS, ScoreWindows
 from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import RESTAURANT, STORES, SUMMARY_SINCE, SUPERMARKET, Business
 from trendscore.plans.refresh import update_scores
-from trendscore.sources.arrivals import DEFAULT_BATCHES
+from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import DISH_SALES, MONEY_SUM, PRODUCT_SALES, STORE_SUMMARY
-from trendscore.streaming.jobs import StreamJob, without_redeliveries
+from trendscore.streaming.jobs import StreamJob
 
 
 class StoreDailyTotals(StreamJob):
     """Keeps ``totals`` per store and day. A sale loaded over ``late_hours`` after its date goes to ``too_late``."""
 
     sources = (PRODUCT_SALES,)
-    stateful = True
 
     def __init__(self, store: TableStore, late_hours: int = 168):
         super().__init__(store)
         self.late_hours = late_hours
 
     def prepare(self, sales: DataFrame) -> DataFrame:
-        return without_redeliveries(sales.where(STORES.panel.is_usable), "saleid", "loadedat")
+        return sales.where(STORES.panel.is_usable)
 
     def update(self, batch: DataFrame) -> None:
+        batch = first_deliveries(self.store, "sales", batch, "saleid", "loadedat")
         too_late = F.col("loadedat") > F.col("saledate") + hours(self.late_hours)
         self.store.append("too_late", batch.where(too_late))
         key = ["storeid", "sale_day"]
@@ -62,7 +62,6 @@ class NewHighAlerts(StreamJob):
     """
 
     sources = (PRODUCT_SALES,)
-    stateful = True
     order = ("loadedat", "saleid")
 
     def __init__(self, store: TableStore, n: int = HIGH_LOW_ROWS):
@@ -71,14 +70,16 @@ class NewHighAlerts(StreamJob):
 
     def prepare(self, sales: DataFrame) -> DataFrame:
         usable = sales.where(F.col("productid").isNotNull() & (F.col("revenue") > 0))
-        return without_redeliveries(usable.select("saleid", "productid", "loadedat", "revenue"), "saleid", "loadedat")
+        return usable.select("saleid", "productid", "loadedat", "revenue")
 
     def update(self, batch: DataFrame) -> None:
+        batch = first_deliveries(self.store, "sales", batch, "saleid", "loadedat")
         sales = batch.withColumn("is_new", F.lit(True))
         if self.store.has("recent"):
             recent = self.store.read("recent", matching=batch.select("productid").distinct())
             sales = sales.unionByName(recent.select("productid", F.inline("last_rows"), F.lit(False).alias("is_new")))
-        ranged = Histories.of(sales, ["productid"], self.order).add(prior=rolling.extremes("revenue", self.n, prior=True))
+        prior = rolling.extremes("revenue", self.n, prior=True)
+        ranged = Histories.of(sales, ["productid"], self.order).add(prior=prior)
         is_high, is_low = F.col("revenue") > F.col("prior.high"), F.col("revenue") < F.col("prior.low")
         alert = F.when(is_high, "high").otherwise("low").alias("alert")
         broken = F.when(is_high, F.col("prior.high")).otherwise(F.col("prior.low")).alias("previous_extreme")
@@ -108,7 +109,12 @@ class HealthScores(StreamJob):
 
 
 class SlidingActivity(StreamJob):
-    """Keeps each dish's sales per window of ``weeks`` weeks in ``windows``. One starts every Monday."""
+    """Keeps each dish's sales per window of ``weeks`` weeks in ``windows``. One starts every Monday.
+
+    Sales loaded over ``late_hours`` after their date are left out, so on a stream in load order a
+    watermark can close old windows. A sale dated after its load would push the watermark past sales that
+    still count. It is therefore windowed by its load day and moved ``weeks_ahead`` afterwards.
+    """
 
     sources = (DISH_SALES,)
 
@@ -118,27 +124,33 @@ class SlidingActivity(StreamJob):
 
     def prepare(self, sales: DataFrame) -> DataFrame:
         in_time = F.col("loadedat") <= F.col("saledate") + hours(self.late_hours)
-        # Windows are aligned to 1970-01-01, a Thursday, which is four days before a Monday.
-        window = F.window("saledate", f"{self.weeks} weeks", "1 week", "4 days")
-        windowed = sales.where(RESTAURANT.panel.is_usable & in_time).select("dishid", "revenue", window)
-        return windowed.select("dishid", F.col("window.start").alias("window_start"), "revenue")
+        known_on = F.least("saledate", "loadedat")
+        weeks_ahead = (F.datediff(week_start("saledate"), week_start(known_on)) / 7).cast("int")
+        # Windows are aligned to 1970-01-01 in UTC, a Thursday, which is four days before a Monday.
+        window = F.window("event_time", f"{self.weeks} weeks", "1 week", "4 days")
+        return (
+            sales.where(RESTAURANT.panel.is_usable & in_time)
+            .withColumns({"event_time": utc_midnight(known_on), "weeks_ahead": weeks_ahead})
+            .withWatermark("event_time", f"{self.late_hours + 24} hours")
+            .groupBy("dishid", window, "weeks_ahead")
+            .agg(F.count("*").alias("n_sales"), F.sum("revenue").alias("revenue"), F.max("revenue").alias("best_sale"))
+        )
 
     def update(self, batch: DataFrame) -> None:
-        key = ["dishid", "window_start"]
+        start = naive_time(F.date_add(utc_day("window.start"), 7 * F.col("weeks_ahead")))
+        windows = batch.withColumn("window_start", start).drop("window")
+        self.store.upsert("windows", windows, ["dishid", "window_start", "weeks_ahead"])
 
-        def merged(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*key).agg(
+    def result(self) -> DataFrame:
+        return (
+            self.store.read("windows")
+            .groupBy("dishid", "window_start")
+            .agg(
                 F.sum("n_sales").alias("n_sales"),
                 F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
                 F.max("best_sale").alias("best_sale"),
             )
-
-        added = rereadable(merged(batch.withColumns({"n_sales": F.lit(1), "best_sale": F.col("revenue")})))
-        stored = self.store.read("windows", like=added, matching=added.select(key))
-        self.store.upsert("windows", merged(stored.unionByName(added)), key)
-
-    def result(self) -> DataFrame:
-        return self.store.read("windows")
+        )
 
 
 class SalesSummaryJoin(StreamJob):
@@ -150,7 +162,6 @@ class SalesSummaryJoin(StreamJob):
     """
 
     sources = (PRODUCT_SALES, STORE_SUMMARY)
-    stateful = True
     key = ("storeid", "saledate")
 
     def __init__(self, store: TableStore, since: Moment = SUMMARY_SINCE, wait_hours: int = 168):
@@ -159,7 +170,7 @@ class SalesSummaryJoin(StreamJob):
 
     def prepare(self, sales: DataFrame, totals: DataFrame) -> DataFrame:
         counts = F.col("saledate") >= moment(self.since)
-        sales = without_redeliveries(sales.where(STORES.panel.is_usable & counts).drop("productid"), "saleid", "loadedat")
+        sales = sales.where(STORES.panel.is_usable & counts).drop("productid")
         totals = totals.where(counts).withColumnRenamed("loadedat", "total_loadedat")
         return sales.unionByName(totals, allowMissingColumns=True)
 
@@ -167,6 +178,7 @@ class SalesSummaryJoin(StreamJob):
         reached = batch.agg(*[F.max(name).alias(name) for name in ("loadedat", "total_loadedat")]).first()
         self.store.notes.update({name: str(time) for name, time in reached.asDict().items() if time})
         sales = batch.where(F.col("saleid").isNotNull()).drop("marketvalue", "total_loadedat")
+        sales = first_deliveries(self.store, "sales", sales, "saleid", "loadedat")
         totals = batch.where(F.col("saleid").isNull()).select(*self.key, "marketvalue", "total_loadedat")
         sales = sales.unionByName(self.store.read("waiting", like=sales))
         totals = totals.unionByName(self.store.read("totals", like=totals))

@@ -26,7 +26,8 @@ STREAM_SUPERMARKET_SCORE = report(SUPERMARKET)
 STREAM_SLIDING_ACTIVITY = f"""
 SELECT dishid, date_trunc('week', saledate)::TIMESTAMP - to_weeks(back::INT) AS window_start, count(*) AS n_sales,
     sum(revenue)::DECIMAL(28, 2) AS revenue, max(revenue) AS best_sale
-FROM (SELECT *, unnest(range(4)) AS back FROM {DISH_SALES}) WHERE loadedat <= saledate + INTERVAL 720 HOURS GROUP BY 1, 2
+FROM (SELECT *, unnest(range(4)) AS back FROM {DISH_SALES})
+WHERE loadedat <= saledate + INTERVAL 720 HOURS GROUP BY 1, 2
 """
 
 STREAM_SALES_SUMMARY_JOIN = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendscore.functions.times import Moment
 from trendscore.operators import indicators
 from trendscore.operators.histories import Histories
-from trendscore.operators.skew import rereadable
+from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import STORES, SUMMARY_SINCE
 from trendscore.sources.arrivals import DEFAULT_BATCHES
 from trendscore.sources.store import TableStore
@@ -36,7 +36,8 @@ class StoreRsi(StreamJob):
         rows = arrived.withColumn("so_far", F.lit(None).cast("struct<n_rows:bigint,gains:double,losses:double>"))
         if self.store.has("strength"):
             rows = rereadable(rows.unionByName(self._lead_in(earlier, arrived)))
-        moves = indicators.with_final_moves(Histories.of(rows, ["storeid"], [F.desc("saledate")]), "marketvalue", self.period)
+        newest_first = Histories.of(rows, ["storeid"], [F.desc("saledate")])
+        moves = indicators.with_final_moves(newest_first, "marketvalue", self.period)
         resumed = {"gain": F.coalesce("so_far.gains", "gain"), "loss": F.coalesce("so_far.losses", "loss")}
         stores = (
             moves.withColumns(resumed)
@@ -48,7 +49,8 @@ class StoreRsi(StreamJob):
                 *indicators.final_move_sums(),
             )
         )
-        self.store.upsert("strength", stores.withColumn("rsi", indicators.final_rsi("n_rows", self.period)), ["storeid"])
+        rsi = indicators.final_rsi("n_rows", self.period)
+        self.store.upsert("strength", stores.withColumn("rsi", rsi), ["storeid"])
 
     def result(self) -> DataFrame:
         return self.store.read("strength").select("storeid", "n_rows", "last_saledate", "rsi")
@@ -64,7 +66,8 @@ class StoreRsi(StreamJob):
             F.col("last_total").alias("marketvalue"),
             F.struct("n_rows", "gains", "losses").alias("so_far"),
         )
-        return last_rows.unionByName(earlier.join(touched.where(~in_order), "storeid", "semi"), allowMissingColumns=True)
+        restated = lookup(earlier, touched.where(~in_order).select("storeid"), ["storeid"], "semi")
+        return last_rows.unionByName(restated, allowMissingColumns=True)
 
 
 def stream_store_rsi(
