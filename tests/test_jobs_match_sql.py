@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, sql_of
@@ -46,15 +48,30 @@ ON_ODD_TABLES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small, odd):
+    """The comparison of each selected test. Small jobs mostly wait for planning, so a few run at a time."""
+    splitting = spark.newSession()
+    splitting.conf.set(HOT_KEY_ROWS_SETTING, "5")
+    splitting.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def compare(test):
+        session, location = (spark, small) if test.function is test_on_sample_tables else (splitting, odd)
+        job = JOBS[test.callspec.params["name"]]
+        return assert_matches_sql(job(session, location), sql_of(job), location)
+
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(compare, test) for test in request.session.items if test.module is request.module}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, small, name):
-    rows = assert_matches_sql(JOBS[name](spark, small), sql_of(JOBS[name]), small)
+def test_on_sample_tables(request, comparisons, name):
+    rows = comparisons[request.node].result()
     assert rows
     assert all(any(value is not None for value in column) for column in zip(*rows))
 
 
 @pytest.mark.parametrize("name", ON_ODD_TABLES)
-def test_on_odd_tables_with_hot_keys_split(spark, setting, odd, name):
-    setting(HOT_KEY_ROWS_SETTING, 5)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert assert_matches_sql(JOBS[name](spark, odd), sql_of(JOBS[name]), odd)
+def test_on_odd_tables_with_hot_keys_split(request, comparisons, name):
+    assert comparisons[request.node].result()

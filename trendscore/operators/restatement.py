@@ -23,7 +23,9 @@ def affected_rows(
     back from 1 on the latter. The first column of ``order`` is the time.
     """
     time = F.col(order[0])
-    touched = lookup(stored, arrived.groupBy(*keys).agg(F.min(time).alias("_since")), keys, "inner")
+    # Once stored, the touched keys have a measured size, and if that allows a broadcast the history stays put.
+    earliest = rereadable(arrived.groupBy(*keys).agg(F.min(time).alias("_since")))
+    touched = lookup(stored, earliest, keys, "inner")
     displaced = touched.where(time >= F.col("_since")).withColumn(ROWS_AHEAD, F.lit(0))
     newest_first = [F.desc(name) for name in order]
     lead_in = top_per_group(touched.where(time < F.col("_since")), keys, newest_first, lookback, ROWS_AHEAD)

@@ -14,8 +14,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key of the smallest hot size shows up this often in the sample, which sizes it to about 7%.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-# About what a detail row takes in a shuffle.
-_ROW_BYTES = 40
+# What the four columns of a detail row take.
+_ROW_BYTES = 32
 _SALT = "_salt"
 
 

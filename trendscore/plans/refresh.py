@@ -15,6 +15,7 @@ from trendscore.operators import matches
 from trendscore.operators.panels import Panel
 from trendscore.operators.restatement import ROWS_AHEAD, added_up, affected_rows, changed_rows, tally_changes
 from trendscore.operators.score import SCORE, STANDARD_WINDOWS, ScoreWindows, score_tallies
+from trendscore.operators.tallies import tally
 from trendscore.plans.inputs import MATCHES_SINCE, RESTAURANT, SUMMARY_SINCE, Business
 from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries, pending_spans
 from trendscore.sources.store import TableStore
@@ -56,10 +57,11 @@ def restaurant_health_refresh(
 
 def update_tallies(store: TableStore, batch: DataFrame, panel: Panel, baselines: Sequence[int]) -> DataFrame:
     """Add the usable rows of a batch to ``details``, correct the per-date ``tallies`` and return those."""
-    usable = panel.usable(batch)
-    stored = store.read("details", like=usable)
-    changes = tally_changes(stored, store.append("details", usable), panel, baselines)
-    return store.replace("tallies", added_up(store.read("tallies", like=changes), changes, [*panel.by, panel.time]))
+    if not store.has("details"):
+        return store.replace("tallies", tally(store.append("details", panel.usable(batch)), panel, baselines))
+    stored = store.read("details")
+    changes = tally_changes(stored, store.append("details", panel.usable(batch)), panel, baselines)
+    return store.replace("tallies", added_up(store.read("tallies"), changes, [*panel.by, panel.time]))
 
 
 def update_scores(
