@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscore.functions.times import Moment, moment
-from trendscore.operators.matches import sides, with_form_before_kickoff
-from trendscore.operators.skew import find_hot_keys, lookup, rereadable
 from trendscore.models.logistic import class_probabilities
+from trendscore.operators.matches import sides, with_form_before_kickoff
+from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import MATCHES_SINCE, played_matches
 from trendscore.sources.scratch import scratch_table
 
@@ -72,12 +72,11 @@ def expected_goals_model(
             F.sum(weight * F.when(F.col("is_away"), away).otherwise(at_home)).alias("usual"),
         )
     )
-    hot = {role: find_hot_keys(pairings, [role]) for role in ("team", "opponent")}
     factors: dict[str, DataFrame] = {}
     for role, other in [("team", "opponent"), ("opponent", "team")] * sweeps:
         rows, expected = pairings, F.col("usual")
         if other in factors:
-            rows, expected = lookup(pairings, factors[other], [other], hot=hot[other]), expected * F.col("factor")
+            rows, expected = lookup(pairings, factors[other], [other]), expected * F.col("factor")
         factor = (F.sum("seen") + prior_goals) / (F.sum(expected) + prior_goals)
         factors[role] = scratch_table(rows.groupBy(role).agg(factor.alias("factor")))
 
@@ -86,7 +85,7 @@ def expected_goals_model(
     for venue in ("home", "away"):
         team = [f"{venue}_team"]
         named = teams.toDF(*team, f"{venue}_attack", f"{venue}_leakiness")
-        forecast = lookup(forecast, named, team, hot=find_hot_keys(coming, team)).fillna(1.0, named.columns[1:])
+        forecast = lookup(forecast, named, team, keyed_like=coming).fillna(1.0, named.columns[1:])
     return forecast.select(
         "match_id",
         "home_team",

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendscore.operators.skew import find_hot_keys, lookup
+from trendscore.operators.skew import lookup
 from trendscore.sources.scratch import scratch_table
 
 # How many Arrow batches of edges a task holds at a time: a million edges at Spark's default batch size.
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges
     for end in ("a", "b"):
-        moved = lookup(moved, merge.toDF(end, f"new_{end}"), [end], hot=find_hot_keys(edges, [end]))
+        moved = lookup(moved, merge.toDF(end, f"new_{end}"), [end], keyed_like=edges)
     between_groups = moved.where(F.col("new_a") != F.col("new_b"))
     pairs = between_groups.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
     return scratch_table(pairs.distinct())

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ class Layout:
     order: tuple[Column | str, ...]
     tasks: int | None = None
 
-    @cached_property
+    @property
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 

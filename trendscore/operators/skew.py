@@ -86,29 +86,39 @@ def lookup(
     how: str = "left",
     *,
     hot: HotKeys | None = None,
+    keyed_like: DataFrame | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension of any size on equally named keys.
 
     A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond that, facts under a
     hot key are salted over several tasks, each of which gets a copy of that key's dimension rows.
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``hot`` if the facts' hot keys are known already.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+
+    Costly facts need not be computed just to find their hot keys. Pass ``hot`` if those are known, or as
+    ``keyed_like`` a cheaper table with the same keys.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
     if _size_in_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
-        dimension = F.broadcast(dimension)
-    elif hot := find_hot_keys(facts, keys) if hot is None else hot:
-        typed_like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-        dimension = dimension.withColumn(_SALT, hot.all_salts(typed_like_facts))
-        # The partition id tells exact copies apart and, unlike a random number, survives a task retry.
-        facts = facts.withColumn(_SALT, hot.salt(keys, [*facts.columns, F.spark_partition_id()]))
-        keys = [*keys, _SALT]
+        return _joined(facts, F.broadcast(dimension), keys, how, match_nulls)
+    if hot is None:
+        hot = find_hot_keys(facts if keyed_like is None else keyed_like, keys)
+    if not hot:
+        return _joined(facts, dimension, keys, how, match_nulls)
+    typed_like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    copies = dimension.withColumn(_SALT, hot.all_salts(typed_like_facts))
+    # The partition id tells exact copies apart and, unlike a random number, survives a task retry.
+    salted = facts.withColumn(_SALT, hot.salt(keys, [*facts.columns, F.spark_partition_id()]))
+    return _joined(salted, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
+
+
+def _joined(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     if not match_nulls:
-        return facts.join(dimension, list(keys), how).drop(_SALT)
+        return facts.join(dimension, list(keys), how)
     theirs = {key: f"_dimension_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return facts.join(dimension.withColumnsRenamed(theirs), same_key, how).drop(_SALT, *theirs.values())
+    return facts.join(dimension.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -15,7 +15,7 @@ from trendscore.functions.times import Moment, moment
 from trendscore.operators import rolling
 from trendscore.operators.matches import MATCH_COLUMNS
 from trendscore.operators.score import STANDARD_WINDOWS, ScoreWindows
-from trendscore.operators.skew import find_hot_keys, lookup, rereadable
+from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import BUSINESSES, STORES, SUMMARY_SINCE, Business
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import MATCHES, MONEY_SUM, TEAMS
@@ -60,7 +60,7 @@ def match_validation(spark: SparkSession, location: str, *, folder: str | None =
     checked = lookup(entries, repeated, fixture)
     listings = TEAMS.read(spark, location).groupBy("team_id").count()
     for team in ("home_team", "away_team"):
-        checked = lookup(checked, listings.toDF(team, f"{team}_rows"), [team], hot=find_hot_keys(entries, [team]))
+        checked = lookup(checked, listings.toDF(team, f"{team}_rows"), [team], keyed_like=entries)
     home_goals, away_goals = F.col("home_goals"), F.col("away_goals")
     verdict = first_that_applies(
         "ok",

@@ -31,7 +31,7 @@ class CurrentForm(StreamJob):
             F.count("*").alias("n_matches"), F.sum(matches.goal_difference()).alias("cum_goal_diff")
         )
         added = totals.join(last_rows(sides, ["team"], matches.PLAY_ORDER, ["goals"], self.n), "team")
-        stored = self.store.read("teams", like=added, matching=totals.select("team"))
+        stored = self.store.read("teams", like=added, matching=totals.select("team")).select(added.columns)
         newest_first = F.sort_array(F.flatten(F.collect_list("last_rows")), asc=False)
         teams = (
             stored.unionByName(added)
@@ -42,17 +42,16 @@ class CurrentForm(StreamJob):
                 F.slice(newest_first, 1, self.n).alias("last_rows"),
             )
         )
-        self.store.upsert("teams", teams, ["team"])
+        goals = F.aggregate("last_rows.goals", F.lit(0.0), lambda so_far, scored: so_far + scored)
+        form = {
+            "last_match_date": F.array_max("last_rows.match_date"),
+            f"avg_goals_{self.n}": F.when(F.col("n_matches") >= self.n, goals / self.n),
+        }
+        self.store.upsert("teams", teams.withColumns(form), ["team"])
 
     def result(self) -> DataFrame:
-        goals = F.aggregate("last_rows.goals", F.lit(0.0), lambda so_far, scored: so_far + scored)
-        return self.store.read("teams").select(
-            "team",
-            "n_matches",
-            F.array_max("last_rows.match_date").alias("last_match_date"),
-            F.when(F.col("n_matches") >= self.n, goals / self.n).alias(f"avg_goals_{self.n}"),
-            "cum_goal_diff",
-        )
+        teams = self.store.read("teams")
+        return teams.select("team", "n_matches", "last_match_date", f"avg_goals_{self.n}", "cum_goal_diff")
 
 
 def stream_team_form(
