@@ -9,6 +9,7 @@ from tests.support import money
 from trendscore.operators import indicators, percentiles, rolling
 from trendscore.operators.histories import POSITION, Histories
 from trendscore.operators.skew import HOT_KEY_ROWS_SETTING
+from trendscore.sources.scratch import scratch_table
 
 
 def measured(spark, values, measure, kind="double"):
@@ -68,7 +69,7 @@ def test_measures_agree_with_pandas(spark, setting, layout, measures):
     table = pd.DataFrame({"k": keys, "x": np.where(rng.random(2000) < 0.02, np.nan, rng.integers(1, 9, 2000) / 4)})
     records = [(k or None, t, None if np.isnan(x) else money(x)) for t, k, x in table.sample(frac=1).itertuples()]
     rows = spark.createDataFrame(records, "k int, t int, x decimal(18,2)").selectExpr("*", "double(x) AS as_double")
-    histories = Histories.of(rows, ["k"], ["t"])
+    histories = Histories.of(scratch_table(rows), ["k"], ["t"])
     assert len(histories.parts) == (2 if layout == "sliced" else 1)
     for name, (measure, expected) in measures().items():
         found = histories.add(y=measure).rows().select("t", F.col("y").cast("double")).toPandas().sort_values("t")

@@ -65,6 +65,27 @@ def test_team_form_by_hand(spark, tmp_path):
     assert len({row.createddatetime for row in rows}) == 1
 
 
+def test_reports_run_on_catalog_tables_with_text_keys_and_no_row_ids(spark, tmp_path):
+    def register(table, rows):
+        rows.createOrReplaceGlobalTempView(table.name)
+
+    location = restaurant(tmp_path, 30)
+    sales = tables.DISH_SALES.read(spark, location)
+    register(tables.DISH_SALES, sales.selectExpr("'d' || dishid AS dishid", "date(saledate)", "double(revenue)"))
+    register(tables.RESTAURANT_SUMMARY, tables.RESTAURANT_SUMMARY.read(spark, location))
+    bare, full = (
+        health.restaurant_health(spark, place, windows=SHORT, run_time=day(0)).collect()
+        for place in ("catalog:global_temp", location)
+    )
+    assert bare == full
+
+    match = [("2020-01-01", "north", "south", 3, 1)]
+    register(tables.MATCHES, spark.createDataFrame(match, list(tables.MATCHES.columns)[1:-1]))
+    register(tables.TEAMS, spark.createDataFrame([("north", "North", "Here")], list(tables.TEAMS.columns)))
+    form = football.team_form(spark, "catalog:global_temp").select("team", "team_name", "cum_goal_diff")
+    assert form.collect() == [("north", "North", 2), ("south", None, -2)]
+
+
 @pytest.mark.parametrize(
     ("job", "order"),
     [

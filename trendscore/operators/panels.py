@@ -48,6 +48,11 @@ class Panel:
     def per(self, *by: str) -> Panel:
         return replace(self, by=(*self.by, *by))
 
+    def fitted_to(self, rows: DataFrame) -> Panel:
+        """The panel for rows that may lack tiebreak columns. The amount stands in, which keeps results repeatable."""
+        present = tuple(name for name in self.tiebreak if name in rows.columns)
+        return self if present == self.tiebreak else replace(self, tiebreak=(*present, self.amount))
+
     def usable(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
         """The usable rows, cut down to the panel's columns and ``extra``."""
         return rows.where(self.is_usable).select(*self.columns, *extra)

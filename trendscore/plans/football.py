@@ -12,7 +12,7 @@ from trendscore.operators.ranking import in_order, last_rows, top_per_group
 from trendscore.operators.skew import HotKeys, find_hot_keys, lookup, rereadable
 from trendscore.plans.inputs import MATCHES_SINCE, match_rows, played_matches
 from trendscore.sources.scratch import scratch_table
-from trendscore.sources.tables import TEAMS
+from trendscore.sources.tables import MATCHES, TEAMS
 
 POINTS_PER_WIN = 3
 
@@ -33,9 +33,12 @@ def team_form(
     """Both sides of every match, in date order, with mean goals of the previous ``n`` and goal difference so far.
 
     Rows are taken as they are: copies, unplayed fixtures and faulty scores stay. ``match_validation``
-    lists them.
+    lists them. Without match ids, a team's matches at one kick-off time get an arbitrary but repeatable order.
     """
-    team_sides = sides(match_rows(spark, location, since)).drop("opponent")
+    rows = MATCHES.read(spark, location)
+    if "match_id" not in rows.columns:
+        rows = rows.withColumn("match_id", F.xxhash64(*rows.columns))
+    team_sides = sides(matches.dated_from(rows, since)).drop("opponent")
     hot = find_hot_keys(team_sides, ["team"])
     labelled = with_team_labels(matches.with_form(team_sides, n, hot=hot), TEAMS.read(spark, location), hot)
     return in_order(labelled, *matches.SIDE_ORDER).select(

@@ -27,8 +27,9 @@ def scores(
     with_rsi: bool = False,
 ) -> DataFrame:
     """Every summary row of a business from ``since`` on, with its components, points and score."""
-    details, summary = business.details(spark, location), business.summary(spark, location, since)
-    return health_score(details, business.panel, summary, business.series, windows, with_rsi=with_rsi)
+    rows, summary = business.detail_table.read(spark, location), business.summary(spark, location, since)
+    panel = business.panel.fitted_to(rows)
+    return health_score(panel.usable(rows), panel, summary, business.series, windows, with_rsi=with_rsi)
 
 
 def health_report(

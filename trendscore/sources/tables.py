@@ -14,6 +14,9 @@ MONEY_SUM = "decimal(28,2)"
 TEXT = "string"
 TIME = "timestamp_ntz"
 
+# Row ids, load times and stores. The health and team form reports also run on tables that lack them.
+OPTIONAL_COLUMNS = {"saleid", "treatmentid", "treatment_id", "match_id", "loadedat", "loaded_at", "storeid"}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -37,21 +40,23 @@ class Table:
         ``location`` is a folder holding ``<name>.parquet``, or ``catalog:<schema>`` for the table
         ``<schema>.<name>`` of any catalog that the session knows. Times and money are converted from
         whatever type they are stored in, and ids keep theirs. With ``strict`` any type other than the
-        declared one is an error.
+        declared one is an error, and so is the lack of an optional column.
         """
         if location.startswith(CATALOG_PREFIX):
             rows = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{self.name}")
         else:
             rows = spark.read.parquet(f"{location.rstrip('/')}/{self.name}.parquet")
         found = {name.lower(): kind for name, kind in rows.dtypes}
-        for name, kind in self.columns.items():
+        absent = set() if strict else OPTIONAL_COLUMNS - set(found)
+        wanted = [(name, kind) for name, kind in self.columns.items() if name not in absent]
+        for name, kind in wanted:
             if name not in found:
                 raise SchemaError(f"{self.name} has no column {name}")
             if strict and found[name] != kind:
                 raise SchemaError(f"{self.name}.{name} is {found[name]}, expected {kind}")
-        if rows.dtypes == list(self.columns.items()):
+        if rows.dtypes == wanted:
             return rows
-        return rows.select([_converted(name, found[name], kind).alias(name) for name, kind in self.columns.items()])
+        return rows.select([_converted(name, found[name], kind).alias(name) for name, kind in wanted])
 
 
 def _converted(name: str, stored: str, declared: str) -> Column:
