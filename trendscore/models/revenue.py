@@ -65,13 +65,17 @@ def dish_uptrend_model(
     A logistic regression on the earlier days weighs the weekday and how the last one, three and seven
     selling days stood against that mean. It sees nothing of the day itself.
     """
-    spans = {f"last_{rows}": rolling.mean("day_revenue", rows, prior=True) for rows in (1, 3, 7)}
+    spans = {f"last_{rows}": rows for rows in (1, 3, 7)}
     days = Histories.bounded(daily_revenue(spark, RESTAURANT, location), ["dishid"], ["sale_day"]).add(
-        earlier=rolling.total("day_revenue", n, prior=True), **spans
+        sums=rolling.totals("day_revenue", [n, *spans.values()], prior=True)
     )
+    earlier = F.col("sums")[0]
     # Squashing the log ratios keeps a keying error from swamping the fit.
-    leads = [F.tanh(F.log(ratio(F.col(span) * n, "earlier"))).alias(span) for span in spans]
-    is_uptrend = above_mean("day_revenue", "earlier", n).alias("is_uptrend")
+    leads = [
+        F.tanh(F.log(ratio(F.col("sums")[index], earlier) * n / rows)).alias(span)
+        for index, (span, rows) in enumerate(spans.items(), 1)
+    ]
+    is_uptrend = above_mean("day_revenue", earlier, n).alias("is_uptrend")
     cases = scratch_table(days.rows().select("dishid", "sale_day", is_uptrend, *leads).dropna(subset="is_uptrend"))
     features = [*map(F.col, spans), *[F.weekday("sale_day") == day for day in range(WEEKDAYS)]]
     is_known = F.col("sale_day") < F.to_date(moment(holdout))

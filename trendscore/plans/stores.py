@@ -76,8 +76,9 @@ def moving_average_crossovers(
 ) -> DataFrame:
     """The dates on which the fast mean rises above the slow one (``up``) or stops being above it (``down``)."""
     states = STORES.summary_histories(spark, location, since).add(
-        fast_sum=rolling.total("marketvalue", fast),
-        slow_sum=rolling.total("marketvalue", slow),
+        sums=rolling.totals("marketvalue", [fast, slow]),
+        fast_sum=F.col("sums")[0],
+        slow_sum=F.col("sums")[1],
         is_up=F.col("fast_sum") * slow > F.col("slow_sum") * fast,
         was_up=rolling.shifted("is_up"),
     )

@@ -21,6 +21,7 @@ from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import RESTAURANT, STORES, SUMMARY_SINCE, SUPERMARKET, Business
 from trendscore.plans.refresh import update_scores
 from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries
+from trendscore.sources.scratch import scratch_table
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import DISH_SALES, MONEY_SUM, PRODUCT_SALES, STORE_SUMMARY
 from trendscore.streaming.jobs import StreamJob
@@ -77,7 +78,8 @@ class NewHighAlerts(StreamJob):
         sales = batch.withColumn("is_new", F.lit(True))
         if self.store.has("recent"):
             recent = self.store.read("recent", matching=batch.select("productid").distinct())
-            sales = sales.unionByName(recent.select("productid", F.inline("last_rows"), F.lit(False).alias("is_new")))
+            lead_in = scratch_table(recent.select("productid", F.inline("last_rows")))
+            sales = sales.unionByName(lead_in.withColumn("is_new", F.lit(False)))
         prior = rolling.extremes("revenue", self.n, prior=True)
         ranged = Histories.of(sales, ["productid"], self.order).add(prior=prior)
         is_high, is_low = F.col("revenue") > F.col("prior.high"), F.col("revenue") < F.col("prior.low")
