@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
+        "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "4g",
         # Tests plan many small queries, for which the optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

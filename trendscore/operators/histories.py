@@ -36,7 +36,7 @@ _SLICES_PER_HOT_LIMIT = 4
 Columns = Mapping[str, Column | str]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Layout:
     """Rows, how they are grouped and ordered for a window, and over how many ``tasks`` if that is fixed."""
 
@@ -44,10 +44,10 @@ class Layout:
     groups: tuple[str, ...]
     order: tuple[Column | str, ...]
     tasks: int | None = None
+    window: WindowSpec | None = None
 
-    @property
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.groups).orderBy(*self.order)
+    def __post_init__(self) -> None:
+        self.window = self.window or Window.partitionBy(*self.groups).orderBy(*self.order)
 
     @property
     def so_far(self) -> WindowSpec:
@@ -65,7 +65,7 @@ class Layout:
 
         A calculation that makes Spark sort again needs this, or tied rows could change places.
         """
-        return replace(self, order=order)
+        return replace(self, order=order, window=None)
 
     def tidy(self, *also: str) -> DataFrame:
         """The rows without temporary columns and ``also``."""

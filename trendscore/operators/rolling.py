@@ -8,14 +8,13 @@ measures here put long windows together from running sums and short spans instea
 """
 
 import math
-import operator
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from trendscore.functions.arithmetic import above_mean, add_up, column, ratio, relative_deviation
+from trendscore.functions.arithmetic import above_mean, add_up, column, relative_deviation
 from trendscore.operators.histories import POSITION, Histories, Layout, Measure
 
 # How many shorter spans make up the next longer one when extremes are widened.
@@ -111,16 +110,14 @@ def covariances(n: int, *, prior: bool = False, **pairs: tuple[str, str]) -> Mea
             gathered |= zip(shifts[value], [earlier - F.col(name) for earlier in _looking_back(name, layout, offsets)])
         return layout.add(**gathered, _tmp_full=_is_full(layout, n))
 
-    def pooled(_: Layout) -> Column:
-        results = []
-        for label, pair in pairs.items():
-            a, b = ([F.col(name) for name in shifts[value]] for value in pair)
-            between = add_up(map(operator.mul, a, b)) - add_up(a) * add_up(b) / len(offsets)
-            covariance = (F.col(f"_tmp_within_{label}") + between) / len(offsets)
-            results.append(F.when(F.col("_tmp_full"), covariance).alias(label))
-        return F.struct(*results)
+    def pooled(label: str, a: str, b: str) -> Column:
+        products = " + ".join(f"`{x}` * `{y}`" for x, y in zip(shifts[a], shifts[b]))
+        sum_a, sum_b = (" + ".join(f"`{shift}`" for shift in shifts[value]) for value in (a, b))
+        between = f"{products} - ({sum_a}) * ({sum_b}) / {len(offsets)}"
+        return F.expr(f"if(_tmp_full, (_tmp_within_{label} + ({between})) / {len(offsets)}, NULL)").alias(label)
 
-    return Measure(pooled, prepare=lambda histories: histories.slide(with_spans, _lookback(n, prior)))
+    found = F.struct(*[pooled(label, *pair) for label, pair in pairs.items()])
+    return Measure(lambda _: found, prepare=lambda histories: histories.slide(with_spans, _lookback(n, prior)))
 
 
 def std(value: str, n: int, *, prior: bool = False) -> Measure:
@@ -165,30 +162,30 @@ def decayed_ratio(part: Column, weight: Column, decay: float, min_weighted_rows:
     if not 0 < decay < 1:
         raise ValueError(f"decay must lie between 0 and 1, got {decay}")
     block_rows = math.ceil(math.log(_BLOCK_DECAY) / math.log(decay))
-    block, parts, weights, closed = (F.col(f"_tmp_{name}") for name in ("block", "parts", "weights", "closed"))
-    step = (F.col(POSITION) - 1) % block_rows
+    step = f"({POSITION} - 1) % {block_rows}"
+    scale = F.expr(f"pow({decay!r}D, -({step}))")
+    closing = f"if({step} = {block_rows - 1} AND _tmp_weights > 0, struct(_tmp_block, _tmp_parts, _tmp_weights), NULL)"
+    fade = f"pow({decay!r}D, nullif(_tmp_block - _tmp_closed._tmp_block, 0) * {block_rows})"
+    found = F.expr(
+        f"""CASE WHEN coalesce(_tmp_weighted_rows, 0) < {min_weighted_rows} THEN NULL
+            WHEN _tmp_weights > 0 THEN (_tmp_parts + coalesce(_tmp_closed._tmp_parts * {fade}, 0))
+                / (_tmp_weights + coalesce(_tmp_closed._tmp_weights * {fade}, 0))
+            ELSE _tmp_closed._tmp_parts / _tmp_closed._tmp_weights END"""
+    )
 
     def with_block_sums(layout: Layout) -> Layout:
-        layout = layout.add(_tmp_block=F.floor((F.col(POSITION) - 1) / block_rows)).sorted_by("_tmp_block", POSITION)
+        layout = layout.add(_tmp_block=F.expr(f"({POSITION} - 1) div {block_rows}")).sorted_by("_tmp_block", POSITION)
         in_block = Layout(layout.rows, (*layout.groups, "_tmp_block"), (POSITION,)).so_far
-        scale = F.pow(F.lit(decay), -step)
         scaled_parts, scaled_weights = (F.sum(value * scale).over(in_block) for value in (part, weight))
         return layout.add(_tmp_parts=scaled_parts, _tmp_weights=scaled_weights)
 
     def with_last_closed_block(histories: Histories) -> Histories:
-        sums = F.struct(block.alias("block"), parts.alias("parts"), weights.alias("weights"))
-        closing = F.when((step == block_rows - 1) & (weights > 0), sums)
-        summed = histories.slide(with_block_sums, block_rows - 1)
-        carried = summed.accumulate({"_tmp_weighted_rows": (weight > 0).cast("int")}, latest={"_tmp_closed": closing})
+        carried = histories.slide(with_block_sums, block_rows - 1).accumulate(
+            sums={"_tmp_weighted_rows": (weight > 0).cast("int")}, latest={"_tmp_closed": F.expr(closing)}
+        )
         return carried.slide(lambda layout: layout.sorted_by(POSITION))
 
-    def found(_: Layout) -> Column:
-        fade = F.when(block > closed["block"], F.pow(F.lit(decay), (block - closed["block"]) * block_rows))
-        both = ratio(parts + F.zeroifnull(closed["parts"] * fade), weights + F.zeroifnull(closed["weights"] * fade))
-        so_far = F.when(weights > 0, both).otherwise(closed["parts"] / closed["weights"])
-        return F.when(F.col("_tmp_weighted_rows") >= min_weighted_rows, so_far)
-
-    return Measure(found, prepare=with_last_closed_block)
+    return Measure(lambda _: found, prepare=with_last_closed_block)
 
 
 def ewm_mean(value: Column | str, period: int, *, min_observations: int | None = None) -> Measure:

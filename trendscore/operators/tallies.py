@@ -29,18 +29,18 @@ def tally(details: DataFrame, panel: Panel, baselines: Sequence[int] = (BASELINE
     histories = panel.histories(details).add(_previous=rolling.shifted(panel.amount))
     if baselines:
         histories = histories.add(_earlier=rolling.totals(panel.amount, baselines, prior=True))
-    amount, previous = F.col(panel.amount), F.col("_previous")
+    amount = f"`{panel.amount}`"
     counts = [
-        F.count("*").alias("n_rows"),
-        F.count_if(amount > previous).alias("increased"),
-        F.count_if(amount < previous).alias("decreased"),
-        F.count_if(amount == previous).alias("stable"),
+        "count(*) AS n_rows",
+        f"count_if({amount} > _previous) AS increased",
+        f"count_if({amount} < _previous) AS decreased",
+        f"count_if({amount} = _previous) AS stable",
     ]
     flags = {}
     for index, n in enumerate(baselines):
-        flags[f"_above_{n}"] = above_mean(amount, F.col("_earlier")[index], n)
-        counts += [F.count(f"_above_{n}").alias(f"eligible_{n}"), F.count_if(f"_above_{n}").alias(f"above_{n}")]
-    return histories.rows().withColumns(flags).groupBy(*panel.by, panel.time).agg(*counts)
+        flags[f"_above_{n}"] = above_mean(panel.amount, F.col("_earlier")[index], n)
+        counts += [f"count(_above_{n}) AS eligible_{n}", f"count_if(_above_{n}) AS above_{n}"]
+    return histories.rows().withColumns(flags).groupBy(*panel.by, panel.time).agg(*map(F.expr, counts))
 
 
 def uptrend_count(n: int = BASELINE_ROWS) -> Column:
@@ -55,12 +55,12 @@ def uptrend_ratio(n: int = BASELINE_ROWS) -> Column:
 
 def has_comparison() -> Column:
     """From a tally: whether any row had a predecessor. Other dates do not exist for breadth."""
-    return F.col("increased") + F.col("decreased") + F.col("stable") > 0
+    return F.expr("increased + decreased + stable > 0")
 
 
 def net_advances() -> Column:
     """From a tally: rises minus falls."""
-    return F.col("increased") - F.col("decreased")
+    return F.expr("increased - decreased")
 
 
 def along_dates(per_date: DataFrame, panel: Panel) -> Histories:
