@@ -96,14 +96,14 @@ def assert_matches_sql(result: DataFrame, sql: str, location: str) -> list:
 @contextmanager
 def stopping_at_commit(number: int) -> Iterator[None]:
     """Expect the block to die after it has written the tables of a store's given batch but before committing them."""
-    publish = Folder.publish_text
+    publish = Folder.publish
 
     def failing(folder: Folder, name: str, text: str) -> None:
         if int(name.removesuffix(".json")) == number:
             raise OSError("stopped by the test")
         publish(folder, name, text)
 
-    with patch.object(Folder, "publish_text", failing), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Folder, "publish", failing), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 

@@ -14,6 +14,11 @@ class Folder:
         self._root = self._path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._root).toString()
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
@@ -30,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. It must not exist yet."""
         draft = self._child(f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(draft.toString(), name)

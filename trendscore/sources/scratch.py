@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendscore.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
 
@@ -31,9 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared one. It lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
-    _made_in_scope.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -61,7 +60,41 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     Unlike a checkpoint the result is columnar and has a measured size, so readers can prune it and
     Spark can choose joins for it. The choice for detail rows and for the state of a loop of joins.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Only the newest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the last. That one cannot be read afterwards."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, "state")
+        stored = _written(rows, self._folder.path)
+        if previous:
+            previous.discard()
+        return stored
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -63,7 +63,7 @@ class TableStore:
                 yield
             name = f"{self._next_number()}.json"
             self._state["batches"].append(label)
-            self._commits.publish_text(name, json.dumps(self._state))
+            self._commits.publish(name, json.dumps(self._state).encode())
         except BaseException:
             self._state = self._last_commit()
             raise
