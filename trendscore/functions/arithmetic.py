@@ -74,5 +74,7 @@ def first_that_applies(otherwise: str, **conditions: Column) -> Column:
 
 
 def cents(money: Column | str) -> Column:
-    """An amount with two decimals as a whole number."""
-    return (column(money) * 100).cast("bigint")
+    """An amount as a whole number of cents. A finer one is an error, not rounded."""
+    scaled = column(money) * 100
+    refusal = F.raise_error(f"{money} has an amount finer than a cent, which this job cannot use")
+    return F.when(scaled != scaled.cast("bigint"), refusal).otherwise(scaled.cast("bigint"))

@@ -55,10 +55,10 @@ class Panel:
 
     def usable(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
         """The usable rows, cut down to the panel's columns and ``extra``."""
-        return rows.where(self.is_usable).select(*self.columns, *extra)
+        return rows.where(self.is_usable).select(*self.fitted_to(rows).columns, *extra)
 
     def histories(self, rows: DataFrame) -> Histories:
-        return Histories.of(rows, self.keys, self.order)
+        return Histories.of(rows, self.keys, self.fitted_to(rows).order)
 
 
 @dataclass(frozen=True)

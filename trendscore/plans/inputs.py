@@ -79,6 +79,12 @@ STORES = Business(
     tables.STORE_SUMMARY,
     Series("saledate", "marketvalue", by=("storeid",)),
 )
+FRANCHISES = Business(
+    tables.FRANCHISE_SALES,
+    Panel("productid", "saledate", "revenue", ("revenue",), by=("storeid",)),
+    tables.FRANCHISE_SUMMARY,
+    STORES.series,
+)
 
 
 def match_rows(spark: SparkSession, location: str, since: Moment = MATCHES_SINCE) -> DataFrame:

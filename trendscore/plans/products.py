@@ -32,7 +32,8 @@ def daily_revenue(spark: SparkSession, business: Business, location: str) -> Dat
 def high_low_distance(spark: SparkSession, location: str, *, n: int = HIGH_LOW_ROWS) -> DataFrame:
     """How far each sale lies from the largest and the smallest of its product's previous ``n``."""
     measured = SUPERMARKET.detail_histories(spark, location).add(found=indicators.high_low_distance("revenue", n))
-    return measured.rows().select(*SALE_COLUMNS, "found.*")
+    sales = measured.rows()
+    return sales.select(*[name for name in SALE_COLUMNS if name in sales.columns], "found.*")
 
 
 def running_sum(spark: SparkSession, location: str) -> DataFrame:

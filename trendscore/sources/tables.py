@@ -11,6 +11,9 @@ ID = "bigint"
 COUNT = "bigint"
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
+NET_MONEY = "decimal(18,4)"
+# What amounts become that are stored as floating-point numbers or text.
+FINE_MONEY = "decimal(26,10)"
 TEXT = "string"
 TIME = "timestamp_ntz"
 
@@ -24,11 +27,15 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table. ``loaded`` names the column that says when a row arrived, if there is one."""
+    """A warehouse table. ``loaded`` names the column that says when a row arrived, if there is one.
+
+    Rows that agree in it and in the columns of ``identity`` are copies.
+    """
 
     name: str
     columns: dict[str, str]
     loaded: str | None = None
+    identity: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -38,9 +45,9 @@ class Table:
         """The declared columns of this table; Spark prunes those that a job does not use.
 
         ``location`` is a folder holding ``<name>.parquet``, or ``catalog:<schema>`` for the table
-        ``<schema>.<name>`` of any catalog that the session knows. Times and money are converted from
-        whatever type they are stored in, and ids keep theirs. With ``strict`` any type other than the
-        declared one is an error, and so is the lack of an optional column.
+        ``<schema>.<name>`` of any catalog that the session knows. Times are converted from whatever
+        type they are stored in. Ids and decimal amounts keep theirs, and other amounts keep ten decimals.
+        With ``strict`` any type other than the declared one is an error, and so is the lack of an optional column.
         """
         if location.startswith(CATALOG_PREFIX):
             rows = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{self.name}")
@@ -60,26 +67,35 @@ class Table:
 
 
 def _converted(name: str, stored: str, declared: str) -> Column:
-    if declared == MONEY and stored in ("float", "double"):
-        return F.when(~F.isnan(name), F.col(name)).cast(MONEY)
-    return F.col(name) if declared == ID else F.col(name).cast(declared)
+    value, is_money = F.col(name), declared.startswith("decimal")
+    if is_money and stored in ("float", "double", "string"):
+        # By way of text, a float keeps the digits that it is printed with.
+        amount = F.when(~F.isnan(value), value.cast("string").cast(FINE_MONEY))
+        vanishes = (amount == 0) & (value.cast("double") != 0)
+        return F.when(vanishes, F.raise_error(f"{name} has an amount too small for {FINE_MONEY}")).otherwise(amount)
+    return value if declared == ID or is_money and stored.startswith("decimal") else value.cast(declared)
 
 
 PRODUCT_SALES = Table(
     "stg_sales_product",
     {"saleid": ID, "storeid": ID, "productid": ID, "saledate": TIME, "revenue": MONEY, "loadedat": TIME},
     loaded="loadedat",
+    identity=("saleid",),
 )
 MARKET_SUMMARY = Table("stg_market_summary", {"saledate": TIME, "marketvalue": MONEY})
 STORE_SUMMARY = Table(
     "stg_store_summary",
     {"storeid": ID, "saledate": TIME, "marketvalue": MONEY, "loadedat": TIME},
     loaded="loadedat",
+    identity=("storeid", "saledate"),
 )
+FRANCHISE_SALES = Table("stg_franchise_sales", {"storeid": ID, "productid": ID, "saledate": TIME, "revenue": NET_MONEY})
+FRANCHISE_SUMMARY = Table("stg_franchise_summary", {"storeid": ID, "saledate": TIME, "marketvalue": MONEY})
 DISH_SALES = Table(
     "stg_sales",
     {"saleid": ID, "dishid": ID, "saledate": TIME, "revenue": MONEY, "loadedat": TIME},
     loaded="loadedat",
+    identity=("saleid",),
 )
 RESTAURANT_SUMMARY = Table("stg_summary", {"saledate": TIME, "totalrevenue": MONEY})
 DISH_FEED = Table("raw_dish_feed", {"line_id": ID, "file_name": TEXT, "line_text": TEXT})
@@ -87,12 +103,14 @@ STAGED_TREATMENTS = Table(
     "stg_patient_treatment",
     {"treatmentid": ID, "patientid": ID, "treatmentdate": TIME, "treatmentcost": MONEY, "loadedat": TIME},
     loaded="loadedat",
+    identity=("treatmentid",),
 )
 STAGED_HOSPITAL_SUMMARY = Table("stg_hospital_summary", {"treatmentdate": TIME, "totalcost": MONEY})
 TREATMENT_FACTS = Table(
     "fact_patient_treatment",
     {"treatment_id": ID, "patient_id": ID, "treatment_date": TIME, "treatment_cost": MONEY, "loaded_at": TIME},
     loaded="loaded_at",
+    identity=("treatment_id",),
 )
 HOSPITAL_SUMMARY_FACTS = Table("fact_hospital_summary", {"treatment_date": TIME, "total_cost": MONEY})
 MATCHES = Table(
@@ -107,6 +125,7 @@ MATCHES = Table(
         "loaded_at": TIME,
     },
     loaded="loaded_at",
+    identity=("match_id",),
 )
 TEAMS = Table("stg_football_teams", {"team_id": ID, "team_name": TEXT, "country": TEXT})
 EVENTS = Table("events", {"event_id": ID, "ts": TIME, "user_id": ID, "value": "double"})
