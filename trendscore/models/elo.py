@@ -1,7 +1,7 @@
 """Elo ratings with calendar months as rating periods.
 
-Months depend on one another, but teams that no chain of matches links do not. Each linked group that
-fits a task is therefore rated there in one go. Only a group too large for that takes shuffles every month.
+Months depend on one another, but teams that no chain of matches links do not. A linked group of up to
+``spark.trendscore.hotKeyRows`` pairings is therefore rated in one task. Only larger ones take shuffles every month.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendscore.functions.times import Moment, day_number, month_start
 from trendscore.operators.graph import connected_components
 from trendscore.operators.matches import goal_difference, sides
-from trendscore.operators.skew import HotKeys, find_hot_keys, lookup, rereadable, task_count
+from trendscore.operators.skew import HotKeys, find_hot_keys, lookup, rereadable, split_by_size, task_count
 from trendscore.plans.inputs import MATCHES_SINCE, played_matches
 from trendscore.sources.scratch import checkpoint, scratch_table
 
@@ -41,9 +41,9 @@ def team_elo_ratings(spark: SparkSession, location: str, *, since: Moment = MATC
     )
     groups = connected_components(pairings.where(F.col("team") < F.col("opponent")), "team", "opponent")
     grouped = rereadable(lookup(pairings, groups.toDF("team", "group"), ["team"]))
-    hot = find_hot_keys(grouped, ["group"])
-    ratings = _rate_within_tasks(grouped.where(~hot.holds(["group"])), k)
-    return ratings.union(_rate_month_by_month(grouped.where(hot.holds(["group"])), k)) if hot else ratings
+    small, large = split_by_size(grouped, ["group"])
+    ratings = _rate_within_tasks(small, k)
+    return ratings if large is None else ratings.union(_rate_month_by_month(large, k))
 
 
 def _rate_within_tasks(pairings: DataFrame, k: float) -> DataFrame:

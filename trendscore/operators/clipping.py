@@ -1,23 +1,27 @@
 """Sigma clipping: dropping a group's outliers again and again until it has none.
 
 Rows are first counted per group and amount. What a pass keeps is always one range of amounts, and the
-next range follows from the count, sum and sum of squares in it. These are exact integers, so an amount
-that lies exactly on the limit is never dropped by a rounding error.
+next range follows from the count, sum and sum of squares in it. Spark makes these sums; Python only does the
+few operations per group and pass that need integers of any size. So an amount that lies exactly on the
+limit is never dropped by a rounding error.
 """
 
 import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscore.operators.skew import find_hot_keys, rereadable
+from trendscore.operators.skew import lookup, rereadable, split_by_size
+from trendscore.sources.scratch import scratch_table
 
-_RESULT = "n_rows bigint, n_kept bigint, rounds int, mean double, deviation double"
-# Amounts are summed in two halves of nine digits, so that no sum of squares overflows a decimal.
+_OUTCOME = {"n_kept": "bigint", "mean": "double", "deviation": "double", "low": "bigint", "high": "bigint"}
+_RESULT = {"n_rows": "bigint", "n_kept": "bigint", "rounds": "int", "mean": "double", "deviation": "double"}
+_ARROW_TYPES = {"bigint": "int64", "int": "int32", "double": "double"}
+# Amounts are squared in two halves of nine digits, so that no sum of squares overflows a decimal.
 _HALF = 10**9
 
 
@@ -25,77 +29,92 @@ def clipped_moments(rows: DataFrame, key: str, units: str, deviations: int = 3)
     """Per ``key``, the ``mean`` and sample ``deviation`` of the integer column ``units`` after clipping.
 
     A pass drops all rows strictly more than ``deviations`` from the mean; ``rounds`` counts the passes
-    that dropped any. An ordinary group runs all its passes in one task, on its counts per amount. A
-    group with too many distinct amounts for that has each pass done as an aggregation instead.
+    that dropped any. A group runs all its passes in one task, on running sums, if it has at most
+    ``spark.trendscore.hotKeyRows`` distinct amounts. For larger groups each pass is an aggregation.
     """
+    if deviations < 1:
+        raise ValueError(f"a limit below one deviation could drop every row, got {deviations}")
     counts = rereadable(rows.groupBy(key, F.col(units).alias("units")).agg(F.count("*").alias("n")))
-    schema = f"{key} {counts.schema[key].dataType.simpleString()}, {_RESULT}"
-    hot = find_hot_keys(counts, [key])
-    kept_range, report = _rules(deviations)
-
-    def clip_group(amounts: list[int], ns: list[int]) -> dict:
-        sums = [[0, *accumulate(n * x**power for x, n in zip(amounts, ns))] for power in (0, 1, 2)]
-        start, end, rounds = 0, len(amounts), 0
-        while True:
-            moments = [running[end] - running[start] for running in sums]
-            low, high = kept_range(*moments)
-            kept = bisect_left(amounts, low, start, end), bisect_right(amounts, high, start, end)
+    small, large = split_by_size(counts, [key])
+    clipped = _clip_within_tasks(small, key, _pass_rule(deviations))
+    return clipped if large is None else clipped.union(_clip_by_aggregation(large, key, _pass_rule(deviations)))
+
+
+def _clip_within_tasks(counts: DataFrame, key: str, one_pass: Callable) -> DataFrame:
+    def clip(group: pa.ListScalar) -> dict:
+        amounts, running = group.values.field("units").to_numpy(), group.values.field("sums")
+        start, end = 0, len(amounts)
+        for rounds in count():
+            before = running[start - 1].as_py() if start else [0] * len(running[0])
+            outcome = one_pass([int(upto) - int(less) for upto, less in zip(running[end - 1].as_py(), before)])
+            kept = (
+                max(start, amounts.searchsorted(outcome["low"])),
+                min(end, amounts.searchsorted(outcome["high"], side="right")),
+            )
             if kept == (start, end):
-                return report(sums[0][-1], rounds, *moments)
-            (start, end), rounds = kept, rounds + 1
-
-    def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = {"n_rows": "int64", "n_kept": "int64", "rounds": "int32", "mean": "double", "deviation": "double"}
-        for batch in batches:
-            groups = ([field.to_numpy().tolist() for field in group.values.flatten()] for group in batch["amounts"])
-            clipped = pa.RecordBatch.from_pylist([clip_group(*group) for group in groups], pa.schema(types))
-            yield clipped.add_column(0, key, batch[key])
-
-    amounts = F.sort_array(F.collect_list(F.struct("units", "n"))).alias("amounts")
-    ordinary = counts.where(~hot.holds([key])).groupBy(key).agg(amounts).mapInArrow(clip_batches, schema)
-    if not hot:
-        return ordinary
-    reports = _clip_by_aggregation(counts.where(hot.holds([key])), key, deviations)
-    return ordinary.unionByName(rows.sparkSession.createDataFrame(reports, schema))
-
-
-def _clip_by_aggregation(counts: DataFrame, key: str, deviations: int) -> list[dict]:
-    """Clip the few hot groups. Each pass fetches one row per group that is not finished."""
-    kept_range, report = _rules(deviations)
+                return outcome | {"n_rows": int(running[-1][0].as_py()), "rounds": rounds}
+            start, end = kept
+
+    so_far = Window.partitionBy(key).orderBy("units").rowsBetween(Window.unboundedPreceding, 0)
+    summed = counts.withColumn("sums", F.array(*[F.sum(term).over(so_far) for term in _terms()]))
+    groups = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("units", "sums"))).alias("group"))
+    return _per_group(groups, clip, _RESULT)
+
+
+def _clip_by_aggregation(counts: DataFrame, key: str, one_pass: Callable) -> DataFrame:
+    """Each pass stores one row for every group that was not finished before it."""
+    remaining, size, finished = counts, F.sum("n"), []
+    for rounds in count():
+        groups = remaining.groupBy(key).agg(
+            size.alias("n_rows"),
+            F.min("units").alias("least"),
+            F.max("units").alias("most"),
+            F.array(*map(F.sum, _terms())).alias("group"),
+        )
+        outcomes = scratch_table(_per_group(groups, lambda sums: one_pass(list(map(int, sums.as_py()))), _OUTCOME))
+        is_done = F.expr("low <= least AND most <= high")
+        finished.append(outcomes.where(is_done).withColumn("rounds", F.lit(rounds)).select(key, *_RESULT))
+        limits = outcomes.where(~is_done).selectExpr(
+            key, "n_rows", "greatest(low, least) AS low", "least(high, most) AS high"
+        )
+        if limits.isEmpty():
+            return reduce(DataFrame.union, finished)
+        remaining, size = lookup(counts, limits, [key], "inner").where("units BETWEEN low AND high"), F.max("n_rows")
+
+
+def _terms() -> list[Column]:
     n, upper, lower = F.col("n").cast("decimal(18,0)"), F.expr(f"units div {_HALF}"), F.col("units") % _HALF
-    terms = [n, n * F.col("units"), n * (upper * upper), n * (upper * lower), n * (lower * lower)]
-    limits_schema = f"{key} {counts.schema[key].dataType.simpleString()}, low bigint, high bigint"
-    reports, sizes, remaining, rounds = [], {}, counts, 0
-    while True:
-        limits = []
-        found = remaining.groupBy(key).agg(F.min("units"), F.max("units"), *[F.sum(term) for term in terms])
-        for group, least, most, *sums in found.collect():
-            count, total, uppers, mixed, lowers = map(int, sums)
-            moments = count, total, uppers * _HALF**2 + 2 * mixed * _HALF + lowers
-            sizes.setdefault(group, count)
-            low, high = kept_range(*moments)
-            if low <= least and most <= high:
-                reports.append({key: group, **report(sizes[group], rounds, *moments)})
-            else:
-                limits.append((group, max(low, least), min(high, most)))
-        if not limits:
-            return reports
-        limited = counts.join(F.broadcast(counts.sparkSession.createDataFrame(limits, limits_schema)), key)
-        remaining, rounds = limited.where(F.col("units").between(F.col("low"), F.col("high"))), rounds + 1
-
-
-def _rules(deviations: int):
-    """The arithmetic of a pass, as closures, so that executors need not import this package."""
-    if deviations < 1:
-        raise ValueError(f"a limit below one deviation could drop every row, got {deviations}")
+    return [n, n * F.col("units"), n * (upper * upper), n * (upper * lower), n * (lower * lower)]
 
-    def kept_range(n: int, total: int, squares: int) -> tuple[int, int]:
-        """The integers x with |n * x - total| at most n times the limit in deviations."""
-        reach = math.isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
-        return -((reach - total) // n), (total + reach) // n
 
-    def report(n_rows: int, rounds: int, n: int, total: int, squares: int) -> dict:
-        deviation = math.sqrt((n * squares - total**2) / (n * (n - 1))) if n > 1 else None
-        return {"n_rows": n_rows, "n_kept": n, "rounds": rounds, "mean": total / n, "deviation": deviation}
+def _per_group(groups: DataFrame, compute: Callable[[pa.Scalar], dict], fields: dict[str, str]) -> DataFrame:
+    """Replace the column ``group`` by the fields computed from it."""
+    computed = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields.items()})
 
-    return kept_range, report
+    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.drop_columns("group")
+            added = pa.RecordBatch.from_pylist([compute(group) for group in batch["group"]], computed)
+            yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*groups.drop("group").dtypes, *fields.items()])
+    return groups.mapInArrow(replaced, schema)
+
+
+def _pass_rule(deviations: int) -> Callable[[list[int]], dict]:
+    """The arithmetic of a pass, as a closure, so that executors need not import this package."""
+
+    def one_pass(sums: list[int]) -> dict:
+        """``low`` and ``high`` bound the integers x with |n * x - total| at most n times the limit."""
+        n, total, uppers, mixed, lowers = sums
+        scatter = n * (uppers * _HALF**2 + 2 * mixed * _HALF + lowers) - total**2
+        reach = math.isqrt(deviations**2 * n * scatter // max(n - 1, 1))
+        return {
+            "n_kept": n,
+            "mean": total / n,
+            "deviation": math.sqrt(scatter / (n * (n - 1))) if n > 1 else None,
+            "low": max(-((reach - total) // n), -(2**63)),
+            "high": min((total + reach) // n, 2**63 - 1),
+        }
+
+    return one_pass

@@ -125,7 +125,9 @@ class Histories:
         hot = find_hot_keys(rows, keys) if hot is None else hot
         if not hot:
             return cls.bounded(rows, keys, order)
-        sliced = _Sliced.numbered(rows.where(hot.holds(keys)), keys, order, max(1, hot.limit // _SLICES_PER_HOT_LIMIT))
+        # The range sort reads its input twice. Dealt out first, the hot rows are sought in the table only once.
+        dealt = rows.where(hot.holds(keys)).repartition(task_count(rows.sparkSession))
+        sliced = _Sliced.numbered(dealt, keys, order, max(1, hot.limit // _SLICES_PER_HOT_LIMIT))
         return cls((_Whole.numbered(rows.where(~hot.holds(keys)), keys, order), sliced) if keys else (sliced,))
 
     @classmethod

@@ -79,6 +79,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys({key: size for key, size in sizes.items() if size > limit}, limit)
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``spark.trendscore.hotKeyRows``, and those of larger keys if there are any.
+
+    Unlike hot keys this is an exact and fixed bound, for work that holds a whole key in memory.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large = scratch_table(sizes.where(F.col("count") > _hot_key_rows(rows.sparkSession)).select(*keys))
+    return (rows, None) if large.isEmpty() else (lookup(rows, large, keys, "anti"), lookup(rows, large, keys, "semi"))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
