@@ -1,13 +1,15 @@
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import day, money
+from trendscore.functions.arithmetic import cents
 from trendscore.sources import store as store_module
-from trendscore.sources.arrivals import pending_spans
-from trendscore.sources.scratch import scratch_folder, scratch_scope, shared_folder
+from trendscore.sources.arrivals import first_deliveries, load_spans, loaded_within, untaken_rows
+from trendscore.sources.scratch import LoopState, scratch_folder, scratch_scope, shared_folder
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import MARKET_SUMMARY, SchemaError
 
@@ -86,10 +88,53 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert contents(other) == [("a", 1)]
 
 
-def test_load_spans_cover_each_row_once_and_resume_after_those_done(spark):
+def test_load_spans_cover_each_row_once(spark):
     rows = spark.createDataFrame([(day(n),) for n in (0, 0, 1, 3, 9)], "loaded timestamp_ntz")
-    spans = pending_spans(rows, "loaded", [], 3)
-    assert [rows.where(span.covers("loaded")).count() for span in spans] == [4, 0, 1]
-    (rest,) = pending_spans(rows, "loaded", [spans[0].label], 3)
-    assert rows.where(rest.covers("loaded")).collect() == [(day(9),)]
-    assert pending_spans(rows, "loaded", [span.label for span in spans], 3) == []
+    assert [rows.where(loaded_within("loaded", span)).count() for span in load_spans(rows, 3)] == [4, 0, 1]
+    assert load_spans(rows.limit(0), 3) == []
+
+
+def test_untaken_rows_are_found_whatever_their_load_time(spark):
+    old, new = [(1, day(0)), (2, day(3)), (2, day(3))], [(2, day(3)), (3, day(0)), (4, day(3)), (5, day(9))]
+    taken, rows = (spark.createDataFrame(part, "id long, loaded timestamp_ntz") for part in (old, old + new))
+    assert sorted(untaken_rows(rows, taken, ["id"], "loaded").collect()) == new
+    assert untaken_rows(rows, rows, ["id"], "loaded").collect() == []
+
+
+def test_ledger_and_commit_stop_growing_on_a_stream_in_load_order(spark, setting, tmp_path):
+    def deliver(label, *days):
+        ids = spark.sql(f"SELECT explode(array{days}) AS id")
+        batch = ids.selectExpr("id", "TIMESTAMP_NTZ '2015-01-01' + make_dt_interval(id) AS loaded")
+        with store.batch(label):
+            store.append("t", first_deliveries(store, "ledger", batch, "id", "loaded", keep_hours=48))
+
+    setting("spark.sql.codegen.wholeStage", "false")
+    store = TableStore(spark, str(tmp_path))
+    for number in range(1, 51):
+        deliver(f"{number:02d}", number - 1, number)
+    deliver("far behind", 3, 48)
+    assert [row[0] for row in contents(store)] == list(range(51))
+    assert [row[0] for row in contents(store, "ledger")] == [48, 49, 50]
+    assert contents(store, "out_of_order") == [(3, day(3))]
+    sizes = [commit.stat().st_size for commit in sorted(tmp_path.glob("commits/0*.json"))]
+    assert len(store.layer_paths("t")) < 2 * store_module.LAYERS_PER_LEVEL and sizes[49] <= sizes[15]
+
+
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = LoopState()
+    first = state.advance(spark.range(3))
+    files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    assert state.advance(first.where("id > 0")).count() == 2 and not any(file.exists() for file in files)
+
+
+def test_amounts_keep_their_precision_or_are_refused_by_name(spark):
+    def read(amount):
+        spark.sql(f"SELECT '2015-01-01' AS saledate, {amount} AS marketvalue").createOrReplaceGlobalTempView(name)
+        return MARKET_SUMMARY.read(spark, "catalog:global_temp")
+
+    name = MARKET_SUMMARY.name
+    assert {read(amount).first()[1] for amount in ("0.004D", "0.004F", "0.004BD", "'0.004'")} == {Decimal("0.004")}
+    with pytest.raises(Exception, match="marketvalue has an amount too small"):
+        read("1e-12D").collect()
+    with pytest.raises(Exception, match="marketvalue has an amount finer than a cent"):
+        read("0.004D").select(cents("marketvalue")).collect()

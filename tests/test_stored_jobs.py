@@ -1,7 +1,7 @@
 """What the loading, publishing and refreshing jobs leave on disk, and how they take a stop or a second run."""
 
 from datetime import datetime
-from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, assert_same_rows, day, stopping_at
 from trendscore.plans import loads, loads_sql, quality, refresh, refresh_sql
 from trendscore.plans.inputs import HOSPITAL_FACTS, RESTAURANT
 from trendscore.sources import tables
+from trendscore.sources.files import Folder
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import SchemaError
 
@@ -23,15 +24,15 @@ def test_publishing_resumes_with_the_unfinished_business_and_never_doubles(spark
 
     with stopping_at_commit(2):
         publish("2020-01-01")
-    (finished,) = TableStore(spark, str(tmp_path)).layer_paths("scores")
-    assert (Path(finished) / "source_table=stg_summary").is_dir()
+    finished = list(tmp_path.glob("scores/source_table=stg_summary/*.parquet"))
     resumed = publish("2020-01-02")
-    assert finished in TableStore(spark, str(tmp_path)).layer_paths("scores")
+    assert finished and all(file.exists() for file in finished)
     assert {(row.source_table, row.createddatetime) for row in resumed} == {
         ("stg_summary", datetime(2020, 1, 1)),
         ("fact_hospital_summary", datetime(2020, 1, 1)),
     }
     assert_same_rows(publish("2020-01-03"), [(*row[:-1], datetime(2020, 1, 3)) for row in resumed])
+    assert pq.read_table(tmp_path / "scores").num_rows == len(resumed)
 
 
 @pytest.mark.parametrize("job", [loads.all_health_scores_publish, quality.detail_validation])
@@ -58,9 +59,9 @@ def test_rejected_details_and_matches_are_quarantined(spark, odd, tmp_path):
     assert_same_rows(set_aside.select(faulty.columns).collect(), faulty.collect())
 
 
-def test_a_feed_file_is_loaded_once(spark, odd, tmp_path):
+def test_each_feed_line_is_loaded_once_also_if_its_file_grows(spark, odd, tmp_path):
     lines = tables.DISH_FEED.read(spark, odd)
-    loads.load_dish_lines(TableStore(spark, str(tmp_path)), lines.where("file_name = 'dishes_0.csv'"))
+    loads.load_dish_lines(TableStore(spark, str(tmp_path)), lines.where("file_name = 'dishes_0.csv' OR line_id < 20"))
     for _ in range(2):
         assert_matches_sql(loads.dish_feed_load(spark, odd, folder=str(tmp_path)), loads_sql.DISH_FEED_LOAD, odd)
     assert list(tmp_path.glob("dish_sales/*/sale_year=2015"))
@@ -83,8 +84,9 @@ def test_a_merge_is_all_or_nothing_and_repeatable(spark, odd, tmp_path):
 
 def test_each_exported_file_is_one_sorted_range_and_a_second_export_replaces_the_first(spark, odd, tmp_path):
     counts = [loads.product_history_export(spark, odd, folder=str(tmp_path)).count() for _ in range(2)]
-    (folder,) = TableStore(spark, str(tmp_path)).layer_paths("history")
-    files = [pq.read_table(path)["row_position"].to_pylist() for path in sorted(Path(folder).glob("*.parquet"))]
+    with patch.object(Folder, "move_in", side_effect=OSError), pytest.raises(OSError):
+        Folder(spark, str(tmp_path)).swap_in(spark.range(1), "history")
+    files = [pq.read_table(path)["row_position"].to_pylist() for path in sorted(tmp_path.glob("history/**/*.parquet"))]
     assert counts[0] == counts[1] and max(map(len, files)) < counts[0] / 4
     assert [position for positions in files for position in positions] == list(range(1, counts[0] + 1))
 

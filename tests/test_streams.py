@@ -99,3 +99,10 @@ def test_rsi_is_the_same_whether_a_total_comes_in_order_or_late(deliver):
     deliver(stores.StoreRsi, totals[1] + totals[2])
     found = deliver(stores.StoreRsi, held_back).result().collect()
     assert_same_rows(found, [(1, 14, day(13), 65.0), (2, 14, day(13), 65.0)])
+
+
+def test_rsi_holds_through_any_number_of_flat_rows(deliver):
+    totals = [(1, day(n), x, day(n)) for n, x in enumerate([10] * 12 + [12] + [11] * 21_000 + [12])]
+    for batch in (totals[:10_513], totals[10_513:-1]):
+        assert deliver(stores.StoreRsi, batch).result().first().rsi == pytest.approx(65)
+    assert deliver(stores.StoreRsi, totals[-1:]).result().first().rsi == pytest.approx(100)

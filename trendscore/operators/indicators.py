@@ -59,20 +59,33 @@ def rsi(value: str, period: int = RSI_PERIOD) -> Measure:
     return upward.given(_tmp_move=move).then(lambda share: F.when(F.col(POSITION) >= period, 100 * share))
 
 
-def with_final_moves(newest_first: Histories, value: str, period: int = RSI_PERIOD) -> DataFrame:
+def with_final_moves(
+    newest_first: Histories, value: str, period: int = RSI_PERIOD, resumed: str | None = None
+) -> DataFrame:
     """The rows with their ``gain``, ``loss``, ``age`` in rows and ``weight`` in their history's last RSI.
 
-    Where only the last RSI is wanted, a weighted sum of these is much cheaper than ``rsi`` on every row.
+    Where only the last RSI is wanted, a weighted sum of these is much cheaper than ``rsi`` on every row. Weights
+    count back from the last row that moved, so no number of ``idle`` rows after it makes them underflow. A row
+    whose struct column ``resumed`` holds earlier ``final_move_sums`` stands for the history up to it.
     """
-    moved = newest_first.add(_move=rolling.shifted(value, -1).then(lambda earlier: F.col(value) - earlier))
-    aged = moved.add(age=F.col(POSITION) - 1).rows()
-    weight = F.pow(F.lit(1 - 1 / period), "age")
-    return aged.withColumns({"gain": gain("_move"), "loss": loss("_move"), "weight": weight}).drop("_move")
+    own = {"gains": gain("_move"), "losses": loss("_move"), "idle": F.lit(0)}
+    gains, losses, idle = (F.coalesce(F.col(resumed)[name], fresh) if resumed else fresh for name, fresh in own.items())
+    aged = newest_first.add(
+        _move=rolling.shifted(value, -1).then(lambda earlier: F.col(value) - earlier),
+        gain=gains,
+        loss=losses,
+        age=F.col(POSITION) - 1,
+        _move_age=F.when(F.col("gain") + F.col("loss") > 0, (F.col("age") + idle).cast("bigint")),
+        _moves=rolling.running_sum(F.isnotnull("_move_age").cast("int")),
+    ).accumulate(latest={"idle": F.when(F.col("_moves") == 1, F.col("_move_age"))})
+    weight = F.pow(F.lit(1 - 1 / period), F.col("_move_age") - F.col("idle"))
+    return aged.rows().withColumn("weight", weight).drop("_move", "_move_age", "_moves")
 
 
 def final_move_sums() -> Sequence[Column]:
-    """The aggregates ``gains`` and ``losses`` over the rows of ``with_final_moves``."""
-    return [F.sum(F.col(move) * F.col("weight")).alias(name) for move, name in (("gain", "gains"), ("loss", "losses"))]
+    """The aggregates ``gains``, ``losses`` and ``idle`` over the rows of ``with_final_moves``; null without a move."""
+    sums = [F.sum(F.col(move) * F.col("weight")).alias(name) for move, name in (("gain", "gains"), ("loss", "losses"))]
+    return [*sums, F.max("idle").alias("idle")]
 
 
 def final_rsi(n_rows: str, period: int = RSI_PERIOD) -> Column:

@@ -14,8 +14,8 @@ PLAY_ORDER = ("match_date", "match_id")
 SIDE_ORDER = (*PLAY_ORDER, "is_away")
 
 
-def dated_from(matches: DataFrame, since: Moment) -> DataFrame:
-    return matches.where(F.col("match_date") >= moment(since)).select(*MATCH_COLUMNS)
+def dated_from(matches: DataFrame, since: Moment, *extra: str) -> DataFrame:
+    return matches.where(F.col("match_date") >= moment(since)).select(*MATCH_COLUMNS, *extra)
 
 
 def is_fixture() -> Column:

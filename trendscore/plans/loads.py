@@ -1,6 +1,6 @@
 """Jobs that load, merge, export and publish tables.
 
-Each keeps its tables in the ``TableStore`` at ``folder`` and returns them as read back. Give the same
+Each keeps its tables under ``folder`` and returns them as read back. Give the same
 folder again to resume after a stop or to add to an earlier run.
 """
 
@@ -14,12 +14,12 @@ from trendscore.functions.times import Moment, run_stamp
 from trendscore.operators.numbering import number_sorted_table
 from trendscore.operators.ranking import latest_versions
 from trendscore.operators.score import SCORE
-from trendscore.operators.skew import lookup
 from trendscore.plans.health import scores
 from trendscore.plans.inputs import BUSINESSES, SUPERMARKET, Business
 from trendscore.plans.products import SALE_COLUMNS
 from trendscore.sources import dish_feed
-from trendscore.sources.scratch import scratch_table
+from trendscore.sources.files import Folder
+from trendscore.sources.scratch import scratch_folder, scratch_table
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import DISH_FEED, STAGED_TREATMENTS, TREATMENT_FACTS
 
@@ -33,32 +33,32 @@ def all_health_scores_publish(
     run_time: Moment | None = None,
     **options,
 ) -> DataFrame:
-    """The nightly run: score every business and publish all in the table ``scores``, divided by ``source_table``.
+    """The nightly run: score every business and publish all in the folder ``scores``, divided by ``source_table``.
 
-    All inputs are checked before anything is written. Each business is then replaced in a commit of its
-    own. A call that finds a run unfinished completes that run, under its run time, with just the
+    All inputs are checked before anything is written. Each business's part is then swapped in as a
+    whole. A call that finds a run unfinished completes that run, under its run time, with just the
     businesses it lacks; otherwise it starts a new one. Options are those of ``health.scores``.
     """
     for business in businesses:
         business.detail_table.read(spark, location, strict=True)
         business.summary_table.read(spark, location, strict=True)
     store = TableStore(spark, folder)
+    published = Folder(spark, f"{store.folder}/scores")
 
     def unfinished(run: str) -> list[Business]:
-        return [business for business in businesses if f"{run} {business.summary_table.name}" not in store.batches]
+        return [business for business in businesses if store.notes.get(business.summary_table.name) != run]
 
     run = store.notes.get("run_time")
     if run is None or not unfinished(run):
         run = str(spark.range(1, numPartitions=1).select(run_stamp(run_time)).first()[0])
+    columns = ("score_date", SCORE, "total", "createddatetime")
     for business in unfinished(run):
         name, series = business.summary_table.name, business.series
         with store.batch(f"{run} {name}"):
-            store.notes["run_time"] = run
+            store.notes.update({"run_time": run, name: run})
             rows = scores(spark, business, location, **options).select(series.time, SCORE, series.total, run_stamp(run))
-            store.replace_partition(
-                "scores", rows.toDF("score_date", SCORE, "total", "createddatetime"), "source_table", name
-            )
-    return store.read("scores").select("source_table", "score_date", SCORE, "total", "createddatetime")
+            published.swap_in(rows.toDF(*columns), f"source_table={name}")
+    return spark.read.parquet(published.path).select("source_table", *columns)
 
 
 def dish_feed_load(spark: SparkSession, location: str, *, folder: str | None = None) -> DataFrame:
@@ -72,16 +72,16 @@ def dish_feed_load(spark: SparkSession, location: str, *, folder: str | None = N
 def load_dish_lines(store: TableStore, lines: DataFrame) -> None:
     """Add good lines to ``dish_sales``, divided by year, and the others to ``quarantine`` with their text.
 
-    Files are loaded whole and once: lines of a file that is listed in ``files`` already are passed over.
+    A line is loaded once, by its ``line_id``, so a file may be loaded again or after it has grown.
     """
     with store.batch(f"load-{uuid4().hex}"):
-        unseen = lookup(lines, store.read("files"), ["file_name"], "anti") if store.has("files") else lines
-        typed = scratch_table(dish_feed.typed_lines(unseen))
+        for table in filter(store.has, ("dish_sales", "quarantine")):
+            lines = lines.join(store.read(table).select("line_id"), "line_id", "anti")
+        typed = scratch_table(dish_feed.typed_lines(lines))
         is_ok = F.col("status") == "ok"
         sales = typed.where(is_ok).select("line_id", *dish_feed.FIELDS, F.year("saledate").alias("sale_year"))
         store.append("dish_sales", sales, partition_by=["sale_year"])
         store.append("quarantine", typed.where(~is_ok).select("line_id", "file_name", "line_text", "status"))
-        store.append("files", typed.select("file_name").distinct())
 
 
 def treatment_fact_merge(spark: SparkSession, location: str, *, folder: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def merge_treatments(store: TableStore, staged: DataFrame) -> DataFrame:
     latest = latest_versions(staged.toDF(*TREATMENT_FACTS.columns), ["treatment_id"], "loaded_at")
     held = store.read("treatments").select("treatment_id", F.col("loaded_at").alias("held_since"))
     action = F.when(F.isnull("held_since"), "inserted").when(F.col("loaded_at") > F.col("held_since"), "updated")
-    number = len(store.batches)
+    number = store.batch_count
     changes = latest.join(held, "treatment_id", "left").select(
         *TREATMENT_FACTS.columns, action.alias("merge_action"), F.lit(number).alias("merge_number")
     )
@@ -113,13 +113,12 @@ def merge_treatments(store: TableStore, staged: DataFrame) -> DataFrame:
 
 
 def product_history_export(spark: SparkSession, location: str, *, folder: str | None = None) -> DataFrame:
-    """Export the usable product sales as the table ``history``, sorted by product and date and numbered.
+    """Export the usable product sales to the folder ``history``, sorted by product and date and numbered.
 
-    Each file holds one unbroken range of rows. Every run replaces the table with a new folder of files.
+    Each file holds one unbroken range of rows. Every run swaps in a whole new folder under the same name.
     """
-    store = TableStore(spark, folder)
-    with store.batch(f"export-{uuid4().hex}"):
-        sales, panel = SUPERMARKET.details(spark, location), SUPERMARKET.panel
-        numbered = number_sorted_table(sales, panel.entity, panel.order, "row_position", "product_position")
-        store.replace("history", numbered.select("row_position", "product_position", *SALE_COLUMNS))
-    return store.read("history")
+    target = Folder(spark, folder or scratch_folder(spark, "export"))
+    sales, panel = SUPERMARKET.details(spark, location), SUPERMARKET.panel
+    numbered = number_sorted_table(sales, panel.entity, panel.order, "row_position", "product_position")
+    target.swap_in(numbered.select("row_position", "product_position", *SALE_COLUMNS), "history")
+    return spark.read.parquet(f"{target.path}/history")

@@ -1,6 +1,6 @@
 """Stored reports that are brought up to date as rows are loaded, however late those rows are dated.
 
-Each run takes the rows loaded since the last batch that its ``TableStore`` has done, so the same call
+Each run takes the rows that its ``TableStore`` has not taken yet, whatever their load time, so the same call
 serves for the first load, for the nightly update and for resuming after a stop.
 """
 
@@ -17,9 +17,11 @@ from trendscore.operators.restatement import ROWS_AHEAD, added_up, affected_rows
 from trendscore.operators.score import SCORE, STANDARD_WINDOWS, ScoreWindows, score_tallies
 from trendscore.operators.tallies import tally
 from trendscore.plans.inputs import MATCHES_SINCE, RESTAURANT, SUMMARY_SINCE, Business
-from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries, pending_spans
+from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries, load_spans, loaded_within, untaken_rows
+from trendscore.sources.scratch import scratch_table
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import MATCHES, Table
+from trendscore.sources.tails import Tails
 
 Update = Callable[[TableStore, DataFrame], None]
 
@@ -31,11 +33,19 @@ def apply_once(store: TableStore, label: str, update: Update, batch: DataFrame)
             update(store, batch)
 
 
-def catch_up(store: TableStore, table: Table, location: str, update: Update, batches: int = DEFAULT_BATCHES) -> None:
-    """Apply the rows of a table that were loaded since the store's last batch, in ``batches`` steps."""
-    rows = table.read(store.spark, location)
-    for span in pending_spans(rows, table.loaded, store.batches, batches):
-        apply_once(store, span.label, update, rows.where(span.covers(table.loaded)))
+def catch_up(store: TableStore, table: Table, location: str, update: Update, batches: int = DEFAULT_BATCHES) -> int:
+    """Apply the rows of a table that ``taken`` does not list, in up to ``batches`` steps. Returns their number."""
+    rows, is_first_run = table.read(store.spark, location), not store.has("taken")
+    if not is_first_run:
+        rows = untaken_rows(rows, store.read("taken"), table.identity, table.loaded)
+    # A first run gets a batch even without rows, so that it creates its tables.
+    spans = load_spans(rows.select(table.loaded), batches) or ([None] if is_first_run else [])
+    for span in spans:
+        batch = rows.where(loaded_within(table.loaded, span))
+        with store.batch(f"load-{store.batch_count}"):
+            update(store, batch)
+            store.append("taken", batch.select(*table.identity, table.loaded))
+    return len(spans)
 
 
 def restaurant_health_refresh(
@@ -47,20 +57,26 @@ def restaurant_health_refresh(
     since: Moment = SUMMARY_SINCE,
     windows: ScoreWindows = STANDARD_WINDOWS,
 ) -> DataFrame:
-    """Bring the stored restaurant scores up to date with the dish sales, and return them."""
+    """Bring the stored restaurant scores up to date with the dish sales and the summary, and return them."""
     store = TableStore(spark, folder)
     summary = RESTAURANT.summary(spark, location, since)
     update = partial(update_scores, business=RESTAURANT, summary=summary, windows=windows)
-    catch_up(store, RESTAURANT.detail_table, location, update, batches)
+    if not catch_up(store, RESTAURANT.detail_table, location, update, batches):
+        rescore_if_changed(store, RESTAURANT, summary, windows)
     return store.read("scores")
 
 
 def update_tallies(store: TableStore, batch: DataFrame, panel: Panel, baselines: Sequence[int]) -> DataFrame:
     """Add the usable rows of a batch to ``details``, correct the per-date ``tallies`` and return those."""
-    if not store.has("details"):
-        return store.replace("tallies", tally(store.append("details", panel.usable(batch)), panel, baselines))
-    stored = store.read("details")
-    changes = tally_changes(stored, store.append("details", panel.usable(batch)), panel, baselines)
+    arrived = panel.usable(batch)
+    tails = Tails(store, "details", panel.keys, panel.order, max(baselines, default=1))
+    stored = tails.context(arrived) if store.has("details") else None
+    arrived = store.append("details", arrived, sort_by=panel.keys)
+    if stored is None:
+        tails.update(arrived)
+        return store.replace("tallies", tally(arrived, panel, baselines))
+    tails.update(stored.unionByName(arrived))
+    changes = tally_changes(stored, arrived, panel, baselines)
     return store.replace("tallies", added_up(store.read("tallies"), changes, [*panel.by, panel.time]))
 
 
@@ -76,12 +92,32 @@ def update_scores(
     A late row can move ranks hundreds of dates later, so all dates are rescored. That needs only the
     tallies, one row per date.
     """
+    update_tallies(store, batch, business.panel, [windows.baseline])
+    changed, withdrawn = _score_changes(store, business, summary, windows)
+    store.upsert("scores", changed, business.series.key, withdrawn)
+
+
+def rescore_if_changed(store: TableStore, business: Business, summary: DataFrame, windows: ScoreWindows) -> None:
+    """Take in summary rows that were added, corrected or withdrawn without any new details."""
+    changed, withdrawn = _score_changes(store, business, summary, windows)
+    changed = scratch_table(changed)
+    if not (changed.isEmpty() and withdrawn.isEmpty()):
+        with store.batch(f"summary-{store.batch_count}"):
+            store.upsert("scores", changed, business.series.key, withdrawn)
+
+
+def _score_changes(
+    store: TableStore, business: Business, summary: DataFrame, windows: ScoreWindows
+) -> tuple[DataFrame, DataFrame]:
+    """From the stored tallies: the scores that are new or differ, and the keys that have left the summary."""
     series = business.series
-    counts = update_tallies(store, batch, business.panel, [windows.baseline])
-    fresh = score_tallies(counts, business.panel, summary, series, windows).select(
+    fresh = score_tallies(store.read("tallies"), business.panel, summary, series, windows).select(
         *series.key, F.col(SCORE).alias(business.score_name), series.total
     )
-    store.upsert("scores", changed_rows(fresh, store.read("scores")) if store.has("scores") else fresh, series.key)
+    if not store.has("scores"):
+        return fresh, summary.select(series.key).limit(0)
+    stored = store.read("scores")
+    return changed_rows(fresh, stored), stored.select(series.key).join(summary, series.key, "anti")
 
 
 def team_form_refresh(
@@ -112,12 +148,13 @@ def update_form(
     store: TableStore, batch: DataFrame, since: Moment = MATCHES_SINCE, n: int = matches.FORM_MATCHES
 ) -> None:
     """Take in a batch of matches and upsert into ``form`` their sides and the later sides that they change."""
-    unseen = first_deliveries(store, "matches", matches.dated_from(batch, since), "match_id")
+    unseen = first_deliveries(store, "matches", matches.dated_from(batch, since, "loaded_at"), "match_id", "loaded_at")
     arrived = matches.sides(unseen).drop("opponent")
+    side, tails = ["match_id", "is_away"], Tails(store, "form", ["team"], matches.SIDE_ORDER, n)
     if not store.has("form"):
-        store.upsert("form", matches.with_form(arrived, n), ["match_id", "is_away"])
+        tails.update(store.upsert("form", matches.with_form(arrived, n), ["team", *side]))
         return
-    stored = store.read("form")
+    stored = tails.context(arrived)
     results = F.struct("avg_goals", "balance")
     affected = affected_rows(stored, arrived, ["team"], matches.SIDE_ORDER, n)
     affected = affected.select(*arrived.columns, ROWS_AHEAD, results.alias("was"))
@@ -127,4 +164,5 @@ def update_form(
     difference = F.when(ahead == 0, matches.goal_difference()).when(ahead == 1, F.col("was.balance"))
     restated = matches.with_form(team_sides, n, difference=difference)
     changed = restated.where((ahead == 0) & ~results.eqNullSafe(F.col("was")))
-    store.upsert("form", changed.select(stored.columns), ["match_id", "is_away"])
+    changed = store.upsert("form", changed.select(stored.columns), ["team", *side])
+    tails.update(changed.unionByName(stored.join(changed.select(side), side, "anti")))

@@ -1,68 +1,77 @@
-"""Taking a table's rows in the order in which they were loaded, a span of load times at a time."""
+"""Finding the rows of a table that a job has not taken in yet, and taking them a span of load times at a time."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendscore.functions.times import moment
+from trendscore.sources.scratch import scratch_table
 from trendscore.sources.store import TableStore
 
 DEFAULT_BATCHES = 3
+# How far behind the newest load time a stream in load order may still deliver a row, or deliver it again.
+REDELIVERY_HOURS = 168
 
-_LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
+OUT_OF_ORDER = "out_of_order"
 
 
-@dataclass(frozen=True)
-class LoadSpan:
-    """The load times after ``after``, if given, up to and including ``through``."""
+def untaken_rows(rows: DataFrame, taken: DataFrame, identity: Sequence[str], loaded: str) -> DataFrame:
+    """The rows, and further copies of rows, that ``taken`` lacks, whatever their load time.
 
-    after: datetime | None
-    through: datetime
-
-    @property
-    def label(self) -> str:
-        """A name for the span that sorts by time and suits a folder."""
-        return self.through.isoformat(timespec="microseconds").replace("-", "").replace(":", "")
-
-    def covers(self, loaded: str) -> Column:
-        return _is_after(loaded, self.after) & (F.col(loaded) <= moment(self.through))
-
-
-def pending_spans(rows: DataFrame, loaded: str, done: list[str], batches: int) -> list[LoadSpan]:
-    """Cut the load times beyond the spans labelled ``done`` into equal spans; none if nothing is new.
-
-    Rows with one load time must become visible together, and no row may be loaded with an earlier
-    time than one that is visible already. A first run gets one span even without rows, so that it
-    creates its tables.
+    Rows that agree in ``identity`` and ``loaded`` must be copies, and ``taken`` needs only these columns. Both
+    tables are first summed up per load day, so only the days on which they differ are shuffled.
     """
+    key, day = [*identity, loaded], F.to_date(loaded)
+    signed = rows.select(*key, F.lit(1).alias("sign")).union(taken.select(*key, F.lit(-1)))
+    checksum = F.sum(F.col("sign") * F.xxhash64(*key).cast("decimal(20,0)")).alias("checksum")
+    days = [row[0] for row in signed.groupBy(day).agg(checksum).where("checksum <> 0").collect()]
+    on_those_days = (F.col(loaded) >= moment(min(days, default=datetime.max))) & day.isin(days)
+    there = rows.where(on_those_days).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    had = taken.where(on_those_days).groupBy(key).agg(F.count("*").alias("_taken"))
+    lacking = (F.col("_copies") - F.zeroifnull("_taken")).cast("int")
+    repeated = there.join(had, key, "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), lacking)))
+    return scratch_table(repeated.select(rows.columns))
+
+
+def load_spans(load_times: DataFrame, batches: int) -> list[tuple[datetime, datetime]]:
+    """Cut the range of a one-column table of load times into equal spans, both ends included; none without rows."""
     if batches < 1:
         raise ValueError(f"at least one batch is needed, got {batches}")
-    after = datetime.strptime(max(done), _LABEL_FORMAT) if done else None
-    first, last = rows.where(_is_after(loaded, after)).agg(F.min(loaded), F.max(loaded)).first()
+    first, last = load_times.agg(F.min(load_times[0]), F.max(load_times[0])).first()
     if first is None:
-        return [] if done else [LoadSpan(None, datetime.min)]
+        return []
     ends = sorted({first + (last - first) * step // batches for step in range(1, batches + 1)})
-    return [LoadSpan(start, end) for start, end in zip([after, *ends], ends)]
+    return list(zip([first, *(end + timedelta.resolution for end in ends[:-1])], ends))
+
+
+def loaded_within(loaded: str, span: tuple[datetime, datetime] | None) -> Column:
+    """Whether a row was loaded in the span. None stands for a batch without rows."""
+    return F.col(loaded).between(*map(moment, span)) if span else F.lit(False)
 
 
 def first_deliveries(
-    store: TableStore, table: str, batch: DataFrame, row_id: str, loaded: str | None = None
+    store: TableStore, ledger: str, batch: DataFrame, row_id: str, loaded: str, keep_hours: int | None = None
 ) -> DataFrame:
-    """Append to a stored table the rows of a batch whose id it lacks, each once, and return them.
+    """The rows of a batch whose id has not come before, each once. Copies of a row must share its load time.
 
-    Name ``loaded`` if copies of a row share its load time. Only stored rows from the batch's first load
-    time on are then looked at, which for a stream in load order is next to none.
+    The stored table ``ledger`` holds ids and load times, and is read only for the load times of the batch. For a
+    stream in load order, ``keep_hours`` bounds it to that span before the newest load. A row from earlier than
+    that could be new or a copy, so it is set aside in the table ``out_of_order``.
     """
-    unseen = batch.dropDuplicates([row_id])
-    if store.has(table):
-        seen = store.read(table)
-        if loaded:
-            seen = seen.where(F.col(loaded) >= moment(batch.agg(F.min(loaded)).first()[0] or datetime.max))
-        unseen = unseen.join(seen.select(row_id), row_id, "anti")
-    return store.append(table, unseen)
-
-
-def _is_after(loaded: str, after: datetime | None) -> Column:
-    return F.lit(True) if after is None else F.col(loaded) > moment(after)
+    first, last = batch.agg(F.min(loaded), F.max(loaded)).first()
+    horizon = datetime.fromisoformat(store.notes.get(f"{ledger}_horizon", str(datetime.min)))
+    if first and first < horizon:
+        store.append(OUT_OF_ORDER, batch.where(F.col(loaded) < moment(horizon)))
+    seen = store.read(ledger, like=batch.select(row_id, loaded))
+    again = seen.where(loaded_within(loaded, first and (first, last))).select(row_id)
+    distinct = batch.where(F.col(loaded) >= moment(horizon)).dropDuplicates([row_id])
+    unseen = scratch_table(distinct.join(again, row_id, "anti"))
+    if keep_hours is None:
+        store.append(ledger, unseen.select(row_id, loaded), sort_by=[loaded])
+    elif last:
+        horizon = max(horizon + timedelta(hours=keep_hours), last) - timedelta(hours=keep_hours)
+        store.notes[f"{ledger}_horizon"] = str(horizon)
+        store.replace(ledger, seen.union(unseen.select(row_id, loaded)).where(F.col(loaded) >= moment(horizon)))
+    return unseen

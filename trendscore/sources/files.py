@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -50,6 +50,25 @@ class Folder:
         if self._system.exists(self._child(name)) or not self._system.rename(self._path(source), self._child(name)):
             raise FileExistsError(f"cannot create {self.path}/{name}; is another run writing there?")
 
+    def swap_in(self, rows: DataFrame, name: str) -> None:
+        """Make the subfolder ``name`` hold just these rows as Parquet, for any reader and never in part.
+
+        They are written aside and renamed into place. The copy that they replace is kept in ``_retired``, which
+        Parquet readers pass over, until its owner removes it.
+        """
+        draft, retired = (self._child(f"_{purpose}/{uuid4().hex}") for purpose in ("drafts", "retired"))
+        rows.write.parquet(draft.toString())
+        replaces = self._system.exists(self._child(name))
+        if replaces:
+            self._system.mkdirs(retired.getParent())
+            self._system.rename(self._child(name), retired)
+        try:
+            self.move_in(draft.toString(), name)
+        except BaseException:
+            if replaces and not self._system.exists(self._child(name)):
+                self._system.rename(retired, self._child(name))
+            raise
+
     def _child(self, name: str):
         return self._path(self._root, name)
 

@@ -1,30 +1,37 @@
 """The Parquet tables of a job, changed together, once per batch.
 
 Rows are only ever written to new folders, called layers. A small JSON file then names the layers that
-make up each table and the batches done so far. It appears by a rename, so after a stop at any point
+make up each table, and the batch that it completes. It appears by a rename, so after a stop at any point
 readers see all of a batch or none of it, and the job knows where to resume::
 
     <folder>/commits/00000003.json
     <folder>/<table>/layer=00000003-<id>/part-*.parquet
 
+Layers are sorted by key in small Parquet pages, so reading a few keys skips the rest.
 A store has one writer at a time. It never deletes anything; ``unused_layers`` lists what can go.
 """
 
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendscore.operators.skew import lookup
 from trendscore.sources.files import Folder
-from trendscore.sources.scratch import scratch_folder, scratch_scope
+from trendscore.sources.scratch import scratch_folder, scratch_scope, scratch_table
 
 # An upserted table is rewritten as one layer when it reaches this many, which bounds the cost of reading it.
 MAX_UPSERT_LAYERS = 32
+# So many appended layers of one level become one of the next, which keeps their number logarithmic in the batches.
+LAYERS_PER_LEVEL = 8
 
+_MAX_LISTED_KEYS = 1000
+_PAGE_ROWS = 2000
 _LAYER = "layer"
 _REMOVED = "is_removed"
 
@@ -41,8 +48,16 @@ class TableStore:
 
     @property
     def batches(self) -> list[str]:
-        """The labels of the batches that are done, oldest first."""
-        return list(self._state["batches"])
+        """The labels of the batches that are done, oldest first. This reads every commit."""
+        return [json.loads(self._commits.read_text(name))["label"] for name in self._commit_names()]
+
+    @property
+    def last_batch(self) -> str | None:
+        return self._state["label"]
+
+    @property
+    def batch_count(self) -> int:
+        return self._state["number"]
 
     @property
     def notes(self) -> dict[str, str]:
@@ -55,14 +70,14 @@ class TableStore:
     @contextmanager
     def batch(self, label: str) -> Iterator[None]:
         """Commit the changes made in the block as one. Inside it, reads see the changes made so far."""
-        if label in self._state["batches"]:
+        if label == self.last_batch:
             raise ValueError(f"batch {label} is done already")
         self._writing = True
         try:
             with scratch_scope():
                 yield
             name = f"{self._next_number()}.json"
-            self._state["batches"].append(label)
+            self._state.update(number=self.batch_count + 1, label=label)
             self._commits.publish(name, json.dumps(self._state).encode())
         except BaseException:
             self._state = self._last_commit()
@@ -83,25 +98,32 @@ class TableStore:
         entry = self._state["tables"][table]
         rows = self._scan(table, list(entry["layers"]))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi").select(rows.columns)
+            rows = _narrowed(rows, matching)
         if entry["key"] and len(entry["layers"]) > 1:
             number = F.substring_index(_LAYER, "-", 1).cast("int")
             newest = [F.max_by(name, number).alias(name) for name in rows.columns if name not in entry["key"]]
             rows = rows.groupBy(*entry["key"]).agg(*newest).select(rows.columns)
         return _visible(rows)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add rows. Like the other changes it returns them as written, which saves computing them again."""
-        return self._write(table, rows, self._layers(table), partition_by=partition_by)
+        layout = {"partition_by": partition_by, "sort_by": sort_by}
+        for level in count():
+            alike = [layer for layer, own in self._layers(table).items() if own == level]
+            if len(alike) < LAYERS_PER_LEVEL:
+                return self._write(table, rows, self._layers(table), **layout)
+            others = {layer: own for layer, own in self._layers(table).items() if own != level}
+            self._write(table, _visible(self._scan(table, alike)), others, level=level + 1, **layout)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
         return self._write(table, rows, {})
 
-    def replace_partition(self, table: str, rows: DataFrame, column: str, value: str) -> DataFrame:
-        """Make these rows the part of the table in which ``column`` has ``value``."""
-        others = {layer: part for layer, part in self._layers(table).items() if part != value}
-        return self._write(table, rows.withColumn(column, F.lit(value)), others, partition_by=[column], part=value)
+    def clear(self) -> None:
+        """Start again without tables and notes."""
+        self._state.update(tables={}, notes={})
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite one row per key, and delete the other keys in ``remove``. Writes only these."""
@@ -109,7 +131,7 @@ class TableStore:
             raise ValueError(f"{table} was changed in this batch already")
         if len(self._layers(table)) >= MAX_UPSERT_LAYERS:
             settled = self.read(table).withColumn(_REMOVED, F.lit(False))
-            self._write(table, settled, {}, key=key, number=f"{len(self._state['batches']):08d}")
+            self._write(table, settled, {}, key=key, number=f"{self.batch_count:08d}")
         rows = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
             rows = rows.unionByName(remove.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
@@ -128,18 +150,21 @@ class TableStore:
         self,
         table: str,
         rows: DataFrame,
-        kept: dict[str, str | None],
+        kept: dict[str, int],
         *,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        part: str | None = None,
+        sort_by: Sequence[str] = (),
+        level: int = 0,
         number: str | None = None,
     ) -> DataFrame:
         if not self._writing:
             raise RuntimeError("tables can only be changed inside TableStore.batch")
         layer = f"{number or self._next_number()}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self._path(table, layer))
-        layers = kept | {layer: part}
+        ordered = rows.sortWithinPartitions(*partition_by, *key, *sort_by) if key or sort_by else rows
+        writer = ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(*partition_by)
+        writer.parquet(self._path(table, layer))
+        layers = kept | {layer: level}
         self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "key": list(key), "layers": layers}
         return _visible(self._scan(table, [layer]))
 
@@ -148,21 +173,35 @@ class TableStore:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
         return reader.parquet(*[self._path(table, layer) for layer in layers]).select(schema.names)
 
-    def _layers(self, table: str) -> dict[str, str | None]:
+    def _layers(self, table: str) -> dict[str, int]:
         return self._state["tables"][table]["layers"] if self.has(table) else {}
 
     def _path(self, table: str, layer: str) -> str:
         return f"{self.folder}/{table}/{_LAYER}={layer}"
 
     def _next_number(self) -> str:
-        return f"{len(self._state['batches']) + 1:08d}"
+        return f"{self.batch_count + 1:08d}"
+
+    def _commit_names(self) -> list[str]:
+        return [name for name in self._commits.names() if name.endswith(".json")]
 
     def _last_commit(self) -> dict:
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
+        commits = self._commit_names()
         if not commits:
-            return {"batches": [], "notes": {}, "tables": {}}
+            return {"number": 0, "label": None, "notes": {}, "tables": {}}
         return json.loads(self._commits.read_text(commits[-1]))
 
 
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The values of the first key column reach the scan as a list if they are few, and otherwise as a range."""
+    keys, leading = scratch_table(keys.dropna().distinct()), F.col(keys.columns[0])
+    listed = [row[0] for row in keys.select(leading).limit(_MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        near = leading.isin(listed)
+    else:
+        near = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+    return lookup(rows.where(near), keys, keys.columns, "semi").select(rows.columns)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return (rows.where(~F.col(_REMOVED)) if _REMOVED in rows.columns else rows).drop(_LAYER, _REMOVED)

@@ -23,10 +23,10 @@ class CurrentForm(StreamJob):
         self.since, self.n = since, n
 
     def prepare(self, results: DataFrame) -> DataFrame:
-        return matches.dated_from(results, self.since).where(matches.is_played())
+        return matches.dated_from(results, self.since, "loaded_at").where(matches.is_played())
 
     def update(self, batch: DataFrame) -> None:
-        sides = matches.sides(first_deliveries(self.store, "matches", batch, "match_id"))
+        sides = matches.sides(first_deliveries(self.store, "matches", batch, "match_id", "loaded_at"))
         totals = sides.groupBy("team").agg(
             F.count("*").alias("n_matches"), F.sum(matches.goal_difference()).alias("cum_goal_diff")
         )

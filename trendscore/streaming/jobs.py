@@ -7,22 +7,30 @@ watermark would drop the arbitrarily late rows that those jobs have to take in.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from trendscore.sources.arrivals import DEFAULT_BATCHES, pending_spans
+from trendscore.sources.arrivals import DEFAULT_BATCHES, load_spans, loaded_within, untaken_rows
 from trendscore.sources.files import Folder
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import Table
 
+# The note by which a job says that it has published results that only hold if no more rows come.
+CLOSED = "closed"
+
 
 class StreamJob(ABC):
     """Keeps tables in a store current from streams of ``sources``."""
 
     sources: Sequence[Table]
+    # A row must be loaded less than so many hours before the newest one. None allows any order.
+    disorder_hours: int | None = None
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -39,43 +47,79 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The published table as of the last batch."""
 
-    def start(self, paths: Sequence[str], **trigger) -> StreamingQuery:
+    def start(self, paths: Sequence[str], schemas: Sequence[StructType | str] = (), **trigger) -> StreamingQuery:
         """Follow the Parquet files that appear under one path or glob per source, resuming any earlier run."""
-        spark = self.store.spark
-        streams = [spark.readStream.schema(table.schema).parquet(path) for table, path in zip(self.sources, paths)]
+        schemas = schemas or [table.schema for table in self.sources]
+        streams = [self.store.spark.readStream.schema(schema).parquet(path) for schema, path in zip(schemas, paths)]
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._take)
-        writer = writer.option("checkpointLocation", f"{self.store.folder}/stream")
+        writer = writer.option("checkpointLocation", f"{self.store.folder}/stream{self._generation}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def replay(self, location: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Stream in, by load time, the rows of the source tables that have not come yet, and return the result.
 
-        Each span of load times is written aside and renamed into an inbox, so it arrives whole and once.
+        Each span of load times is written aside and renamed into an inbox, so it arrives whole and once. What has
+        come is known from the inbox, so a row is taken in whatever its load time. If that is further back than the
+        job can take, its tables are built anew. Either way the result is that of a first run.
         """
-        spark = self.store.spark
-        tables = {table: table.read(spark, location) for table in self.sources}
-        load_times = reduce(DataFrame.union, (rows.select(table.loaded) for table, rows in tables.items()))
-        inbox = Folder(spark, f"{self.store.folder}/inbox")
+        pending = self._pending([table.read(self.store.spark, location) for table in self.sources])
+        load_times = reduce(DataFrame.union, (rows.select(table.loaded) for table, rows in zip(self.sources, pending)))
+        inbox = self._inbox
         inbox.create()
-        spans = pending_spans(load_times, load_times.columns[0], inbox.names(), batches)
-        query = self.start([f"{inbox.path}/*/{table.name}" for table in tables])
+        delivered = len(inbox.names())
+        # A first run gets a batch even without rows, so that it creates its tables.
+        spans = load_spans(load_times, batches) or ([] if delivered else [None])
+        paths = [f"{inbox.path}/*/{table.name}" for table in self.sources]
+        query = self.start(paths, [rows.schema for rows in pending])
         try:
             query.processAllAvailable()
-            for span in spans:
+            for number, span in enumerate(spans, delivered):
                 draft = f"{self.store.folder}/drafts/{uuid4().hex}"
-                for table, rows in tables.items():
-                    rows.where(span.covers(table.loaded)).write.parquet(f"{draft}/{table.name}")
-                inbox.move_in(draft, span.label)
+                for table, rows in zip(self.sources, pending):
+                    rows.where(loaded_within(table.loaded, span)).write.parquet(f"{draft}/{table.name}")
+                inbox.move_in(draft, f"{number:08d}")
                 query.processAllAvailable()
         finally:
             query.stop()
         return self.result()
 
+    @property
+    def _generation(self) -> str:
+        return self.store.notes.get("generation", "")
+
+    @property
+    def _inbox(self) -> Folder:
+        return Folder(self.store.spark, f"{self.store.folder}/inbox{self._generation}")
+
+    def _pending(self, tables: list[DataFrame]) -> list[DataFrame]:
+        """The rows to deliver: those that the inbox lacks, or after a fresh start all of them."""
+        if not self._inbox.names():
+            return tables
+        pending = []
+        for table, rows in zip(self.sources, tables):
+            delivered = self.store.spark.read.schema(rows.schema).parquet(f"{self._inbox.path}/*/{table.name}")
+            pending.append(untaken_rows(rows, delivered, table.identity, table.loaded))
+            if self._breaks_order(pending[-1], delivered, table.loaded):
+                generation = f"-after-{self.store.batch_count}"
+                with self.store.batch(f"restart{generation}"):
+                    self.store.clear()
+                    self.store.notes["generation"] = generation
+                return tables
+        return pending
+
+    def _breaks_order(self, pending: DataFrame, delivered: DataFrame, loaded: str) -> bool:
+        if self.disorder_hours is None or pending.isEmpty():
+            return False
+        oldest, newest = pending.agg(F.min(loaded)).first()[0], delivered.agg(F.max(loaded)).first()[0]
+        is_behind = newest is not None and newest - oldest >= timedelta(hours=self.disorder_hours)
+        return is_behind or CLOSED in self.store.notes
+
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"stream-{batch_id}"
-        if label in self.store.batches:
+        label = f"stream{self._generation}-{batch_id}"
+        if label == self.store.notes.get("stream_batch"):
             # Spark stopped between the store's commit and its own. Its stream state still needs these rows.
             batch.write.format("noop").mode("append").save()
             return
         with self.store.batch(label):
+            self.store.notes["stream_batch"] = label
             self.update(batch)

@@ -19,18 +19,19 @@ from trendscore.operators.restatement import added_up
 from trendscore.operators.score import STANDARD_WINDOWS, ScoreWindows
 from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import RESTAURANT, STORES, SUMMARY_SINCE, SUPERMARKET, Business
-from trendscore.plans.refresh import update_scores
-from trendscore.sources.arrivals import DEFAULT_BATCHES, first_deliveries
+from trendscore.plans.refresh import rescore_if_changed, update_scores
+from trendscore.sources.arrivals import DEFAULT_BATCHES, REDELIVERY_HOURS, first_deliveries
 from trendscore.sources.scratch import scratch_table
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import DISH_SALES, MONEY_SUM, PRODUCT_SALES, STORE_SUMMARY
-from trendscore.streaming.jobs import StreamJob
+from trendscore.streaming.jobs import CLOSED, StreamJob
 
 
 class StoreDailyTotals(StreamJob):
     """Keeps ``totals`` per store and day. A sale loaded over ``late_hours`` after its date goes to ``too_late``."""
 
     sources = (PRODUCT_SALES,)
+    disorder_hours = REDELIVERY_HOURS
 
     def __init__(self, store: TableStore, late_hours: int = 168):
         super().__init__(store)
@@ -40,7 +41,7 @@ class StoreDailyTotals(StreamJob):
         return sales.where(STORES.panel.is_usable)
 
     def update(self, batch: DataFrame) -> None:
-        batch = first_deliveries(self.store, "sales", batch, "saleid", "loadedat")
+        batch = first_deliveries(self.store, "sales", batch, "saleid", "loadedat", REDELIVERY_HOURS)
         too_late = F.col("loadedat") > F.col("saledate") + hours(self.late_hours)
         self.store.append("too_late", batch.where(too_late))
         key = ["storeid", "sale_day"]
@@ -63,6 +64,7 @@ class NewHighAlerts(StreamJob):
     """
 
     sources = (PRODUCT_SALES,)
+    disorder_hours = 0
     order = ("loadedat", "saleid")
 
     def __init__(self, store: TableStore, n: int = HIGH_LOW_ROWS):
@@ -74,7 +76,7 @@ class NewHighAlerts(StreamJob):
         return usable.select("saleid", "productid", "loadedat", "revenue")
 
     def update(self, batch: DataFrame) -> None:
-        batch = first_deliveries(self.store, "sales", batch, "saleid", "loadedat")
+        batch = first_deliveries(self.store, "sales", batch, "saleid", "loadedat", REDELIVERY_HOURS)
         sales = batch.withColumn("is_new", F.lit(True))
         if self.store.has("recent"):
             recent = self.store.read("recent", matching=batch.select("productid").distinct())
@@ -119,6 +121,7 @@ class SlidingActivity(StreamJob):
     """
 
     sources = (DISH_SALES,)
+    disorder_hours = 0
 
     def __init__(self, store: TableStore, weeks: int = 4, late_hours: int = 720):
         super().__init__(store)
@@ -164,6 +167,7 @@ class SalesSummaryJoin(StreamJob):
     """
 
     sources = (PRODUCT_SALES, STORE_SUMMARY)
+    disorder_hours = 0
     key = ("storeid", "saledate")
 
     def __init__(self, store: TableStore, since: Moment = SUMMARY_SINCE, wait_hours: int = 168):
@@ -180,7 +184,7 @@ class SalesSummaryJoin(StreamJob):
         reached = batch.agg(*[F.max(name).alias(name) for name in ("loadedat", "total_loadedat")]).first()
         self.store.notes.update({name: str(time) for name, time in reached.asDict().items() if time})
         sales = batch.where(F.col("saleid").isNotNull()).drop("marketvalue", "total_loadedat")
-        sales = first_deliveries(self.store, "sales", sales, "saleid", "loadedat")
+        sales = first_deliveries(self.store, "sales", sales, "saleid", "loadedat", REDELIVERY_HOURS)
         totals = batch.where(F.col("saleid").isNull()).select(*self.key, "marketvalue", "total_loadedat")
         sales = sales.unionByName(self.store.read("waiting", like=sales))
         totals = totals.unionByName(self.store.read("totals", like=totals))
@@ -192,7 +196,8 @@ class SalesSummaryJoin(StreamJob):
     def close(self) -> None:
         """Publish the waiting sales as unmatched. Call it only when both streams have ended."""
         waiting = self.store.read("waiting")
-        with self.store.batch(f"close-{len(self.store.batches)}"):
+        with self.store.batch(f"close-{self.store.batch_count}"):
+            self.store.notes[CLOSED] = "yes"
             self._publish(waiting.unionByName(self.store.read("totals").limit(0), allowMissingColumns=True))
             self.store.replace("waiting", waiting.limit(0))
 
@@ -242,7 +247,12 @@ def stream_supermarket_score(
 ) -> DataFrame:
     """The chain's health score from the stream of product sales. See ``HealthScores``."""
     summary = SUPERMARKET.summary(spark, location, since)
-    return HealthScores(TableStore(spark, folder), SUPERMARKET, summary, **options).replay(location, batches)
+    job = HealthScores(TableStore(spark, folder), SUPERMARKET, summary, **options)
+    done = job.store.batch_count
+    job.replay(location, batches)
+    if job.store.batch_count == done:
+        rescore_if_changed(job.store, SUPERMARKET, summary, job.windows)
+    return job.result()
 
 
 def stream_sliding_activity(

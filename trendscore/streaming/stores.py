@@ -9,10 +9,13 @@ from trendscore.operators.histories import Histories
 from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import STORES, SUMMARY_SINCE
 from trendscore.sources.arrivals import DEFAULT_BATCHES
+from trendscore.sources.scratch import scratch_table
 from trendscore.sources.store import TableStore
 from trendscore.sources.tables import STORE_SUMMARY
 from trendscore.streaming.jobs import StreamJob
 
+_SUMS = "struct<n_rows:bigint,gains:double,losses:double,idle:bigint>"
+
 
 class StoreRsi(StreamJob):
     """Keeps each store's latest RSI in ``strength``, along with the weighted sums behind it.
@@ -31,23 +34,18 @@ class StoreRsi(StreamJob):
         return STORES.series.since(totals, self.since)
 
     def update(self, batch: DataFrame) -> None:
-        earlier = self.store.read("totals", like=batch)
-        arrived = self.store.append("totals", batch)
-        rows = arrived.withColumn("so_far", F.lit(None).cast("struct<n_rows:bigint,gains:double,losses:double>"))
+        arrived = self.store.append("totals", batch, sort_by=STORES.series.key)
         if self.store.has("strength"):
-            rows = rereadable(rows.unionByName(self._lead_in(earlier, arrived)))
+            rows = rereadable(self._with_lead_in(arrived))
+        else:
+            rows = arrived.withColumn("so_far", F.lit(None).cast(_SUMS))
         newest_first = Histories.of(rows, ["storeid"], [F.desc("saledate")])
-        moves = indicators.with_final_moves(newest_first, "marketvalue", self.period)
-        resumed = {"gain": F.coalesce("so_far.gains", "gain"), "loss": F.coalesce("so_far.losses", "loss")}
-        stores = (
-            moves.withColumns(resumed)
-            .groupBy("storeid")
-            .agg(
-                F.sum(F.coalesce("so_far.n_rows", F.lit(1))).alias("n_rows"),
-                F.max("saledate").alias("last_saledate"),
-                F.max_by("marketvalue", "saledate").alias("last_total"),
-                *indicators.final_move_sums(),
-            )
+        moves = indicators.with_final_moves(newest_first, "marketvalue", self.period, resumed="so_far")
+        stores = moves.groupBy("storeid").agg(
+            F.sum(F.coalesce("so_far.n_rows", F.lit(1))).alias("n_rows"),
+            F.max("saledate").alias("last_saledate"),
+            F.max_by("marketvalue", "saledate").alias("last_total"),
+            *indicators.final_move_sums(),
         )
         rsi = indicators.final_rsi("n_rows", self.period)
         self.store.upsert("strength", stores.withColumn("rsi", rsi), ["storeid"])
@@ -55,19 +53,20 @@ class StoreRsi(StreamJob):
     def result(self) -> DataFrame:
         return self.store.read("strength").select("storeid", "n_rows", "last_saledate", "rsi")
 
-    def _lead_in(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        """For each store in the batch, its last row with its sums ``so_far``, or all its rows if one came late."""
+    def _with_lead_in(self, arrived: DataFrame) -> DataFrame:
+        """Each store's new rows and its last old one with the sums ``so_far``, or all its rows if one came late."""
         first_new = arrived.groupBy("storeid").agg(F.min("saledate").alias("first_new"))
-        touched = self.store.read("strength").join(first_new, "storeid")
+        touched = self.store.read("strength", matching=arrived.select("storeid")).join(first_new, "storeid")
         in_order = F.col("last_saledate") < F.col("first_new")
         last_rows = touched.where(in_order).select(
             "storeid",
             F.col("last_saledate").alias("saledate"),
             F.col("last_total").alias("marketvalue"),
-            F.struct("n_rows", "gains", "losses").alias("so_far"),
+            F.struct("n_rows", "gains", "losses", "idle").alias("so_far"),
         )
-        restated = lookup(earlier, touched.where(~in_order).select("storeid"), ["storeid"], "semi")
-        return last_rows.unionByName(restated, allowMissingColumns=True)
+        late = scratch_table(touched.where(~in_order).select("storeid"))
+        rows = lookup(arrived, late, ["storeid"], "anti").unionByName(self.store.read("totals", matching=late))
+        return last_rows.unionByName(rows, allowMissingColumns=True)
 
 
 def stream_store_rsi(

@@ -49,7 +49,7 @@ class CorrectedCosts(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         key = ["treatmentid"]
-        held = self.store.read("versions", like=batch).select(batch.columns)
+        held = self.store.read("versions", like=batch, matching=batch.select(key)).select(batch.columns)
         held = held.toDF(*key, "replaced_loadedat", "replaced_day", "replaced_cost")
         is_newer = F.coalesce(F.col("loadedat") > F.col("replaced_loadedat"), F.lit(True))
         newer = latest_versions(batch, key, "loadedat").join(held, key, "left").where(is_newer)
