@@ -190,8 +190,37 @@ def test_weights_are_recovered_and_never_negative(spark):
     assert found[3].weight == 0 and found[0].holdout_correlation > 0.8 > found[0].holdout_correlation_equal
 
 
-def test_learnt_weights_fit_the_stores_at_least_as_well_as_equal_ones(spark, small):
-    found = weights.score_weights_fit(spark, small).collect()
+def test_weights_are_judged_by_a_score_that_skips_missing_components(spark):
+    random = np.random.default_rng(1)
+    points = np.where(random.random((2000, 5)) < [0.5, 0.5, 0, 0, 0], np.nan, random.uniform(0, 100, (2000, 5)))
+    planted = np.array([0.5, 0.1, 0.3, 0.1, 0])
+    growth = np.nansum(points * planted, axis=1) / (~np.isnan(points) @ planted)
+    rows = [("training", *(None if math.isnan(x) else x for x in case)) for case in np.c_[points, growth].tolist()]
+    found = weights.fit_weights(spark.createDataFrame(rows, ["part", *POINTS, "growth"])).collect()
+    assert [row.weight for row in found] == pytest.approx(planted, abs=0.01)
+    assert found[0].training_correlation > 0.9999 and found[0].holdout_correlation is None
+
+
+def test_learnt_weights_find_the_franchises_signal_without_seeing_the_holdout(spark, small, tmp_path):
+    found = weights.score_weights_fit(spark, small, franchises=True).collect()
     assert sum(row.weight for row in found) == pytest.approx(1)
-    assert found[0].n_training > 0 and found[0].n_holdout > 0
-    assert found[0].training_correlation >= found[0].training_correlation_equal
+    assert found[0].holdout_correlation > max(0.2, found[0].holdout_correlation_equal)
+    boom = "marketvalue * if(saledate < '2018-01-01', 1, dayofyear(saledate) + 9) AS marketvalue"
+    rigged = altered(tmp_path, small, tables.FRANCHISE_SUMMARY, boom)
+    (tmp_path / "stg_franchise_sales.parquet").symlink_to(f"{small}/stg_franchise_sales.parquet")
+    again = weights.score_weights_fit(spark, rigged, franchises=True).collect()
+    assert [row.weight for row in again] == pytest.approx([row.weight for row in found])
+    assert again[0].holdout_correlation != pytest.approx(found[0].holdout_correlation)
+
+
+def test_the_goals_model_raises_if_it_does_not_settle(spark, tiny, monkeypatch):
+    monkeypatch.setattr(football, "_MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        football.expected_goals_model(spark, tiny, tolerance=1e-9)
+
+
+def test_the_store_forecast_weighs_the_whole_history(spark, tmp_path):
+    totals = [(1, day(152 - age, 2018), 100 if age < 200 else 300, day(0)) for age in range(900)]
+    location = warehouse(tmp_path, {tables.STORE_SUMMARY: totals})
+    patient = revenue.store_revenue_forecast(spark, location, pattern_half_life=1e4, level_half_life=1e4)
+    assert {(row.baseline, row.forecast) for row in patient.collect()} == {(100, 300)}

@@ -8,11 +8,13 @@ from trendscore.models.logistic import class_probabilities
 from trendscore.operators.matches import sides, with_form_before_kickoff
 from trendscore.operators.skew import lookup, rereadable
 from trendscore.plans.inputs import MATCHES_SINCE, played_matches
-from trendscore.sources.scratch import scratch_table
+from trendscore.sources.scratch import LoopState, scratch_table
 
 HOLDOUT = "2023-07-01"
 OUTCOMES = ("home", "draw", "away")
 
+_MAX_SWEEPS = 500
+
 
 def match_outcome_model(
     spark: SparkSession,
@@ -50,13 +52,14 @@ def expected_goals_model(
     holdout: Moment = HOLDOUT,
     half_life_days: float = 730,
     prior_goals: float = 8,
-    sweeps: int = 2,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """The goals that each side should score, from a Poisson model in the manner of Maher (1982).
 
     A side's goals are the mean at its venue, times its attack, times the opponent's leakiness. Both
     factors are 1 for an average or unknown team. They are fitted in turn, each as goals seen over goals
-    expected, with ``prior_goals`` added to both and old matches counting for less.
+    expected, with ``prior_goals`` added to both and old matches counting for less, until no factor
+    changes by the fraction ``tolerance``.
     """
     played = rereadable(played_matches(spark, location, since))
     is_known = F.col("match_date") < moment(holdout)
@@ -72,14 +75,7 @@ def expected_goals_model(
             F.sum(weight * F.when(F.col("is_away"), away).otherwise(at_home)).alias("usual"),
         )
     )
-    factors: dict[str, DataFrame] = {}
-    for role, other in [("team", "opponent"), ("opponent", "team")] * sweeps:
-        rows, expected = pairings, F.col("usual")
-        if other in factors:
-            rows, expected = lookup(pairings, factors[other], [other]), expected * F.col("factor")
-        factor = (F.sum("seen") + prior_goals) / (F.sum(expected) + prior_goals)
-        factors[role] = scratch_table(rows.groupBy(role).agg(factor.alias("factor")))
-
+    factors = _fitted_factors(pairings, prior_goals, tolerance)
     teams = factors["team"].toDF("team", "attack").join(factors["opponent"].toDF("team", "leakiness"), "team")
     forecast = coming
     for venue in ("home", "away"):
@@ -95,3 +91,24 @@ def expected_goals_model(
         (at_home * F.col("home_attack") * F.col("away_leakiness")).alias("expected_home"),
         (away * F.col("away_attack") * F.col("home_leakiness")).alias("expected_away"),
     )
+
+
+def _fitted_factors(pairings: DataFrame, prior_goals: float, tolerance: float) -> dict[str, DataFrame]:
+    """The ``factor`` of each ``team`` in attack and of each ``opponent`` in defence."""
+    factors: dict[str, DataFrame] = {}
+    states = {"team": LoopState(), "opponent": LoopState()}
+    for role, other in [("team", "opponent"), ("opponent", "team")] * _MAX_SWEEPS:
+        rows, expected = pairings, F.col("usual")
+        if other in factors:
+            rows, expected = lookup(pairings, factors[other], [other]), expected * F.col("factor")
+        factor = (F.sum("seen") + prior_goals) / (F.sum(expected) + prior_goals)
+        fitted = rows.groupBy(role).agg(factor.alias("factor"))
+        if role not in factors:
+            factors[role] = states[role].advance(fitted)
+            continue
+        compared = states[role].advance(fitted.join(factors[role].toDF(role, "before"), role))
+        factors[role] = compared.drop("before")
+        # The other side's factors are ratios of sums of these, so they would change by even less.
+        if compared.where(F.abs(F.col("factor") / F.col("before") - 1) >= tolerance).isEmpty():
+            return factors
+    raise RuntimeError(f"the factors did not settle to within {tolerance} in {_MAX_SWEEPS} sweeps")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # The share of every forecast that is spread evenly over the classes, so that none is ever ruled out.
 _DOUBT = 1e-6
+_MAX_STEPS = 500
 
 
 def class_probabilities(
@@ -24,7 +25,9 @@ def class_probabilities(
         F.col("id").cast("double"), array_to_vector(F.lit([0.0] * len(features)))
     )
     examples = training.select(label.cast("double"), vector).union(prior).toDF("label", "features")
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(examples)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=_MAX_STEPS).fit(examples)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"the regression did not converge in {_MAX_STEPS} steps")
     scored = model.transform(cases.withColumn("features", vector))
     chances = F.transform(vector_to_array("probability"), lambda p: p * (1 - _DOUBT) + _DOUBT / classes)
     return scored.select(*cases.columns, chances.alias("chances"))

@@ -7,7 +7,7 @@ from trendscore.functions.times import Moment
 from trendscore.operators.matches import goal_difference, sides
 from trendscore.operators.skew import find_hot_keys, lookup
 from trendscore.plans.inputs import MATCHES_SINCE, played_matches
-from trendscore.sources.scratch import scratch_table
+from trendscore.sources.scratch import LoopState, scratch_table
 
 _MAX_SOLVER_STEPS = 1000
 
@@ -36,7 +36,8 @@ def team_adjusted_goal_diff(
     weight = F.col("n_matches") + shrinkage
     # The gap between the two sides of a team's equation. Applying the equations to a vector gives its "effect".
     gap = F.col("residual") / weight
-    state = scratch_table(
+    solver = LoopState()
+    state = solver.advance(
         pairings.groupBy("team")
         .agg(F.sum("meetings").alias("n_matches"), F.sum("margin").alias("cum_goal_diff"))
         .withColumn("residual", F.col("cum_goal_diff").cast("double"))
@@ -46,7 +47,7 @@ def team_adjusted_goal_diff(
     for _ in range(_MAX_SOLVER_STEPS):
         met = lookup(pairings, state.select(F.col("team").alias("opponent"), gap.alias("gap")), ["opponent"], hot=hot)
         pulls = met.groupBy("team").agg(F.sum(F.col("meetings") * F.col("gap")).alias("pull"))
-        state = scratch_table(state.drop("pull").join(pulls, "team"))
+        state = solver.advance(state.drop("pull").join(pulls, "team"))
         gap_effect = F.col("residual") - F.col("pull")
         widest, size, curvature = state.agg(
             F.max(F.abs(gap)), F.sum(gap * F.col("residual")), F.sum(gap * gap_effect)

@@ -1,15 +1,14 @@
 """Forecasts of takings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendscore.functions.arithmetic import above_mean, ratio
 from trendscore.functions.times import Moment, moment
 from trendscore.models.logistic import class_probabilities
 from trendscore.operators import rolling
-from trendscore.operators.histories import Histories
+from trendscore.operators.histories import POSITION, Histories
 from trendscore.operators.indicators import BASELINE_ROWS
-from trendscore.operators.ranking import top_per_group
 from trendscore.plans.inputs import RESTAURANT
 from trendscore.plans.products import daily_revenue
 from trendscore.sources.scratch import scratch_table
@@ -17,6 +16,9 @@ from trendscore.sources.tables import STORE_SUMMARY
 
 WEEKDAYS = 7
 
+# Spark takes weights as whole frequencies. This is that of the newest row, and no row has less than 1.
+_FULL_WEIGHT = 10**9
+
 
 def store_revenue_forecast(
     spark: SparkSession,
@@ -25,28 +27,29 @@ def store_revenue_forecast(
     origin: Moment = "2018-06-03",
     days: int = 28,
     baseline_rows: int = BASELINE_ROWS,
-    pattern_rows: int = 26 * WEEKDAYS,
-    level_rows: int = 4 * WEEKDAYS,
+    pattern_half_life: float = 13 * WEEKDAYS,
+    level_half_life: float = 2 * WEEKDAYS,
 ) -> DataFrame:
     """Each trading store's takings on the ``days`` from ``origin``, beside the flat mean of its latest totals.
 
     A store is trading if it has a baseline and took money in the ``days`` before the origin. Its weekly
-    pattern is the median per weekday of its last ``pattern_rows`` totals. That is scaled by how its last
-    ``level_rows`` totals ran against the pattern. Medians keep tripled and stuck totals out of both.
+    pattern is the median total per weekday, scaled by the median of how its totals ran against that pattern.
+    Both medians cover the whole history, with weights that halve every so many rows of age. Unlike means they
+    keep tripled and stuck totals out.
     """
     start = F.to_date(moment(origin))
     known = STORE_SUMMARY.read(spark, location).where(F.col("saledate") < moment(origin))
     history = known.where(F.col("marketvalue") > 0)
     totals = history.select("storeid", "saledate", F.col("marketvalue").cast("double").alias("total"))
-    recent = top_per_group(totals, ["storeid"], [F.desc("saledate")], max(pattern_rows, baseline_rows), "age")
-    patterned = recent.withColumn("weekday", F.weekday("saledate")).withColumn(
-        "usual", F.median("total").over(Window.partitionBy("storeid", "weekday"))
+    aged = Histories.of(totals, ["storeid"], [F.desc("saledate")]).add(age=F.col(POSITION)).rows()
+    patterned = aged.withColumn("weekday", F.weekday("saledate")).withColumn(
+        "usual", _fading_median(F.col("total"), pattern_half_life).over(Window.partitionBy("storeid", "weekday"))
     )
     stores = patterned.groupBy("storeid").agg(
         F.count("*").alias("n_rows"),
         F.max("saledate").alias("last_date"),
         F.avg(F.when(F.col("age") <= baseline_rows, F.col("total"))).alias("baseline"),
-        F.median(F.when(F.col("age") <= level_rows, F.col("total") / F.col("usual"))).alias("level"),
+        _fading_median(F.col("total") / F.col("usual"), level_half_life).alias("level"),
         F.array(*[F.max(F.when(F.col("weekday") == day, F.col("usual"))) for day in range(WEEKDAYS)]).alias("pattern"),
     )
     forecast = F.coalesce(F.get("pattern", F.weekday("sale_day")) * F.col("level"), F.col("baseline"))
@@ -57,6 +60,11 @@ def store_revenue_forecast(
     )
 
 
+def _fading_median(value: Column, half_life: float) -> Column:
+    frequency = F.floor(_FULL_WEIGHT * F.pow(0.5, F.col("age") / half_life)) + 1
+    return F.percentile(value, 0.5, frequency)
+
+
 def dish_uptrend_model(
     spark: SparkSession, location: str, *, holdout: Moment = "2018-01-01", n: int = BASELINE_ROWS
 ) -> DataFrame:

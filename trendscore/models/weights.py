@@ -1,6 +1,7 @@
 """Weights for the score's components, learnt from how stores' takings went on."""
 
-from itertools import combinations
+from itertools import permutations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from trendscore.functions.arithmetic import ratio
 from trendscore.functions.times import Moment, moment
 from trendscore.operators import rolling
-from trendscore.operators.score import COMPONENTS, NEUTRAL_POINTS, POINTS, SCORE
+from trendscore.operators.score import COMPONENTS, POINTS, SCORE
 from trendscore.operators.skew import rereadable
 from trendscore.plans.health import scores
-from trendscore.plans.inputs import STORES
+from trendscore.plans.inputs import FRANCHISES, STORES
 
 RESULT_SCHEMA = (
     "component string, weight double, n_training bigint, n_holdout bigint, "
@@ -20,16 +21,27 @@ RESULT_SCHEMA = (
     "holdout_correlation double, holdout_correlation_equal double"
 )
 
+_FINEST_STEP = 0.001
+_LEAST_GAIN = 1e-9
+
 
 def score_weights_fit(
-    spark: SparkSession, location: str, *, holdout: Moment = "2018-01-01", horizon: int = 25, **options
+    spark: SparkSession,
+    location: str,
+    *,
+    holdout: Moment = "2018-01-01",
+    horizon: int = 25,
+    franchises: bool = False,
+    **options,
 ) -> DataFrame:
     """The weights under which a store's score best foretells its takings; see ``fit_weights``.
 
     What is foretold is the log growth from the last ``horizon`` totals to the next ``horizon``. Training
-    cases end before ``holdout`` with all of their outlook, and holdout cases begin at it.
+    cases end before ``holdout`` with all of their outlook, and holdout cases begin at it. The stores are
+    the chain's own, or with ``franchises`` those.
     """
-    scored = scores(spark, STORES, location, **options).select("storeid", "saledate", "marketvalue", SCORE, *POINTS)
+    scored = scores(spark, FRANCHISES if franchises else STORES, location, **options)
+    scored = scored.select("storeid", "saledate", "marketvalue", SCORE, *POINTS)
     outlook = STORES.series.histories(rereadable(scored)).add(
         past=rolling.total("marketvalue", horizon), coming=rolling.shifted(F.struct("saledate", "past"), -horizon)
     )
@@ -46,34 +58,65 @@ def fit_weights(cases: DataFrame) -> DataFrame:
     Weights are at least 0 and add up to 1, so the score stays on its scale. They give it the highest
     correlation with growth on the ``training`` cases. Each row also shows that correlation there and on
     the ``holdout`` cases, beside what equal weights reach. Weights stay equal if none correlate positively.
-    A missing component counts as neutral.
+
+    As in the published score, a missing component is skipped: a case's score, before rounding, is the weighted
+    mean of the points that it has, or their plain mean if none of them has weight. That is linear among cases
+    that lack the same components, so the moments of these at most 31 groups are all that the search needs.
     """
-    names = [*POINTS, "growth"]
-    covariances = F.array(*[F.array(*[F.covar_pop(*sorted((a, b))) for b in names]) for a in names])
-    parts = cases.fillna(NEUTRAL_POINTS, list(POINTS)).groupBy("part").agg(F.count("*"), covariances).collect()
-    found = {part: (count, np.array(matrix)) for part, count, matrix in parts}
-    nothing = 0, np.zeros((len(names), len(names)))
-    (n_training, training), (n_holdout, held_out) = (found.get(part, nothing) for part in ("training", "holdout"))
+    values = [*[F.zeroifnull(name) for name in POINTS], F.col("growth")]
+    pairs = [[sorted((a, b)) for b in range(len(values))] for a in range(len(values))]
+    covariances = F.array(*[F.array(*[F.covar_pop(values[a], values[b]) for a, b in row]) for row in pairs])
+    groups = cases.dropna(how="all", subset=list(POINTS)).groupBy("part", F.array(*map(F.isnotnull, POINTS)))
+    found = sorted(groups.agg(F.count("*"), F.array(*map(F.avg, values)), covariances).collect())
+    training, held_out = (
+        [_Moments(*map(np.array, row[1:])) for row in found if row.part == part] for part in ("training", "holdout")
+    )
     equal = np.full(len(POINTS), 1 / len(POINTS))
-    best = max([equal, *_candidate_weights(training)], key=lambda weights: _correlation(training, weights) or 0.0)
-    fits = [_correlation(matrix, weights) for matrix in (training, held_out) for weights in (best, equal)]
-    rows = [(component, float(weight), n_training, n_holdout, *fits) for component, weight in zip(COMPONENTS, best)]
+    climbed = [_climbed(training, start) for start in (equal, *np.eye(len(POINTS)))]
+    best = max([equal, *climbed], key=lambda weights: max(_correlation(training, weights) or 0.0, 0.0))
+    sizes = [int(sum(group.count for group in part)) for part in (training, held_out)]
+    fits = [_correlation(part, weights) for part in (training, held_out) for weights in (best, equal)]
+    rows = [(component, float(weight), *sizes, *fits) for component, weight in zip(COMPONENTS, best)]
     return cases.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def _candidate_weights(covariances: np.ndarray) -> list[np.ndarray]:
-    """The least-squares weights of each subset of components that are all positive. The best fit is among them."""
-    candidates = []
-    for size in range(1, len(POINTS) + 1):
-        for subset in map(list, combinations(range(len(POINTS)), size)):
-            solved = np.linalg.lstsq(covariances[np.ix_(subset, subset)], covariances[subset, -1])[0]
-            if (solved > 0).all():
-                weights = np.zeros(len(POINTS))
-                weights[subset] = solved / solved.sum()
-                candidates.append(weights)
-    return candidates
+class _Moments(NamedTuple):
+    """Of the cases that have the components ``present``: the moments of their points and, last, their growth."""
+
+    present: np.ndarray
+    count: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+
+def _climbed(groups: list[_Moments], weights: np.ndarray) -> np.ndarray:
+    """Move weight from one component to another while that helps, in ever smaller steps."""
+
+    def fit(candidate: np.ndarray) -> float:
+        return _correlation(groups, candidate) or 0.0
+
+    step, unit = 0.25, np.eye(len(weights))
+    while step >= _FINEST_STEP:
+        moves = [min(step, weights[a]) * (unit[b] - unit[a]) for a, b in permutations(range(len(weights)), 2)]
+        moved = max((weights + move for move in moves), key=fit)
+        if fit(moved) > fit(weights) + _LEAST_GAIN:
+            weights = moved
+        else:
+            step /= 2
+    return weights
 
 
-def _correlation(covariances: np.ndarray, weights: np.ndarray) -> float | None:
-    spread = weights @ covariances[:-1, :-1] @ weights * covariances[-1, -1]
-    return float(weights @ covariances[:-1, -1] / np.sqrt(spread)) if spread > 0 else None
+def _correlation(groups: list[_Moments], weights: np.ndarray) -> float | None:
+    if not groups:
+        return None
+    means, within = [], []
+    for group in groups:
+        shares = weights * group.present if weights @ group.present > 0 else group.present
+        score_and_growth = np.array([[*shares / shares.sum(), 0], [*np.zeros(len(shares)), 1]])
+        means.append(score_and_growth @ group.means)
+        within.append(score_and_growth @ group.covariances @ score_and_growth.T)
+    counts = [group.count for group in groups]
+    gaps = means - np.average(means, axis=0, weights=counts)
+    pooled = np.average(within + gaps[:, :, None] * gaps[:, None, :], axis=0, weights=counts)
+    spread = pooled[0, 0] * pooled[1, 1]
+    return float(pooled[0, 1] / np.sqrt(spread)) if spread > 0 else None
