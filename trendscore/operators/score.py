@@ -6,7 +6,7 @@ activity. Each is turned into points by its rolling percentile rank, and the sco
 that are available. A more volatile total raises the score. RSI is reported beside it but is no part of it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,16 +87,18 @@ def score_tallies(
     return percentile_normalize(histories, COMPONENTS, windows.rank).withColumn(SCORE, composite_score(POINTS))
 
 
-def detail_components(counts: DataFrame, panel: Panel, windows: ScoreWindows = STANDARD_WINDOWS) -> DataFrame:
-    """``uptrend``, ``breadth`` and ``activity`` per date. Each rolls over its own dates, not the summary's."""
+def detail_components(
+    counts: DataFrame, panel: Panel, windows: ScoreWindows = STANDARD_WINDOWS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``uptrend``, ``breadth``, ``activity`` and the columns ``keep`` per date. Each rolls over its own dates."""
     uptrend = tallies.uptrend_ratio(windows.baseline).alias("uptrend")
     net = F.when(tallies.has_comparison(), tallies.net_advances()).alias("net")
     return (
-        tallies.along_dates(counts.select(*panel.by, panel.time, "n_rows", uptrend, net), panel)
+        tallies.along_dates(counts.select(*panel.by, panel.time, "n_rows", uptrend, net, *keep), panel)
         .add(activity=rolling.mean("n_rows", windows.activity))
         .add_among(F.col("net").isNotNull(), breadth=rolling.mean("net", windows.breadth))
         .rows()
-        .select(*panel.by, panel.time, "uptrend", "breadth", "activity")
+        .select(*panel.by, panel.time, "uptrend", "breadth", "activity", *keep)
     )
 
 

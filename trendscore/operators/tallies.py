@@ -26,7 +26,14 @@ def tally(details: DataFrame, panel: Panel, baselines: Sequence[int] = (BASELINE
     entity's previous row. For each baseline length n, ``eligible_<n>`` counts the rows with n
     predecessors and ``above_<n>`` those that beat the predecessors' mean.
     """
-    histories = panel.histories(details).add(_previous=rolling.shifted(panel.amount))
+    return tally_histories(panel.histories(details), panel, baselines)
+
+
+def tally_histories(
+    histories: Histories, panel: Panel, baselines: Sequence[int] = (BASELINE_ROWS,), **aggregates: Column
+) -> DataFrame:
+    """``tally`` with further per-date ``aggregates`` over measures that the histories have already."""
+    histories = histories.add(_previous=rolling.shifted(panel.amount))
     if baselines:
         histories = histories.add(_earlier=rolling.totals(panel.amount, baselines, prior=True))
     amount = f"`{panel.amount}`"
@@ -40,7 +47,8 @@ def tally(details: DataFrame, panel: Panel, baselines: Sequence[int] = (BASELINE
     for index, n in enumerate(baselines):
         flags[f"_above_{n}"] = above_mean(panel.amount, F.col("_earlier")[index], n)
         counts += [f"count(_above_{n}) AS eligible_{n}", f"count_if(_above_{n}) AS above_{n}"]
-    return histories.rows().withColumns(flags).groupBy(*panel.by, panel.time).agg(*map(F.expr, counts))
+    further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return histories.rows().withColumns(flags).groupBy(*panel.by, panel.time).agg(*map(F.expr, counts), *further)
 
 
 def uptrend_count(n: int = BASELINE_ROWS) -> Column:
