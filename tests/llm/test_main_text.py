@@ -29,6 +29,9 @@ LAYOUTS = {
     "split in two": f"<div>{MENU}</div><div><h1>Title</h1><div class='text'><p>{ONE}<p>{TWO}</div>{MENU}"
     f"<div class='text'><p>{THREE}</div></div>",
     "bare": STORY,
+    "longer text outside": f"<div>{MENU}</div><article>{STORY}</article><div><p>{NOISE}<p>{NOISE}</div>",
+    "named headline": f"<div>{MENU}</div><div><div class='post-header'><h1>Title</h1>Today</div><p>{ONE}<p>{TWO}"
+    f"<p>{THREE}</div>",
 }
 
 

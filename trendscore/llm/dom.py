@@ -54,6 +54,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", -1, 1)]
         self._open = [0]
+        self._open_blocks = ["body"]
         self._open_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,12 +67,14 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag("a")
         elif tag not in INLINE and tag not in UNRENDERED:
             ended = {"p", *HEADINGS, *_IMPLIED_ENDS.get(tag, ())}
-            while (block := self._innermost_block()) in ended:
-                self.handle_endtag(block)
+            while self._open_blocks[-1] in ended:
+                self.handle_endtag(self._open_blocks[-1])
         self.nodes.append(Node(tag, self._open[-1], len(self.nodes) + 1, dict(attrs)))
         if tag not in VOID:
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
+            if tag not in INLINE:
+                self._open_blocks.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -92,11 +95,10 @@ class _TreeBuilder(HTMLParser):
         while self._open:
             self._close_innermost()
 
-    def _innermost_block(self) -> str:
-        return next(self.nodes[number].tag for number in reversed(self._open) if self.nodes[number].tag not in INLINE)
-
     def _close_innermost(self) -> str:
         node = self.nodes[self._open.pop()]
         node.end = len(self.nodes)
         self._open_tags[node.tag] -= 1
+        if node.tag not in INLINE:
+            self._open_blocks.pop()
         return node.tag

@@ -22,15 +22,19 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe"
-    " widget".split()
+    "ad ads adsense adv advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments"
+    " consent cookie cookies copyright discussion disqus foot footer gdpr header masthead menu modal nav navbar"
+    " navigation newsletter notice pagination popup promo recommended related replies reply respond share sharing side"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # Words that turn a class name into a remark about the article or its layout, as in has-sidebar or tag-cookies.
 _REMARK_WORDS = set("category closed enabled free has no open tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+_ARTICLE_TAGS = {"article", "main"}
+# Headings take their ids from their wording, and a table's "header" is its own.
+_FREELY_NAMED = HEADINGS | {"th", "thead"}
 _PARAGRAPHS = {"", "p", "pre", *HEADINGS}
 # These structure running text, so the article is whatever holds them.
 _TEXT_PARTS = _PARAGRAPHS | set("blockquote dd details dl figure li ol table tbody thead tr ul".split())
@@ -135,7 +139,7 @@ def _without_furniture(nodes: list[Node]) -> Iterator[int]:
         node = nodes[number]
         yield number
         marks = _furniture_marks(node) if node.tag else None
-        if node.tag == "article":
+        if node.tag in _ARTICLE_TAGS or marks and any(words & _ARTICLE_WORDS for words in _names(node)):
             article_end = max(article_end, node.end)
         if marks:
             has_title = titles[node.end] > titles[number]
@@ -167,13 +171,16 @@ def _furniture_marks(node: Node) -> set[str]:
     if node.tag in UNRENDERED or "hidden" in given or "display:none" in style or "visibility:hidden" in style:
         return {"hidden"}
     marks = {node.tag} & _FURNITURE_TAGS | {given.get("role")} & _FURNITURE_ROLES
-    # Headings take their ids from their wording, and inline classes mostly colour code.
-    if node.tag not in HEADINGS and (node.tag not in INLINE or given.get("class") != "comment"):
-        for name in f"{given.get('class') or ''} {given.get('id') or ''}".split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if not words & _REMARK_WORDS:
-                marks |= words & _FURNITURE_WORDS
-    return marks
+    colours_code = node.tag in INLINE and given.get("class") == "comment"
+    if node.tag in _FREELY_NAMED or colours_code:
+        return marks
+    return marks.union(*(words & _FURNITURE_WORDS for words in _names(node) if not words & _REMARK_WORDS))
+
+
+def _names(node: Node) -> Iterator[set[str]]:
+    """The words of each of an element's classes, and of its id."""
+    for name in f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}".split():
+        yield {word.lower() for word in _NAME_WORD.findall(name)}
 
 
 def _measure(blocks: list[_Block]) -> None:
@@ -203,7 +210,8 @@ def _composite_density(block: _Block, body: _Block) -> float:
 
 def _content(blocks: list[_Block]) -> list[_Block]:
     """The roots of the subtrees that make up the article."""
-    heart = max((block for block in blocks if block.tag not in _PARAGRAPHS), key=lambda block: block.density_sum)
+    containers = (block for block in _candidates(blocks) if block.tag not in _PARAGRAPHS)
+    heart = max(containers, key=lambda block: block.density_sum)
     path = heart.path_to_body()
     for block in path:
         if block.tag == "article":
@@ -226,6 +234,15 @@ def _content(blocks: list[_Block]) -> list[_Block]:
     return parts
 
 
+def _candidates(blocks: list[_Block]) -> list[_Block]:
+    """The blocks within article and main elements if the headline is among them, and otherwise all."""
+    declared = set()
+    for block in blocks:
+        if block.tag in _ARTICLE_TAGS or block.parent in declared:
+            declared.add(block)
+    return [block for block in blocks if block in declared] if any(block.tag == "h1" for block in declared) else blocks
+
+
 def _rivals(top: _Block, threshold: float, least_sum: float) -> Iterator[_Block]:
     """Groups of several blocks with a great density sum, reached without falling below the threshold."""
     waiting = [top]
