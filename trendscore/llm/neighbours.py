@@ -2,7 +2,8 @@
 
 Vectors are only ever compared in *meetings*. The first are the leaves of random projection trees. After that
 each node hosts a meeting of its neighbours and of the nodes that list it, so that neighbours of neighbours
-see each other. This local join moves one vector per attendee instead of one per pair.
+see each other. This local join moves one vector per attendee instead of one per pair. The search
+is incremental: once every meeting has been held, one is repeated only if a node that called for it gained links.
 
 A node's list holds all its links, the neighbours at or above the threshold, and is filled up to ``k`` with the
 nearest others. When links saturate a list, its capacity, the number of links it may take from one meeting, is
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscore.llm.frames import Columns, map_batches, whole_groups
+from trendscore.llm.frames import Columns, map_batches, stored, whole_groups
 from trendscore.llm.ragged import as_lists, list_sums, offsets_of, owners, ranges
-from trendscore.operators.skew import task_count
+from trendscore.operators.skew import lookup, task_count
 from trendscore.sources.scratch import LoopState, releasing_shuffles
 
 _OFFERS = "node long, neighbours array<long>, cosines array<double>"
@@ -62,22 +63,24 @@ def neighbour_graph(vectors: DataFrame, threshold: float, settings: Descent = De
     not bring the recall that was asked for.
     """
     size = vectors.count()
-    state, lists, planting = LoopState(), None, True
+    state, lists, planted_at = LoopState(), None, 0
     for step in range(settings.max_rounds):
         members = _members(vectors, lists, settings.k)
-        invitations = _leaves(vectors, size, threshold, step) if planting else _neighbourhoods(lists, settings.k, step)
+        if step == planted_at:
+            invitations = _leaves(vectors, size, threshold, step)
+        else:
+            invitations = _neighbourhoods(lists, settings.k, step, everywhere=step == planted_at + 1)
         offers = _offers(_seated(invitations, settings.block_size).join(members, "node"), threshold)
         with releasing_shuffles(vectors.sparkSession):
             lists = state.advance(_merged(lists, offers, threshold, settings.k))
-        if planting:
-            planting = False
+        if step == planted_at:
             continue
         gained, linked = lists.agg(F.count_if("gained"), F.count_if(F.col("n_links") > 0)).first()
         if gained <= settings.tolerance * linked:
             recall = _audited_recall(vectors, lists, threshold, settings.audit_size, step)
             if recall >= settings.min_recall:
                 return lists.select("node", "neighbours", "cosines", "n_links"), recall
-            planting = True
+            planted_at = step + 1
     raise RuntimeError(f"no recall of {settings.min_recall} within {settings.max_rounds} rounds")
 
 
@@ -106,7 +109,7 @@ def _leaves(vectors: DataFrame, size: int, threshold: float, seed: int) -> DataF
     return map_batches(vectors.select("node", "vector"), placed, "meeting long, node long")
 
 
-def _neighbourhoods(lists: DataFrame, k: int, seed: int) -> DataFrame:
+def _neighbourhoods(lists: DataFrame, k: int, seed: int, everywhere: bool) -> DataFrame:
     """Each node at the meetings of its nearest neighbours and its hubs, and its nearest neighbours at its own."""
 
     def invitation(host: Column, guest: Column) -> Column:
@@ -117,7 +120,11 @@ def _neighbourhoods(lists: DataFrame, k: int, seed: int) -> DataFrame:
     drawn = F.sort_array(F.transform(links, lambda hub: F.struct(F.xxhash64(hub, F.lit(seed)), hub.alias("hub"))))
     visits = F.transform(F.array_union(nearest, F.slice(drawn, 1, _HUBS).hub), lambda host: invitation(host, node))
     guests = F.transform(F.array_append(nearest, node), lambda guest: invitation(node, guest))
-    return lists.select(F.inline(F.concat(visits, guests))).repartition("meeting").distinct()
+    invitations = lists.select(F.inline(F.concat(visits, guests)))
+    if not everywhere:
+        due = lists.where("gained").select(F.explode(F.array_append(visits.meeting, node)).alias("meeting")).distinct()
+        invitations = lookup(invitations, stored(due), ["meeting"], "semi")
+    return invitations.repartition("meeting").distinct()
 
 
 def _seated(invitations: DataFrame, block_size: int) -> DataFrame:
