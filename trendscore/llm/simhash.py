@@ -79,7 +79,7 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``group_near_duplicates``, its first, with the columns of ``docs``."""
     key, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
     firsts = _groups(keyed_texts(docs, id_col, text_col), shingle, max_distance).where("is_first")
-    kept = docs.withColumn(key, row_key(id_col, text_col)).join(firsts.select(F.col(KEY).alias(key)), key, "semi")
+    kept = docs.withColumn(key, row_key(id_col, text_col)).join(firsts.select(F.col(KEY).alias(key)), key)
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
@@ -124,7 +124,7 @@ def _groups(texts: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     groups = linked_groups(links).withColumnRenamed("node", "fingerprint")
     leaders = distinct.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
     led = distinct.join(lookup(groups, leaders, ["component"]), "fingerprint", "left")
-    firsts = led.select("fingerprint", F.coalesce("leader", "first")[KEY].alias("first"))
+    firsts = stored(led.select("fingerprint", F.coalesce("leader", "first")[KEY].alias("first")))
     results = lookup(prints, firsts, ["fingerprint"]).select(
         KEY, "fingerprint", F.col("first.id").alias("component_id"), (F.col("first") == F.col(KEY)).alias("is_first")
     )
