@@ -56,10 +56,11 @@ def test_odd_rows_round_trip_and_can_be_read_at_random(spark, tmp_path):
 
     shards = sorted((tmp_path / "my tokens").glob("*.bin"))
     assert len(shards) > 1 and sum(shard.stat().st_size for shard in shards) < 2.01 * len(ids)
-    with TokenShard(str(shards[0])) as shard:
-        assert shard.bits == 16
-        assert shard.tokens(4000, 4200).tolist() == ids[4000:4200].tolist()
-        assert shard.document(0).tolist() == plain_ids(path, ["no id"])[0]
+    with TokenShard(str(shards[0])) as short, TokenShard(str(shards[1])) as long:
+        assert short.bits == 16 and short.document(0).tolist() == plain_ids(path, ["no id"])[0]
+        assert long.tokens(8000, 8400).tolist() == ids[short.n_tokens :][8000:8400].tolist()
+        with pytest.raises(IndexError):
+            short.tokens(0, short.n_tokens + 1)
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, encoder)
 
