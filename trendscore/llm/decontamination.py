@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscore.llm.frames import KEY, Columns, annotate, attach, keyed_texts, map_batches, row_key, slices, stored
+from trendscore.llm.frames import KEY, Columns, attach, keyed_texts, map_batches, row_key, slices, stored
 from trendscore.llm.ragged import as_lists, offsets_of, ranges
 from trendscore.llm.words import NOT_ALPHANUMERIC, Words
 from trendscore.operators.skew import lookup
