@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendscore.functions.arithmetic import column
 from trendscore.operators.numbering import number_large_groups
-from trendscore.operators.skew import HotKeys, find_hot_keys, task_count
+from trendscore.operators.skew import HotKeys, find_hot_rows, task_count
 from trendscore.sources.scratch import scratch_table
 
 POSITION = "_position"
@@ -122,11 +122,11 @@ class Histories:
 
         ``rows`` may be read more than once, so make a costly result ``rereadable`` first.
         """
-        hot = find_hot_keys(rows, keys) if hot is None else hot
+        hot, with_hot_rows = find_hot_rows(rows, keys) if hot is None else (hot, rows)
         if not hot:
             return cls.bounded(rows, keys, order)
-        # The range sort reads its input twice. Dealt out first, the hot rows are sought in the table only once.
-        dealt = rows.where(hot.holds(keys)).repartition(task_count(rows.sparkSession))
+        # The range sort reads its input twice. Dealt out first, the hot rows are sought only once.
+        dealt = with_hot_rows.where(hot.holds(keys)).repartition(task_count(rows.sparkSession))
         sliced = _Sliced.numbered(dealt, keys, order, max(1, hot.limit // _SLICES_PER_HOT_LIMIT))
         return cls((_Whole.numbered(rows.where(~hot.holds(keys)), keys, order), sliced) if keys else (sliced,))
 

@@ -1,6 +1,7 @@
 """Finding the keys that would overload a task, and joining on them evenly."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,11 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # What the four columns of a detail row take.
 _ROW_BYTES = 32
+# An evenly spread key of the smallest hot size shows up 32 times among so many first rows per task.
+_FIRST_ROWS_PER_TASK = 64
+_FIRST_ROWS_OF_SUSPECT = 16
 _SALT = "_salt"
+_SAMPLED = "_sampled"
 
 
 @dataclass(frozen=True)
@@ -67,16 +72,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     ``spark.trendscore.hotKeyRows`` are never hot. Sizes come from a sample, which decides only how
     work is spread: every row is processed, and results are the same whichever keys are called hot.
     """
-    floor = _hot_key_rows(rows.sparkSession)
     if is_small(rows):
-        return HotKeys({}, floor)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
-    most = 2 * task_count(rows.sparkSession)
-    sample = rows.sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(most + 1).collect()
-    sizes = {key: round(count / fraction) for key, count in largest}
-    limit = max(floor, sizes.pop(None, 0) // most)
-    return HotKeys({key: size for key, size in sizes.items() if size > limit}, limit)
+        return HotKeys({}, _hot_key_rows(rows.sparkSession))
+    return _hot_in_sample(rows.sample(_sampled_share(rows.sparkSession), seed=0), keys)
+
+
+def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, DataFrame]:
+    """``find_hot_keys``, and a table that holds all rows of those keys, usually with few others.
+
+    The scan that draws the sample also sets aside the rows of the keys that are frequent among the first rows.
+    Only if the sample shows a further hot key, as it may in a table sorted by key, is that table ``rows`` itself.
+    """
+    suspects = _frequent_at_start(rows, keys) if keys and not is_small(rows) else set()
+    if not suspects:
+        return find_hot_keys(rows, keys), rows
+    drawn = rows.withColumn(_SAMPLED, F.rand(seed=0) < _sampled_share(rows.sparkSession))
+    aside = scratch_table(drawn.where(F.col(_SAMPLED) | _key_hash(keys).isin(suspects)), [_SAMPLED])
+    hot = _hot_in_sample(aside.where(_SAMPLED), keys)
+    return hot, aside.drop(_SAMPLED) if suspects.issuperset(hot.sizes) else rows
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -131,6 +144,24 @@ def _joined(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: st
     return facts.join(dimension.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def _hot_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    spark = sample.sparkSession
+    most, share = 2 * task_count(spark), _sampled_share(spark)
+    counts = sample.select(_key_hash(keys).alias("key")).rollup("key").count()
+    sizes = {key: round(count / share) for key, count in counts.orderBy(F.desc("count")).limit(most + 1).collect()}
+    limit = max(_hot_key_rows(spark), sizes.pop(None, 0) // most)
+    return HotKeys({key: size for key, size in sizes.items() if size > limit}, limit)
+
+
+def _frequent_at_start(rows: DataFrame, keys: Sequence[str]) -> set[int]:
+    first = rows.select(_key_hash(keys)).take(_FIRST_ROWS_PER_TASK * task_count(rows.sparkSession))
+    return {key for (key,), count in Counter(first).items() if count >= _FIRST_ROWS_OF_SUSPECT}
+
+
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(spark))
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
