@@ -15,6 +15,8 @@ DEFAULT_BATCHES = 3
 REDELIVERY_HOURS = 168
 
 OUT_OF_ORDER = "out_of_order"
+# Spark lets Parquet skip pages by a date, but not by a timestamp without zone.
+LOAD_DAY = "load_day"
 
 
 def untaken_rows(rows: DataFrame, taken: DataFrame, identity: Sequence[str], loaded: str) -> DataFrame:
@@ -56,7 +58,7 @@ def first_deliveries(
 ) -> DataFrame:
     """The rows of a batch whose id has not come before, each once. Copies of a row must share its load time.
 
-    The stored table ``ledger`` holds ids and load times, and is read only for the load times of the batch. For a
+    The stored table ``ledger`` holds ids and load times, and is read only for the load days of the batch. For a
     stream in load order, ``keep_hours`` bounds it to that span before the newest load. A row from earlier than
     that could be new or a copy, so it is set aside in the table ``out_of_order``.
     """
@@ -64,14 +66,15 @@ def first_deliveries(
     horizon = datetime.fromisoformat(store.notes.get(f"{ledger}_horizon", str(datetime.min)))
     if first and first < horizon:
         store.append(OUT_OF_ORDER, batch.where(F.col(loaded) < moment(horizon)))
-    seen = store.read(ledger, like=batch.select(row_id, loaded))
-    again = seen.where(loaded_within(loaded, first and (first, last))).select(row_id)
+    entry = [row_id, loaded, F.to_date(loaded).alias(LOAD_DAY)]
+    seen = store.read(ledger, like=batch.select(entry))
+    again = seen.where(F.col(LOAD_DAY).between(first.date(), last.date()) if first else F.lit(False)).select(row_id)
     distinct = batch.where(F.col(loaded) >= moment(horizon)).dropDuplicates([row_id])
     unseen = scratch_table(distinct.join(again, row_id, "anti"))
     if keep_hours is None:
-        store.append(ledger, unseen.select(row_id, loaded), sort_by=[loaded])
+        store.append(ledger, unseen.select(entry), sort_by=[loaded])
     elif last:
         horizon = max(horizon + timedelta(hours=keep_hours), last) - timedelta(hours=keep_hours)
         store.notes[f"{ledger}_horizon"] = str(horizon)
-        store.replace(ledger, seen.union(unseen.select(row_id, loaded)).where(F.col(loaded) >= moment(horizon)))
+        store.replace(ledger, seen.union(unseen.select(entry)).where(F.col(loaded) >= moment(horizon)))
     return unseen
