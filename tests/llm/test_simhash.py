@@ -47,6 +47,15 @@ def test_links_equal_comparing_all_pairs(spark, layout):
     assert sorted(tuple(sorted(pair)) for pair in found) == expected and len(expected) > 300
 
 
+def test_a_crowded_anchor_is_shared_among_tasks_and_loses_no_link(spark):
+    prints = sorted({1 << a | 1 << b for a in range(20) for b in range(a + 1)})
+    assert len(set(nearby_anchors(np.array(prints), 0)[0])) == 1
+    links = close_fingerprints(table(spark, zip(prints), "fingerprint long"), 2, block_size=8)
+    found = links.select("a", "b", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 2]
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 2
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, prose(2, 200_000), *(f"{prose(1, 400)} {prose(seed, seed)}" for seed in range(40)), "ONE"]
     rows = [*enumerate(texts), (3, "one"), (None, "one"), (None, "only unnamed"), (3, "same id")]

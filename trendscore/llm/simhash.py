@@ -28,7 +28,7 @@ from trendscore.llm.frames import (
 from trendscore.llm.golay import nearby_anchors
 from trendscore.llm.ragged import offsets_of, owners, ranges, utf8_bytes
 from trendscore.llm.words import Words
-from trendscore.operators.skew import lookup, task_count
+from trendscore.operators.skew import find_hot_keys, lookup, task_count
 
 HASH_SEED = 42
 # A fingerprint visits some 60 anchors at distance 2, and each further bit multiplies that by about five.
@@ -84,11 +84,12 @@ def drop_near_duplicates(
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 
-def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
+def close_fingerprints(distinct: DataFrame, max_distance: int, block_size: int = 256) -> DataFrame:
     """Each pair ``a``, ``b`` of these distinct fingerprints that differs in at most ``max_distance`` bits, once.
 
     A pair meets at both its homes and is compared at the greater, which spares the visits to all lesser anchors.
-    Crowded anchors are split over tasks. No fingerprint can have more links than there are ways to flip its bits.
+    The residents of a crowded anchor are dealt into blocks of about ``block_size``, which go to different tasks, and
+    its visitors call at each. No fingerprint can have more links than there are ways to flip its bits.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}, got {max_distance}")
@@ -98,16 +99,28 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
             for batch in batches:
                 parts = 1 + batch.num_rows * 10**distance // _COPIES_AT_ONCE
                 for prints in np.array_split(batch["fingerprint"].to_numpy(), parts):
-                    homes, _ = nearby_anchors(prints, 0)
+                    nearest, _ = nearby_anchors(prints, 0)
                     anchors, source = nearby_anchors(prints, distance)
-                    needed = anchors >= homes[source]
-                    yield anchors[needed], prints[source[needed]], (anchors == homes[source])[needed]
+                    needed = anchors >= nearest[source]
+                    yield anchors[needed], prints[source[needed]], (anchors == nearest[source])[needed]
 
         return map_batches(rows, replicated, "anchor long, fingerprint long, at_home boolean")
 
-    residents = stored(at_anchors(distinct, 0).select("anchor", F.col("fingerprint").alias("b")))
-    visitors = at_anchors(distinct.repartition(task_count(distinct.sparkSession)), max_distance)
-    met = lookup(visitors.toDF("anchor", "a", "at_home"), residents, ["anchor"], "inner", keyed_like=residents)
+    tasks = task_count(distinct.sparkSession)
+    homes = stored(at_anchors(distinct, 0).drop("at_home"))
+    crowded = stored(homes.groupBy("anchor").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1"))
+    hot = find_hot_keys(homes, ["anchor"])
+
+    def in_blocks(rows: DataFrame, block: str, *columns: str) -> DataFrame:
+        sized = lookup(rows, crowded, ["anchor"], hot=hot).fillna({"blocks": 1})
+        # Comparing costs far more than the bytes suggest, so the tasks are not left to be merged by size.
+        return sized.selectExpr("anchor", f"{block} AS block", *columns).repartition(tasks, "anchor", "block")
+
+    residents = in_blocks(homes, "pmod(xxhash64(fingerprint), blocks)", "fingerprint AS b")
+    visits = at_anchors(distinct.repartition(tasks), max_distance)
+    visitors = in_blocks(visits, "explode(sequence(0, blocks - 1))", "fingerprint AS a", "at_home")
+    # Spark's size estimate for the visitors misses their replication, so it must not choose a broadcast.
+    met = visitors.join(residents.hint("merge"), ["anchor", "block"])
     return met.where(f"bit_count(a ^ b) <= {max_distance} AND (NOT at_home OR a < b)").select("a", "b")
 
 
