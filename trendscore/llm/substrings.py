@@ -121,9 +121,9 @@ def _repeated_runs(
     runs = map_batches(texts, hashed, f"id {id_type}, variant int, settled boolean, position int, hash long, check int")
     equal_runs = Window.partitionBy("hash", "check") if confirm else Window.partitionBy("hash")
     repeated = runs.withColumn("copies", F.count("*").over(equal_runs)).where("settled OR copies > 1")
-    by_text = repeated.groupBy("id", "variant").agg(F.collect_list("position").alias("found"))
-    positions = F.sort_array(F.array_distinct("found")).alias("positions")
-    return stored(by_text.select(F.struct("id", "variant").alias(KEY), positions))
+    # Repeated rows share a key. A set stays within the length of their text, however many they are.
+    by_text = repeated.groupBy("id", "variant").agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    return stored(by_text.select(F.struct("id", "variant").alias(KEY), "positions"))
 
 
 def _word_numbers(words: Words, positions: pa.ListArray) -> np.ndarray:
