@@ -186,7 +186,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
 
     overlap = F.size(F.filter(F.sequence(F.lit(1), F.col("size") - F.col("width") + 1), in_place))
     contained = candidates.where(F.when(long_enough & in_bounds, overlap >= F.col("required")))
-    return contained.select(KEY, "passage", start.alias("start"), (start + F.col("size")).alias("end"))
+    # Repeated rows share a key, whose hits would otherwise all meet in one task.
+    return contained.select(KEY, "passage", start.alias("start"), (start + F.col("size")).alias("end")).distinct()
 
 
 def _merged_spans(hits: DataFrame) -> DataFrame:
