@@ -61,5 +61,14 @@ def test_turns_keep_repeats_put_null_last_and_use_no_python(spark):
     assert not any(name in physical_plan(digests) for name in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_loss_text_of_a_huge_conversation_is_read_back(spark):
+    turns, said = 200_000, "é🙂\r\n" * 9
+    turn = f"{chat.TURN_START}assistant\n{said}{chat.TURN_END}"
+    starts = F.sequence(F.lit(turn.index(said)), F.col("turns") * len(turn), F.lit(len(turn)))
+    spans = F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(len(said)).alias("size")))
+    loss = chat.read_loss_text(F.repeat(F.lit(turn), "turns"), spans)
+    assert table(spark, [(turns,)], "turns int").select(loss == F.repeat(F.lit(said), "turns")).first()[0]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert chat.format_reply_trees(table(spark, [], MESSAGES)).collect() == []

@@ -19,6 +19,8 @@ from trendscore.operators.skew import lookup
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+_BLOCK_CHARS = 1024
+
 
 def escape(text: Column) -> Column:
     """Put one more backslash between ``<`` and ``|``, so that no text holds a marker. All else stays as it is."""
@@ -42,8 +44,21 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """The original texts under the loss mask, in order and with nothing between them."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescape(formatted.substr(span.start + 1, span.size))), "")
+    """The original texts under the loss mask, in order and with nothing between them.
+
+    ``substr`` walks to its start from the first character, so each span is cut from just the blocks that it touches.
+    """
+
+    def masked(blocks: Column) -> Column:
+        def text(span: Column) -> Column:
+            skipped = span.start % _BLOCK_CHARS
+            first, touched = F.floor(span.start / _BLOCK_CHARS), F.ceil((skipped + span.size) / _BLOCK_CHARS)
+            return unescape(F.array_join(F.slice(blocks, first + 1, touched), "").substr(skipped + 1, span.size))
+
+        return F.array_join(F.transform(loss_spans, text), "")
+
+    # As the one element of an array, the blocks are made once and not for every span.
+    return F.transform(F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)), masked)[0]
 
 
 def turns_as_replies(turns: DataFrame) -> DataFrame:
