@@ -90,8 +90,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """A join key that is never null, and that tells apart different texts under a repeated or missing id."""
-    return F.struct(F.col(id_col).alias("id"), F.hash(F.col(text_col).cast("string")).alias("variant"))
+    """A join key that is never null. Texts under a repeated or missing id are told apart by a 64-bit hash."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("variant"))
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -118,7 +118,8 @@ def _repeated_runs(
             yield *part[KEY].take(words.text_of[starts]).flatten(), settled, words.positions(starts), hashes, checks
 
     id_type = texts.schema[KEY].dataType["id"].dataType.simpleString()
-    runs = map_batches(texts, hashed, f"id {id_type}, variant int, settled boolean, position int, hash long, check int")
+    schema = f"id {id_type}, variant long, settled boolean, position int, hash long, check int"
+    runs = map_batches(texts, hashed, schema)
     equal_runs = Window.partitionBy("hash", "check") if confirm else Window.partitionBy("hash")
     repeated = runs.withColumn("copies", F.count("*").over(equal_runs)).where("settled OR copies > 1")
     # Repeated rows share a key. A set stays within the length of their text, however many they are.
