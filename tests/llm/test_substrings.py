@@ -1,13 +1,14 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, prose, table, with_clashes
 from tests.support import assert_matches_sql
 from trendscore.llm.reports import repeated_passages
 from trendscore.llm.reports_sql import REPEATED_PASSAGES
-from trendscore.llm.substrings import difference_cover, remove_repeated_passages
+from trendscore.llm.substrings import RepeatMemory, difference_cover, remove_repeated_passages
 
 
 def words_of(text: str | None) -> list[str]:
@@ -52,6 +53,25 @@ def test_odd_rows_equal_brute_force(spark, window, period, keep_layout):
         assert removed or not keep_layout or row.kept_text == (row.text or "")
 
 
+def test_a_hot_run_is_announced_once_per_task():
+    memory, announced = RepeatMemory(), 0
+    for number in range(50):
+        hashes = np.array([-7, 1000 + number, -7, -7])
+        settled, later = memory.sift(hashes, np.zeros_like(hashes))
+        assert settled.tolist() == [True, False, True, True]
+        announced += (settled & ~later).sum()
+    assert announced == 1
+
+
+def test_a_full_memory_neither_loses_nor_invents_repeats():
+    random, memory = np.random.default_rng(0), RepeatMemory(size=4)
+    hashes, checks = random.integers(1, 300, (20, 40)), random.integers(2, size=(20, 40))
+    settled, later = map(np.concatenate, zip(*map(memory.sift, hashes, checks)))
+    runs = (2 * hashes + checks).ravel()
+    announced = np.bincount(runs[~later], minlength=600)
+    assert ((settled | (announced[runs] > 1)) == (np.bincount(runs)[runs] > 1)).all()
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 

@@ -13,6 +13,7 @@ from itertools import combinations, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from trendscore.llm.words import Words
 # The search for the smallest cover takes seconds beyond this.
 MAX_PERIOD = 31
 
+_BUNDLE_RUNS = 1024
+
 
 def difference_cover(period: int) -> tuple[int, ...]:
     """A smallest set of residues whose differences give every residue modulo ``period``."""
@@ -93,28 +96,45 @@ def remove_repeated_passages(
     ).drop(positions)
 
 
+class RepeatMemory:
+    """Finds the repeats that one task can see by itself. It remembers a fixed number of runs from slice to slice."""
+
+    def __init__(self, size: int = 1 << 20):
+        self._hashes, self._checks = np.zeros((2, size), np.int64)
+
+    def sift(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these runs are known to repeat, and which of those are not their first occurrence in the task."""
+        order = np.argsort(hashes, kind="stable")
+        same = (np.diff(hashes[order]) == 0) & (np.diff(checks[order]) == 0)
+        slots = hashes % len(self._hashes)
+        later = (self._hashes[slots] == hashes) & (self._checks[slots] == checks)
+        later[order[1:][same]] = True
+        settled = later.copy()
+        settled[order[:-1][same]] = True
+        self._hashes[slots[settled]], self._checks[slots[settled]] = hashes[settled], checks[settled]
+        return settled, later
+
+
 def _repeated_runs(
     texts: DataFrame, choose: Callable[[Words, pa.RecordBatch], np.ndarray], length: int, confirm: bool
 ) -> DataFrame:
     """By key, the ``positions`` of those chosen runs of ``length`` words that equal another chosen run.
 
-    A run that repeats within its slice is settled there. Only its first occurrence keeps the true hash, to tell
-    other slices; the rest are salted with their number. So a hash has one row per slice, however hot the passage.
+    A run that repeats within its task is settled there. Only its first occurrence keeps the true hash, to tell
+    other tasks; the rest travel in small numbered bundles, which compress well. So a hash has about one row per
+    task, however hot the passage.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        memory, sent = RepeatMemory(), TaskContext.get().partitionId() << 40
         for part in slices(batches, "text"):
             words = Words(part["text"])
             starts = choose(words, part)
             hashes = words.run_hashes(starts, length)
             checks = words.run_hashes(starts, length, seed=1) >> 32 if confirm else np.zeros_like(hashes)
-            order = np.argsort(hashes, kind="stable")
-            is_first = np.ones(len(order), bool)
-            is_first[1:] = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
-            copies = np.diff(np.append(np.flatnonzero(is_first), len(order)))
-            hashes[order] += ranges(0, copies)
-            settled = np.empty(len(order), bool)
-            settled[order] = np.repeat(copies > 1, copies)
+            settled, later = memory.sift(hashes, checks)
+            hashes[later], checks[later] = (sent + np.arange(later.sum())) // _BUNDLE_RUNS, 0
+            sent += later.sum()
             yield *part[KEY].take(words.text_of[starts]).flatten(), settled, words.positions(starts), hashes, checks
 
     id_type = texts.schema[KEY].dataType["id"].dataType.simpleString()
