@@ -72,6 +72,13 @@ def test_a_full_memory_neither_loses_nor_invents_repeats():
     assert ((settled | (announced[runs] > 1)) == (np.bincount(runs)[runs] > 1)).all()
 
 
+def test_equal_runs_meet_across_tasks_and_batches_under_text_ids(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = [(f"{side}{seed}", f"{side} {prose(seed, 60)} {side}") for side in "ab" for seed in range(10)]
+    cut = remove_repeated_passages(table(spark, rows, "doc_id string, text string"), keep_layout=False)
+    assert {row.doc_id: row.kept_text for row in cut.collect()} == {name: f"{name[0]} {name[0]}" for name, _ in rows}
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 

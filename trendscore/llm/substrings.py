@@ -84,8 +84,8 @@ def remove_repeated_passages(
         return starts[shared_before[starts + period] > shared_before[starts]]
 
     texts = keyed_texts(docs, id_col, text_col)
-    shared_anchors = _repeated_runs(texts, anchors, anchor, confirm=False)
-    repeated = _repeated_runs(texts.join(shared_anchors, KEY), extensions, window, confirm=True)
+    shared_anchors = _repeated_runs(texts, anchors, anchor, reach=period, confirm=False)
+    repeated = _repeated_runs(texts.join(shared_anchors, KEY), extensions, window, reach=window, confirm=True)
 
     positions = unused_name(docs, "_positions")
     return annotate(
@@ -101,27 +101,32 @@ class RepeatMemory:
 
     def __init__(self, size: int = 1 << 20):
         self._hashes, self._checks = np.zeros((2, size), np.int64)
+        self._settled = np.zeros(size, bool)
 
     def sift(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these runs are known to repeat, and which of those are not their first occurrence in the task."""
-        order = np.argsort(hashes, kind="stable")
+        """Which of these runs are known to repeat, and which of those no other run needs in order to be found."""
+        order = np.argsort(hashes)
         same = (np.diff(hashes[order]) == 0) & (np.diff(checks[order]) == 0)
         slots = hashes % len(self._hashes)
-        later = (self._hashes[slots] == hashes) & (self._checks[slots] == checks)
-        later[order[1:][same]] = True
-        settled = later.copy()
-        settled[order[:-1][same]] = True
-        self._hashes[slots[settled]], self._checks[slots[settled]] = hashes[settled], checks[settled]
+        settled = (self._hashes[slots] == hashes) & (self._checks[slots] == checks)
+        later = settled & self._settled[slots]
+        settled[order[:-1][same]] = settled[order[1:][same]] = later[order[1:][same]] = True
+        # Repeats are written last, so that they win a contested slot.
+        for runs in (np.flatnonzero(~settled), np.flatnonzero(settled)):
+            own = slots[runs]
+            self._hashes[own], self._checks[own], self._settled[own] = hashes[runs], checks[runs], settled[runs]
         return settled, later
 
 
 def _repeated_runs(
-    texts: DataFrame, choose: Callable[[Words, pa.RecordBatch], np.ndarray], length: int, confirm: bool
+    texts: DataFrame, choose: Callable[[Words, pa.RecordBatch], np.ndarray], length: int, reach: int, confirm: bool
 ) -> DataFrame:
     """By key, the ``positions`` of those chosen runs of ``length`` words that equal another chosen run.
 
-    A run that repeats within its task is settled there. Only its first occurrence keeps the true hash, to tell
-    other tasks; the rest travel in small numbered bundles, which compress well. So a hash has about one row per
+    Each position stands for a stretch of ``reach`` words, and may be left out if two others cover its stretch.
+
+    A run that repeats within its task is settled there. Only one or two occurrences keep the true hash, to tell
+    the others; the rest travel in small numbered bundles, which compress well. So a hash has about one row per
     task, however hot the passage.
     """
 
@@ -133,6 +138,8 @@ def _repeated_runs(
             hashes = words.run_hashes(starts, length)
             checks = words.run_hashes(starts, length, seed=1) >> 32 if confirm else np.zeros_like(hashes)
             settled, later = memory.sift(hashes, checks)
+            needed = ~(later & _enclosed(words, starts, settled, reach))
+            starts, hashes, checks, settled, later = (own[needed] for own in (starts, hashes, checks, settled, later))
             hashes[later], checks[later] = (sent + np.arange(later.sum())) // _BUNDLE_RUNS, 0
             sent += later.sum()
             yield *part[KEY].take(words.text_of[starts]).flatten(), settled, words.positions(starts), hashes, checks
@@ -147,6 +154,15 @@ def _repeated_runs(
     return stored(by_text.select(F.struct("id", "variant").alias(KEY), "positions"))
 
 
+def _enclosed(words: Words, starts: np.ndarray, settled: np.ndarray, reach: int) -> np.ndarray:
+    """Which of these ascending starts lie between two settled ones of the same text and block of ``reach`` words."""
+    known = np.flatnonzero(settled)
+    before, after = starts[known[:-2]], starts[known[2:]]
+    enclosed = np.zeros(len(starts), bool)
+    enclosed[known[1:-1]] = (before // reach == after // reach) & (words.text_of[before] == words.text_of[after])
+    return enclosed
+
+
 def _word_numbers(words: Words, positions: pa.ListArray) -> np.ndarray:
     return positions.flatten().to_numpy() + words.offsets[owners(positions.value_lengths().fill_null(0).to_numpy())]
 
