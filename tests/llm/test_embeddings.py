@@ -39,6 +39,22 @@ def test_links_and_groups_equal_brute_force(spark):
     assert found[0].audited_recall == 1
 
 
+def close_pairs(random: np.random.Generator, pairs: int) -> np.ndarray:
+    return np.repeat(random.standard_normal((pairs, 32)), 2, axis=0) + 0.01 * random.standard_normal((2 * pairs, 32))
+
+
+def test_adjacent_tight_groups_are_fully_linked(spark):
+    random = np.random.default_rng(1)
+    centres = np.array([[1, 0], [0.97, np.sqrt(1 - 0.97**2)]]) @ np.eye(2, 32)
+    groups = np.repeat(centres, 10, axis=0) + 1e-6 * random.standard_normal((20, 32))
+    # The pairs stand at right angles to both groups, so none of them introduces one group to the other.
+    vectors = np.vstack([groups, close_pairs(random, 1000) * (np.arange(32) >= 2)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = sorted(group_similar_vectors(table(spark, enumerate(vectors.tolist()), VECTORS)).collect())
+    assert [(row.n_links, row.component_id) for row in found[:20]] == [(19, 0)] * 20
+    assert [row.n_links for row in found] == ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.01])]

@@ -6,8 +6,9 @@ see each other. This local join moves one vector per attendee instead of one per
 is incremental: once every meeting has been held, one is repeated only if a node that called for it gained links.
 
 A node's list holds all its links, the neighbours at or above the threshold, and is filled up to ``k`` with the
-nearest others. When links saturate a list, its capacity, the number of links it may take from one meeting, is
-multiplied. So lists have no upper limit, and yet a dense cluster does not flood the early rounds.
+nearest others. Lists have no upper limit: every link that a meeting computes is kept, since the two nodes may
+never meet again. A node with more than ``k`` links visits only some of them at a time, so its list counts as settled
+only when two draws of hubs in a row have added nothing.
 """
 
 import math
@@ -26,13 +27,12 @@ from trendscore.operators.skew import lookup, task_count
 from trendscore.sources.scratch import LoopState, releasing_shuffles
 
 _OFFERS = "node long, neighbours array<long>, cosines array<double>"
-_LISTS = f"{_OFFERS}, capacity long, n_links long, gained boolean"
+_LISTS = f"{_OFFERS}, n_links long, visits_due long"
 
 _LEAF_SIZE = 64
 # How likely the trees may be to keep apart a pair that lies just at the threshold.
 _MISS_CHANCE = 0.002
 _MAX_TREES = 64
-_GROWTH = 16
 # Besides its nearest, a node visits the links with the least hash. A cluster's nodes thereby choose the same few.
 _HUBS = 3
 _OTHERS_PER_MEETING = 2
@@ -75,7 +75,7 @@ def neighbour_graph(vectors: DataFrame, threshold: float, settings: Descent = De
             lists = state.advance(_merged(lists, offers, threshold, settings.k))
         if step == planted_at:
             continue
-        gained, linked = lists.agg(F.count_if("gained"), F.count_if(F.col("n_links") > 0)).first()
+        gained, linked = lists.agg(F.count_if(F.col("visits_due") > 0), F.count_if(F.col("n_links") > 0)).first()
         if gained <= settings.tolerance * linked:
             recall = _audited_recall(vectors, lists, threshold, settings.audit_size, step)
             if recall >= settings.min_recall:
@@ -85,11 +85,11 @@ def neighbour_graph(vectors: DataFrame, threshold: float, settings: Descent = De
 
 
 def _members(vectors: DataFrame, lists: DataFrame | None, k: int) -> DataFrame:
-    """Each vector with its list's capacity and the ``floor`` that a newcomer has to beat."""
+    """Each vector with the ``floor`` that a newcomer to its list has to beat, unless it is a link."""
     if lists is None:
-        return vectors.select("node", "vector", F.lit(k).alias("capacity"), F.lit(-1.0).alias("floor"))
-    demands = lists.select("node", "capacity", F.get("cosines", k - 1).alias("floor"))
-    return vectors.join(demands, "node", "left").fillna({"capacity": k, "floor": -1.0})
+        return vectors.select("node", "vector", F.lit(-1.0).alias("floor"))
+    demands = lists.select("node", F.get("cosines", k - 1).alias("floor"))
+    return vectors.join(demands, "node", "left").fillna({"floor": -1.0})
 
 
 def _leaves(vectors: DataFrame, size: int, threshold: float, seed: int) -> DataFrame:
@@ -122,7 +122,8 @@ def _neighbourhoods(lists: DataFrame, k: int, seed: int, everywhere: bool) -> Da
     guests = F.transform(F.array_append(nearest, node), lambda guest: invitation(node, guest))
     invitations = lists.select(F.inline(F.concat(visits, guests)))
     if not everywhere:
-        due = lists.where("gained").select(F.explode(F.array_append(visits.meeting, node)).alias("meeting")).distinct()
+        unsettled = lists.where("visits_due > 0")
+        due = unsettled.select(F.explode(F.array_append(visits.meeting, node)).alias("meeting")).distinct()
         invitations = lookup(invitations, stored(due), ["meeting"], "semi")
     return invitations.repartition("meeting").distinct()
 
@@ -139,12 +140,12 @@ def _seated(invitations: DataFrame, block_size: int) -> DataFrame:
 
 
 def _offers(attendees: DataFrame, threshold: float) -> DataFrame:
-    """What each attendee takes home from a table: links up to its capacity, and a few others that beat its floor."""
+    """What each attendee takes home from a table: all its links, and a few others that beat its floor."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, tables in whole_groups(batches, ["meeting", "table"]):
             units, bounds = _unit_vectors(batch["vector"])
-            nodes, sides, capacities = (batch[name].to_numpy() for name in ("node", "side", "capacity"))
+            nodes, sides = batch["node"].to_numpy(), batch["side"].to_numpy()
             found = []
             for first, end in zip(tables[:-1].tolist(), tables[1:].tolist()):
                 seated = units[bounds[first] : bounds[end]].reshape(end - first, -1)
@@ -153,7 +154,6 @@ def _offers(attendees: DataFrame, threshold: float) -> DataFrame:
                 if sides[first]:
                     cosines[sides[first:end, None] == sides[first:end]] = -np.inf
                 taken = np.maximum((cosines >= threshold).sum(axis=1), _OTHERS_PER_MEETING)
-                taken = np.minimum(taken, capacities[first:end])
                 best = np.argsort(-cosines, axis=1)[:, : taken.max()]
                 row, rank = np.nonzero(np.arange(best.shape[1]) < taken[:, None])
                 found.append((first + row, first + best[row, rank], cosines[row, best[row, rank]]))
@@ -180,19 +180,18 @@ def _merged(lists: DataFrame | None, offers: DataFrame, threshold: float, k: int
             links = list_sums(cosine[order] >= threshold, offered)
             sizes = np.minimum(np.maximum(links, k), np.diff(offered))
             kept = order[ranges(offered[:-1], sizes)]
-            capacity = np.maximum.reduceat(batch["capacity"].to_numpy(), groups[:-1])
             links_before = np.maximum.reduceat(batch["n_links"].to_numpy(), groups[:-1])
+            due_before = np.maximum.reduceat(batch["visits_due"].to_numpy(), groups[:-1])
             yield (
                 batch["node"].take(groups[:-1]),
                 as_lists(neighbour[kept], offsets_of(sizes)),
                 as_lists(cosine[kept], offsets_of(sizes)),
-                np.where(links >= capacity, _GROWTH * links, capacity),
                 links,
-                links > links_before,
+                np.where(links > links_before, 1 + (links > k), np.maximum(due_before - 1, 0)),
             )
 
-    rows = offers.withColumns({"capacity": F.lit(k).cast("long"), "n_links": F.lit(0).cast("long")})
-    rows = rows if lists is None else rows.unionByName(lists.drop("gained"))
+    rows = offers.withColumns({name: F.lit(0).cast("long") for name in ("n_links", "visits_due")})
+    rows = rows if lists is None else rows.unionByName(lists)
     dealt = rows.repartition(task_count(rows.sparkSession), "node")
     return map_batches(dealt.sortWithinPartitions("node"), merged, _LISTS)
 
