@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import table, with_clashes
+from trendscore.llm import neighbours
 from trendscore.llm.embeddings import group_similar_vectors
 from trendscore.llm.neighbours import Descent
 
 VECTORS = "vec_id long, embedding array<double>"
+NODES = "node long, vector array<double>"
 
 
 def planted_vectors() -> np.ndarray:
@@ -55,6 +57,29 @@ def test_adjacent_tight_groups_are_fully_linked(spark):
     assert [row.n_links for row in found] == ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()
 
 
+def test_a_cluster_is_finished_however_many_lists_are_settled(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    vectors = np.vstack([1 + 0.01 * random.standard_normal((8, 32)), close_pairs(random, 5000)])
+    # The leaves settle all pairs, but give the cluster only as a chain, which descent has to fill in.
+    leaves = [(first, first + step) for first in (*range(7), *range(8, len(vectors), 2)) for step in (0, 1)]
+    monkeypatch.setattr(neighbours, "_leaves", lambda *_: table(spark, leaves, "meeting long, node long"))
+    lists, recall = neighbours.neighbour_graph(table(spark, enumerate(vectors.tolist()), NODES), 0.95)
+    assert ([row.n_links for row in lists.where("node < 8").collect()], recall) == ([7] * 8, 1)
+
+
+def test_the_audit_counts_the_links_that_the_longest_lists_lack(spark):
+    random = np.random.default_rng(3)
+    vectors = np.vstack([1 + 0.01 * random.standard_normal((20, 32)), close_pairs(random, 1000)])
+    lists = table(spark, enumerate([6] * 20 + [1] * 2000), "node long, n_links long")
+    assert neighbours._audited_recall(table(spark, enumerate(vectors.tolist()), NODES), lists, 0.95, 20, 0) < 0.4
+
+
+def test_recall_is_null_without_a_link_to_measure(spark):
+    found = group_similar_vectors(table(spark, enumerate(np.eye(3).tolist()), VECTORS))
+    assert [row.audited_recall for row in found.collect()] == [None] * 3
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.01])]

@@ -20,6 +20,7 @@ def group_similar_vectors(
 
     Returns for each row its id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
     it can reach), ``kept`` (it has that id) and the ``audited_recall`` of the search; other columns are ignored.
+    That recall is null if the audit met no link to measure it on.
     No link is false, but a few may be missed: see ``Descent``. Equal vectors are searched once and always link.
     Counting links is quadratic in the size of a cluster of distinct vectors; that work is spread over tasks.
 
@@ -53,7 +54,7 @@ def group_similar_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         F.coalesce(component_id == F.col("id"), F.lit(False)).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 

@@ -12,7 +12,7 @@ only when two draws of hubs in a row have added nothing.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -42,25 +42,26 @@ _OTHERS_PER_MEETING = 2
 class Descent:
     """The settings of a search.
 
-    ``k`` is the starting length of a list. Descent ends when at most the share ``tolerance`` of the linked nodes
-    still gains links. Then ``audit_size`` nodes are compared with all rows; if the graph has less than
+    ``k`` is the starting length of a list. Descent ends when every list is settled. Then ``audit_size`` random
+    nodes, and as many with the longest lists, are compared with all rows; if the graph has less than
     ``min_recall`` of their links, more trees are planted and descent goes on. A meeting of more than
     ``block_size`` is divided into blocks for separate tasks.
     """
 
     k: int = 6
-    tolerance: float = 0.001
     audit_size: int = 1000
     min_recall: float = 0.98
     block_size: int = 512
     max_rounds: int = 50
 
 
-def neighbour_graph(vectors: DataFrame, threshold: float, settings: Descent = Descent()) -> tuple[DataFrame, float]:
+def neighbour_graph(
+    vectors: DataFrame, threshold: float, settings: Descent = Descent()
+) -> tuple[DataFrame, float | None]:
     """Each ``node``'s ``neighbours``, nearest first, of which ``n_links`` reach the threshold; and the audited recall.
 
-    ``vectors`` is a stored table of distinct ``node`` and finite, non-zero ``vector``. Raises if ``max_rounds`` do
-    not bring the recall that was asked for.
+    ``vectors`` is a stored table of distinct ``node`` and finite, non-zero ``vector``. The recall is ``None`` if
+    the audit met no link. Raises if ``max_rounds`` do not bring settled lists with the recall that was asked for.
     """
     size = vectors.count()
     state, lists, planted_at = LoopState(), None, 0
@@ -75,13 +76,12 @@ def neighbour_graph(vectors: DataFrame, threshold: float, settings: Descent = De
             lists = state.advance(_merged(lists, offers, threshold, settings.k))
         if step == planted_at:
             continue
-        gained, linked = lists.agg(F.count_if(F.col("visits_due") > 0), F.count_if(F.col("n_links") > 0)).first()
-        if gained <= settings.tolerance * linked:
+        if lists.where("visits_due > 0").isEmpty():
             recall = _audited_recall(vectors, lists, threshold, settings.audit_size, step)
-            if recall >= settings.min_recall:
+            if recall is None or recall >= settings.min_recall:
                 return lists.select("node", "neighbours", "cosines", "n_links"), recall
             planted_at = step + 1
-    raise RuntimeError(f"no recall of {settings.min_recall} within {settings.max_rounds} rounds")
+    raise RuntimeError(f"no settled lists with a recall of {settings.min_recall} within {settings.max_rounds} rounds")
 
 
 def _members(vectors: DataFrame, lists: DataFrame | None, k: int) -> DataFrame:
@@ -196,9 +196,17 @@ def _merged(lists: DataFrame | None, offers: DataFrame, threshold: float, k: int
     return map_batches(dealt.sortWithinPartitions("node"), merged, _LISTS)
 
 
-def _audited_recall(vectors: DataFrame, lists: DataFrame, threshold: float, audit_size: int, seed: int) -> float:
-    """The mean share of its true links that a sampled node has found, so one big cluster cannot hide lost pairs."""
-    sample = vectors.select("node", "vector").orderBy(F.xxhash64("node", F.lit(seed))).limit(audit_size).toArrow()
+def _audited_recall(vectors: DataFrame, lists: DataFrame, threshold: float, audit_size: int, seed: int) -> float | None:
+    """The lower of two shares of true links found, or ``None`` if the audited nodes have no true link.
+
+    One counts each link of random nodes and of the longest lists, so many whole pairs cannot hide a cluster that
+    lacks links. The other is the mean over the random nodes, so one big cluster cannot hide lost pairs.
+    """
+    draw = F.xxhash64("node", F.lit(seed))
+    at_random = {row.node for row in vectors.select("node").orderBy(draw).limit(audit_size).collect()}
+    longest = lists.where("n_links > 0").orderBy(F.desc("n_links"), draw).select("node").limit(audit_size)
+    audited = at_random | {row.node for row in longest.collect()}
+    sample = vectors.select("node", "vector").where(_among(audited)).toArrow()
     drawn = sample.combine_chunks().to_batches()
     probes = {units.shape[1]: (nodes, units) for batch in drawn for nodes, units in _by_length(batch)}
     shared = vectors.sparkSession.sparkContext.broadcast(probes)
@@ -216,9 +224,17 @@ def _audited_recall(vectors: DataFrame, lists: DataFrame, threshold: float, audi
     truth = dict(partial.groupBy("node").sum("links").collect())
     shared.destroy()
     if not truth:
-        return 1.0
-    found = dict(lists.where(F.col("node").isin(list(truth))).select("node", "n_links").collect())
-    return sum(min(found.get(node, 0) / links, 1) for node, links in truth.items()) / len(truth)
+        return None
+    listed = dict(lists.where(_among(truth)).select("node", "n_links").collect())
+    found = {node: min(listed.get(node, 0), links) for node, links in truth.items()}
+    by_link = sum(found.values()) / sum(truth.values())
+    by_node = [found[node] / truth[node] for node in sorted(at_random & truth.keys())]
+    return min(by_link, sum(by_node) / len(by_node)) if by_node else by_link
+
+
+def _among(nodes: Iterable[int]) -> Column:
+    """As one expression, since ``isin`` makes a call to the JVM for each value."""
+    return F.expr(f"node IN ({', '.join(map(str, nodes)) or 'NULL'})")
 
 
 def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
