@@ -35,6 +35,21 @@ def test_model_follows_the_recursion_and_sums_to_one():
     assert model.probabilities(every).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_smoothing_of_all_ngrams(spark):
+    docs = table(spark, [(1, f"{SENTENCE} quiz", "en")], LABELLED)
+    text = f"   {SENTENCE} quiz "
+    counts = Counter(text[start : start + 4] for start in range(len(text) - 3))
+    whole = CharacterModel.estimate(code_points(list(counts))[0].reshape(-1, 4), np.array(list(counts.values())))
+    (pruned,) = fit_language_identifier(docs, max_ngrams=20).models
+    rare, unseen = pruned.probabilities(code_points(["quiz", "quix"])[0].reshape(-1, 4))
+    assert rare > 1000 * unseen
+    for (kept, _), (shares, _) in zip(pruned.levels, whole.levels, strict=True):
+        assert 0 < len(kept.hashes) <= 20 < len(counts)
+        assert kept.values == pytest.approx(shares.get(kept.hashes, np.nan))
+    every = np.column_stack(np.broadcast_arrays(*map(ord, "he "), np.arange(UNICODE_CHARACTERS))).astype(np.uint32)
+    assert pruned.probabilities(every).sum() == pytest.approx(1)
+
+
 def test_held_out_documents_are_identified(spark, small):
     rows = document_languages(spark, small).join(read_table(spark, small, "documents"), "doc_id").collect()
     held_out = [row for row in rows if row.held_out]

@@ -1,5 +1,6 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman, 1998), kept in sorted arrays of n-gram hashes."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,16 +26,48 @@ class _SortedTable:
     values: np.ndarray
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 
 
+@dataclass(frozen=True)
+class GramCounts:
+    """The n-grams of one length that a model keeps, with figures that cover the pruned ones too.
+
+    ``totals`` is for each n-gram the sum of all counts in its context. ``once`` and ``twice`` say how many n-grams
+    of this length have those counts.
+    """
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+    def tables(self) -> tuple[_SortedTable, _SortedTable]:
+        """A context passes down all that its kept n-grams do not take, so a pruned model still sums to one."""
+        grams, counts, totals = (values[self.counts > 0] for values in (self.grams, self.counts, self.totals))
+        discount = self.once / (self.once + 2 * self.twice) if self.once and self.twice else _USUAL_DISCOUNT
+        contexts, first, context = np.unique(gram_hashes(grams[:, :-1]), return_index=True, return_inverse=True)
+        left = totals[first] - np.bincount(context, counts) + discount * np.bincount(context)
+        hashes, order = np.unique(gram_hashes(grams), return_index=True)
+        shares = _SortedTable(hashes, ((counts - discount) / totals)[order].astype(np.float32))
+        return shares, _SortedTable(contexts, (left / totals[first]).astype(np.float32))
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """For each n-gram length from 1 up: the discounted share of each n-gram, and the share each context passes down."""
 
     levels: list[tuple[_SortedTable, _SortedTable]]
 
+    @classmethod
+    def from_counts(cls, levels: Iterable[GramCounts]) -> "CharacterModel":
+        """From the counts of each length, shortest first."""
+        return cls([level.tables() for level in levels])
+
     @classmethod
     def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
         """From the counts of distinct n-grams of the highest order. Without any, all characters are equally likely."""
@@ -42,16 +75,12 @@ class CharacterModel:
         levels = []
         while grams.size:
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = once / (once + 2 * twice) if once and twice else _USUAL_DISCOUNT
-            contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
-            totals, followers = np.bincount(context, counts), np.bincount(context)
-            hashes, order = np.unique(gram_hashes(grams), return_index=True)
-            shares = _SortedTable(hashes, ((counts - discount) / totals[context])[order].astype(np.float32))
-            levels.append((shares, _SortedTable(contexts, (discount * followers / totals).astype(np.float32))))
+            _, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
+            levels.append(GramCounts(grams, counts, np.bincount(context, counts)[context], once, twice))
             # A shorter n-gram counts the different characters that it has been seen after.
             _, first, counts = np.unique(gram_hashes(grams[:, 1:]), return_index=True, return_counts=True)
             grams = grams[first, 1:]
-        return cls(levels[::-1])
+        return cls.from_counts(levels[::-1])
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each row's last character after those before it."""

@@ -8,6 +8,7 @@ each run of digits, punctuation or white space is one word break.
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscore.llm.frames import Columns, annotate, map_batches, slices, stored
-from trendscore.llm.kneser_ney import CharacterModel, gram_hashes
+from trendscore.llm.kneser_ney import CharacterModel, GramCounts, gram_hashes
 from trendscore.llm.ragged import code_points, list_sums, offsets_of, ranges
 
 UNDETERMINED = "und"
@@ -27,6 +28,7 @@ _SLICE_BYTES = 2 << 20
 _SPACE = ord(" ")
 _CALIBRATION_SHARE = 0.2
 _HASH_RANGE = 1 << 40
+_COUNTS = ("count", "blind_count")
 _SHARPNESS_GRID = np.geomspace(0.05, 5, 41)
 
 
@@ -67,8 +69,10 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from every row that has a language and a text with a letter; repeated rows count each time.
 
-    The models keep the most frequent n-grams of each language, ``max_ngrams`` in all, which bounds them to
-    ``24 * order * max_ngrams`` bytes. A fifth of the distinct texts, but at most ``max_calibration_texts``, are
+    Smoothing rests on all n-grams. The models then keep the most frequent ones of each language, ``max_ngrams``
+    of each length in all, which bounds them to ``24 * order * max_ngrams`` bytes.
+
+    A fifth of the distinct texts, but at most ``max_calibration_texts``, are
     also scored by models that have not seen them. A language's limit is set so that it rejects at most the share
     ``false_rejections`` of its own such texts, and no text that scores nearer to those than to other languages'.
     A language without such texts rejects nothing.
@@ -82,15 +86,8 @@ def fit_language_identifier(
     labelled = labelled.dropna().withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)))
     calibrates = F.col("draw") < share * _HASH_RANGE
 
-    counts = stored(_count_grams(labelled.select("lang", "text", calibrates.alias("calibrates")), order))
-    frequent = _most_frequent(counts, max_ngrams // max(n_languages, 1)).toArrow()
-    languages = sorted(frequent["lang"].unique().to_pylist())
-    models, blind_models = [], []
-    for language in languages:
-        own = frequent.filter(pc.field("lang") == language)
-        grams = code_points(own["gram"].to_pylist())[0].reshape(-1, order)
-        models.append(CharacterModel.estimate(grams, own["count"].to_numpy()))
-        blind_models.append(CharacterModel.estimate(grams, own["blind_count"].to_numpy()))
+    training = labelled.select("lang", "text", calibrates.alias("calibrates"))
+    languages, models, blind_models = _learn(training, order, max_ngrams // max(n_languages, 1))
 
     held_out = labelled.where(calibrates & F.col("lang").isin(languages))
     truth, lengths, entropies = _score_held_out(held_out, languages, blind_models, order, max_calibration_texts)
@@ -144,6 +141,32 @@ class _Grams:
         return np.column_stack(bits) / np.maximum(self.lengths, 1)[:, None]
 
 
+def _learn(
+    training: DataFrame, order: int, per_language: int
+) -> tuple[list[str], list[CharacterModel], list[CharacterModel]]:
+    """The languages, their models, and the models that have not seen the calibrating texts."""
+    counts = stored(_with_shorter_grams(stored(_count_grams(training, order)), order))
+    rare = (F.count_if(F.col(name) == times).alias(f"{name}_{times}") for name in _COUNTS for times in (1, 2))
+    rare_counts = {(row.lang, row.length): row for row in counts.groupBy("lang", "length").agg(*rare).collect()}
+    counts = counts.withColumn("context", F.expr("left(gram, length - 1)"))
+    totals = counts.groupBy("lang", "context").agg(*(F.sum(name).alias(f"{name}_total") for name in _COUNTS))
+    kept = stored(_most_frequent(counts, per_language).join(totals, ["lang", "context"]).drop("context"))
+
+    languages = sorted({language for language, _ in rare_counts})
+    levels = {(language, name): [] for language in languages for name in _COUNTS}
+    for length in range(1, order + 1):
+        frequent = kept.where(F.col("length") == length).toArrow()
+        for language in languages:
+            own = frequent.filter(pc.field("lang") == language)
+            grams = code_points(own["gram"].to_pylist())[0].reshape(-1, length)
+            for name in _COUNTS:
+                once, twice = (rare_counts[language, length][f"{name}_{times}"] for times in (1, 2))
+                level = GramCounts(grams, own[name].to_numpy(), own[f"{name}_total"].to_numpy(), once, twice)
+                levels[language, name].append(level)
+    models, blind_models = ([CharacterModel.from_counts(levels[own, name]) for own in languages] for name in _COUNTS)
+    return languages, models, blind_models
+
+
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """Per language and n-gram, its ``count`` in all texts and its ``blind_count`` in those that do not calibrate."""
 
@@ -158,17 +181,26 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
             yield pa.repeat(part["lang"][0], size), grams.distinct.ravel().view(f"<U{order}"), count, blind_count
 
     partial = map_batches(labelled, counted, "lang string, gram string, count long, blind_count long")
-    return partial.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("count", "blind_count")))
+    return partial.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _with_shorter_grams(counts: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every ``length``. A shorter one counts the different characters that it has been seen after."""
+    levels = [counts]
+    for _ in range(order - 1):
+        endings = levels[-1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram"))
+        levels.append(endings.agg(*(F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS)))
+    return reduce(DataFrame.unionByName, levels).withColumn("length", F.length("gram"))
 
 
 def _most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
-    """The cut is found on a histogram of the counts, so no language's n-grams are sorted by one task."""
-    histogram = counts.groupBy("lang", "count").agg(F.count("*").alias("grams"))
-    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    """Each length's cut is found on a histogram of the counts, so no language's n-grams are sorted by one task."""
+    histogram = counts.groupBy("lang", "length", "count").agg(F.count("*").alias("grams"))
+    as_frequent = F.sum("grams").over(Window.partitionBy("lang", "length").orderBy(F.desc("count")))
     admitted = histogram.withColumn("grams", as_frequent).where(F.col("grams") <= per_language)
-    cuts = admitted.groupBy("lang").agg(F.min("count").alias("least"))
-    # There are at most MAX_LANGUAGES cuts.
-    return counts.join(F.broadcast(cuts), "lang").where("count >= least").drop("least")
+    cuts = admitted.groupBy("lang", "length").agg(F.min("count").alias("least"))
+    # There are at most MAX_LANGUAGES cuts for each length.
+    return counts.join(F.broadcast(cuts), ["lang", "length"]).where("count >= least").drop("least")
 
 
 def _score_held_out(
