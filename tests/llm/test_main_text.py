@@ -28,6 +28,13 @@ LAYOUTS = {
     "long quotation": f"<div>{MENU}</div><div><h1>Title</h1><blockquote><p>{ONE}<p>{TWO}</blockquote><p>{THREE}</div>",
     "split in two": f"<div>{MENU}</div><div><h1>Title</h1><div class='text'><p>{ONE}<p>{TWO}</div>{MENU}"
     f"<div class='text'><p>{THREE}</div></div>",
+    "sibling articles": f"<div>{MENU}</div><article><h1>Title</h1><p>{ONE}<p>{TWO}</article>{MENU}"
+    f"<article><p>{THREE}</article><article><h2><a href='/next'>Another story</a></h2></article>",
+    "wrapped articles": f"<div>{MENU}</div><div><article><h1>Title</h1><p>{ONE}</article></div>"
+    f"<div><article><p>{TWO}<p>{THREE}</article></div>",
+    "headline article": f"<div>{MENU}</div><article><h1>Title</h1></article><div><p>{ONE}<p>{TWO}<p>{THREE}</div>",
+    "headline and lead": f"<div>{MENU}</div><article><h1>Title</h1><p>{ONE}</article><div><p>{TWO}<p>{THREE}</div>",
+    "remark beside article": f"<div>{MENU}</div><main><article>{STORY}</article><p>All rights reserved.</main>",
     "bare": STORY,
     "longer text outside": f"<div>{MENU}</div><article>{STORY}</article><div><p>{NOISE}<p>{NOISE}</div>",
     "named headline": f"<div>{MENU}</div><div><div class='post-header'><h1>Title</h1>Today</div><p>{ONE}<p>{TWO}"

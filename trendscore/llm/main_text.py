@@ -3,7 +3,8 @@
 Content has many characters per tag and few links. Each node gets such a density, and the node whose children's
 densities have the greatest sum is the heart of the article. The lowest density on its path to the body is the
 threshold that any further part must reach. What the markup itself declares to be furniture is left out first,
-since a long comment or cookie notice is as dense as any paragraph.
+since a long comment or cookie notice is as dense as any paragraph. For the same reason the search stays within
+article and main elements where these hold both the headline and running text.
 """
 
 import math
@@ -210,46 +211,55 @@ def _composite_density(block: _Block, body: _Block) -> float:
 
 def _content(blocks: list[_Block]) -> list[_Block]:
     """The roots of the subtrees that make up the article."""
-    containers = (block for block in _candidates(blocks) if block.tag not in _PARAGRAPHS)
-    heart = max(containers, key=lambda block: block.density_sum)
+    candidates = _candidates(blocks)
+    heart = max((block for block in candidates if block.tag not in _PARAGRAPHS), key=lambda block: block.density_sum)
     path = heart.path_to_body()
-    for block in path:
-        if block.tag == "article":
-            return [block]
     threshold = min(block.density for block in path)
-    core = next(block for block in path if block.tag not in _TEXT_PARTS)
+    core = _article_around(heart) or next(block for block in path if block.tag not in _TEXT_PARTS)
+    searched = set(candidates)
     parts, on_path = [core], core.path_to_body()
     for step in on_path[:-1]:
         for other in step.parent.children:
             if other is step:
                 continue
             alike = other.tag == step.tag and other.attributes.get("class") == step.attributes.get("class")
-            continues = alike and (step.tag == "section" or "class" in step.attributes)
-            # Loose text next to the core belongs to it, unless all that they share is the body.
-            is_text = other.tag in (_TEXT_PARTS if step.parent.parent else HEADINGS)
-            if is_text and step.chars == core.chars or continues and other.density >= _RIVAL_SHARE * threshold:
+            continues = alike and (step.tag in ("article", "section") or "class" in step.attributes)
+            # Loose text next to the core belongs to it, unless all that they share is the body, or the core is an
+            # article element, which says itself where its text ends.
+            is_text = other.tag in (_TEXT_PARTS if step.parent.parent and core.tag != "article" else HEADINGS)
+            belongs = is_text and step.chars == core.chars or continues and other.density >= _RIVAL_SHARE * threshold
+            if belongs and other in searched:
                 parts.append(other)
             else:
-                parts += _rivals(other, threshold, _RIVAL_SHARE * heart.density_sum)
-    return parts
+                parts += _rivals(other, threshold, _RIVAL_SHARE * heart.density_sum, searched)
+    # An article element that opens the story is too short to be a rival of the story's body.
+    opening = next(filter(None, (_article_around(block) for block in blocks if block.tag == "h1")), None)
+    return [*parts, opening] if opening else parts
+
+
+def _article_around(block: _Block) -> _Block | None:
+    return next((step for step in block.path_to_body() if step.tag == "article"), None)
 
 
 def _candidates(blocks: list[_Block]) -> list[_Block]:
-    """The blocks within article and main elements if the headline is among them, and otherwise all."""
+    """The blocks within article and main elements if these hold the headline and more than a lead, otherwise all."""
     declared = set()
     for block in blocks:
         if block.tag in _ARTICLE_TAGS or block.parent in declared:
             declared.add(block)
-    return [block for block in blocks if block in declared] if any(block.tag == "h1" for block in declared) else blocks
+    texts = sum(bool(block.text) and block.parent.tag not in HEADINGS for block in declared)
+    holds_story = texts > 1 and any(block.tag == "h1" for block in declared)
+    return [block for block in blocks if block in declared] if holds_story else blocks
 
 
-def _rivals(top: _Block, threshold: float, least_sum: float) -> Iterator[_Block]:
-    """Groups of several blocks with a great density sum, reached without falling below the threshold."""
+def _rivals(top: _Block, threshold: float, least_sum: float, searched: set[_Block]) -> Iterator[_Block]:
+    """Articles and groups of several blocks with a great density sum, reached without falling below the threshold."""
     waiting = [top]
     while waiting:
         block = waiting.pop()
         if block.density >= threshold:
-            if block.density_sum >= least_sum and sum(child.chars > 0 for child in block.children) > 1:
+            is_group = block.tag == "article" or sum(child.chars > 0 for child in block.children) > 1
+            if block.density_sum >= least_sum and is_group and block in searched:
                 yield block
             else:
                 waiting += block.children
