@@ -23,7 +23,8 @@ _READ_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none, are null or have no letter."""
     own = _set_aside(docs)
-    return _restored(identify_languages(own, fit_language_identifier(own)).where("NOT rejected"), docs)
+    identifier = fit_language_identifier(own, trust_labels=False)
+    return _restored(identify_languages(own, identifier).where("NOT rejected"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,6 +40,32 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tiny):
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, tiny).collect()} == left
 
 
+def test_labelled_gibberish_and_foreign_texts_are_dropped(spark, small):
+    docs, chooser = read_table(spark, small, "documents"), random.Random(0)
+
+    def words(letters: str, number: int) -> list[str]:
+        return ["".join(chooser.choices(letters, k=chooser.randint(2, 9))) for _ in range(number)]
+
+    # Made up for the test: gibberish and an invented language, each 2% of the rows, under the known labels.
+    vocabulary = words("абвгдежзиклмнопрстуя", 500)
+    texts = [words("abcdefghijklmnopqrstuvwxyz", 200) for _ in range(20)]
+    texts += [chooser.choices(vocabulary, k=200) for _ in range(20)]
+    labels = ["en", "en", "de", "fr", "es"] * 8
+    rows = [(-1 - place, text, labels[place], None, len(text)) for place, text in enumerate(map(" ".join, texts))]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(table(spark, rows, DOCUMENTS)), small)
+    planted = [row.doc_id < 0 for row in kept.select("doc_id").collect()]
+    assert planted.count(True) == 0
+    assert planted.count(False) >= 998
+
+
+def test_a_text_in_several_known_languages_stays(spark, small):
+    docs = read_table(spark, small, "documents")
+    by_language = dict(docs.where("n_chars > 1000").select("lang", "text").collect())
+    text = " ".join(own[:500] for own in by_language.values())
+    mixed = table(spark, [(-1, text, "en", None, len(text))], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, docs.unionByName(mixed), small).where("doc_id = -1").count() == 1
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stages_take_an_empty_table(spark, tiny, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, table(spark, [], DOCUMENTS), tiny).collect() == []

@@ -30,6 +30,13 @@ _CALIBRATION_SHARE = 0.2
 _HASH_RANGE = 1 << 40
 _COUNTS = ("count", "blind_count")
 _SHARPNESS_GRID = np.geomspace(0.05, 5, 41)
+# In median absolute deviations above the median. Learning can spare a few clean texts, so it is the stricter.
+_TYPICAL_SPREAD = 4.5
+_CLEAN_SPREAD = 9
+# A few texts may agree by chance, so their deviation counts as at least this share of their median.
+_LEAST_DEVIATION = 0.01
+# A mixed text may change its language after every so many characters, about a short sentence.
+_STRETCH = 50
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,7 @@ class LanguageIdentifier:
     models: list[CharacterModel]
     limits: np.ndarray
     sharpness: float
+    accepts_mixed: bool = False
 
     def predict(self, texts: pa.Array) -> Columns:
         grams = _Grams(texts, self.order)
@@ -49,11 +57,15 @@ class LanguageIdentifier:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts)), unreadable
         entropies = grams.cross_entropies(self.models)
         best, least = entropies.argmin(axis=1), entropies.min(axis=1)
+        unfit = least > self.limits[best]
+        if self.accepts_mixed and unfit.any():
+            mixed = _Grams(texts.filter(unfit), self.order).mixed_cross_entropies(self.models)
+            unfit[np.flatnonzero(unfit)] = mixed > self.limits[best[unfit]]
         return (
             np.where(unreadable, UNDETERMINED, np.array(self.languages, object)[best]),
             np.where(unreadable, 0.0, _posteriors(entropies, grams.lengths, self.sharpness).max(axis=1)),
             pa.array(least, mask=unreadable),
-            unreadable | (least > self.limits[best]),
+            unreadable | unfit,
         )
 
 
@@ -64,6 +76,7 @@ def fit_language_identifier(
     max_ngrams: int = 2_000_000,
     max_calibration_texts: int = 10_000,
     false_rejections: float = 0.002,
+    trust_labels: bool = True,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageIdentifier:
@@ -72,10 +85,14 @@ def fit_language_identifier(
     Smoothing rests on all n-grams. The models then keep the most frequent ones of each language, ``max_ngrams``
     of each length in all, which bounds them to ``24 * order * max_ngrams`` bytes.
 
-    A fifth of the distinct texts, but at most ``max_calibration_texts``, are
-    also scored by models that have not seen them. A language's limit is set so that it rejects at most the share
-    ``false_rejections`` of its own such texts, and no text that scores nearer to those than to other languages'.
+    A fifth of the distinct texts, but at most ``max_calibration_texts``, are also scored by models that have not
+    seen them. Those that score near their language's median count as clean. Its limit is set so that it rejects at
+    most the share ``false_rejections`` of them, and no text that scores nearer to them than to other languages'.
     A language without such texts rejects nothing.
+
+    A model accepts whatever it has learned. Without ``trust_labels`` it therefore does not learn from texts whose
+    letter frequencies are far from those of most texts under their label, such as gibberish or another script.
+    That also keeps out texts that mix known languages, so these are accepted if they fit stretch by stretch.
     """
     labelled = docs.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string")).toDF("lang", "text")
     rows, n_languages = labelled.agg(F.count("lang"), F.count_distinct("lang")).first()
@@ -87,12 +104,16 @@ def fit_language_identifier(
     calibrates = F.col("draw") < share * _HASH_RANGE
 
     training = labelled.select("lang", "text", calibrates.alias("calibrates"))
-    languages, models, blind_models = _learn(training, order, max_ngrams // max(n_languages, 1))
+    per_language = max_ngrams // max(n_languages, 1)
+    if not trust_labels:
+        training = _typical_texts(training, labelled.where(calibrates), per_language, max_calibration_texts)
+    languages, models, blind_models = _learn(training, order, per_language)
 
     held_out = labelled.where(calibrates & F.col("lang").isin(languages))
     truth, lengths, entropies = _score_held_out(held_out, languages, blind_models, order, max_calibration_texts)
     limits = [_limit(bits[truth == own], bits[truth != own], false_rejections) for own, bits in enumerate(entropies.T)]
-    return LanguageIdentifier(order, languages, models, np.array(limits), _sharpness(truth, lengths, entropies))
+    sharpness = _sharpness(truth, lengths, entropies)
+    return LanguageIdentifier(order, languages, models, np.array(limits), sharpness, accepts_mixed=not trust_labels)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, *, text_col: str = "text") -> DataFrame:
@@ -140,6 +161,33 @@ class _Grams:
         bits = [list_sums((-np.log2(model.probabilities(self.distinct)))[self.codes], offsets) for model in models]
         return np.column_stack(bits) / np.maximum(self.lengths, 1)[:, None]
 
+    def mixed_cross_entropies(self, models: Sequence[CharacterModel]) -> np.ndarray:
+        """Each text's bits per character if every stretch of it takes the model that suits it best."""
+        offsets, stretches = offsets_of(self.lengths), -(-self.lengths // _STRETCH)
+        bounds = np.append(np.repeat(offsets[:-1], stretches) + _STRETCH * ranges(0, stretches), offsets[-1])
+        bits = [list_sums((-np.log2(model.probabilities(self.distinct)))[self.codes], bounds) for model in models]
+        return list_sums(np.min(bits, axis=0), offsets_of(stretches)) / np.maximum(self.lengths, 1)
+
+
+def _typical_texts(training: DataFrame, sample: DataFrame, per_language: int, most: int) -> DataFrame:
+    """Judged by single letters: with longer n-grams a model learns a foreign minority as well as its own language."""
+    languages, models, _ = _learn(training, 1, per_language)
+    truth, _, entropies = _score_held_out(sample, languages, models, 1, most)
+    fences = [_fence(bits[truth == own], _TYPICAL_SPREAD) for own, bits in enumerate(entropies.T)]
+    shared = training.sparkSession.sparkContext.broadcast(dict(zip(languages, zip(models, fences))))
+
+    def typical(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _slices_by_language(batches):
+            model, fence = shared.value[part["lang"][0].as_py()]
+            yield part.filter(_Grams(part["text"], 1).cross_entropies([model])[:, 0] <= fence).columns
+
+    return map_batches(training, typical, training.schema)
+
+
+def _slices_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_language = (rows.filter(pc.equal(rows["lang"], lang)) for rows in batches for lang in rows["lang"].unique())
+    return slices(by_language, "text", _SLICE_BYTES)
+
 
 def _learn(
     training: DataFrame, order: int, per_language: int
@@ -171,8 +219,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """Per language and n-gram, its ``count`` in all texts and its ``blind_count`` in those that do not calibrate."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        by_language = (rows.filter(pc.equal(rows["lang"], lang)) for rows in batches for lang in rows["lang"].unique())
-        for part in slices(by_language, "text", _SLICE_BYTES):
+        for part in _slices_by_language(batches):
             grams = _Grams(part["text"], order)
             size = len(grams.distinct)
             count = np.bincount(grams.codes, minlength=size)
@@ -223,12 +270,21 @@ def _score_held_out(
     return truth, sample["length"].to_numpy(), entropies
 
 
+def _fence(bits: np.ndarray, spread: float) -> float:
+    """The score beyond which a text is an outlier. Junk cannot carry it away while it is the lesser part."""
+    if not len(bits):
+        return np.inf
+    median = np.median(bits)
+    return median + spread * max(np.median(np.abs(bits - median)), _LEAST_DEVIATION * median)
+
+
 def _limit(own: np.ndarray, foreign: np.ndarray, false_rejections: float) -> float:
     if not len(own):
         return np.inf
     # With no other language to go by, foreign text is taken to need twice the bits.
     halfway = (np.median(own) + (np.median(foreign) if len(foreign) else 2 * np.median(own))) / 2
-    return max(halfway, np.quantile(own, 1 - false_rejections, method="higher"))
+    clean = own[own <= _fence(own, _CLEAN_SPREAD)]
+    return max(halfway, np.quantile(clean, 1 - false_rejections, method="higher"))
 
 
 def _sharpness(truth: np.ndarray, lengths: np.ndarray, entropies: np.ndarray) -> float:
