@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, table, with_clashes
+from tests.workload import logged_workload
 from trendscore.llm.kneser_ney import UNICODE_CHARACTERS, CharacterModel
 from trendscore.llm.language import fit_language_identifier, identify_languages
 from trendscore.llm.ragged import code_points
@@ -75,6 +76,16 @@ def test_foreign_and_letterless_texts_are_rejected(spark, tiny):
         assert (found[text].lang_pred, found[text].score, found[text].rejected) == ("und", 0, True)
 
 
+def test_doubting_the_labels_takes_one_python_worker_per_task(spark, tiny, tmp_path):
+    # Made up for the test: a mislabelled text that is alone in its task, so that nothing is left to count there.
+    foreign = table(spark, [(-1, "Съешь же ещё этих мягких французских булок", "en")], LABELLED)
+    docs = read_table(spark, tiny, "documents").select(foreign.columns).union(foreign)
+    with logged_workload(spark, tmp_path) as workload:
+        identifier = fit_language_identifier(docs, trust_labels=False)
+    assert max(operators.count("MapInArrow") for operators in workload.stage_operators) == 1
+    assert identify_languages(foreign, identifier).first().rejected
+
+
 def test_ties_go_to_the_first_language(spark):
     rows = [(1, "same", "b"), (2, "same", "a"), (3, None, "c"), (4, "same", None), (5, "7", "d")]
     docs = table(spark, rows, LABELLED)

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from tempfile import mkdtemp
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Workload:
     read: int = 0
     shuffled: int = 0
+    stage_operators: list[list[str]] = field(default_factory=list)
 
 
 @contextmanager
@@ -39,3 +40,6 @@ def logged_workload(spark: SparkSession, parent: Path) -> Iterator[Workload]:
             if metrics := event.get("Task Metrics"):
                 workload.read += metrics["Input Metrics"]["Records Read"]
                 workload.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            if event["Event"] == "SparkListenerStageCompleted":
+                scopes = {rdd["Scope"] for rdd in event["Stage Info"]["RDD Info"] if "Scope" in rdd}
+                workload.stage_operators.append([json.loads(scope)["name"] for scope in scopes])

@@ -40,6 +40,8 @@ def map_batches(
                 for column, kind in zip(columns, arrow_schema.types, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # Spark reuses the worker, and what Arrow's allocator holds on to is of no use to the next task's NumPy arrays.
+        pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(typed, schema)

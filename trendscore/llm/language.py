@@ -6,7 +6,7 @@ each run of digits, punctuation or white space is one word break.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,6 +38,9 @@ _LEAST_DEVIATION = 0.01
 # A mixed text may change its language after every so many characters, about a short sentence.
 _STRETCH = 50
 
+# Says which rows to keep of a slice whose texts all have one label.
+_Selection = Callable[[pa.RecordBatch], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -105,9 +108,10 @@ def fit_language_identifier(
 
     training = labelled.select("lang", "text", calibrates.alias("calibrates"))
     per_language = max_ngrams // max(n_languages, 1)
+    selection = None
     if not trust_labels:
-        training = _typical_texts(training, labelled.where(calibrates), per_language, max_calibration_texts)
-    languages, models, blind_models = _learn(training, order, per_language)
+        selection = _typical_texts(training, labelled.where(calibrates), per_language, max_calibration_texts)
+    languages, models, blind_models = _learn(training, order, per_language, selection)
 
     held_out = labelled.where(calibrates & F.col("lang").isin(languages))
     truth, lengths, entropies = _score_held_out(held_out, languages, blind_models, order, max_calibration_texts)
@@ -169,19 +173,18 @@ class _Grams:
         return list_sums(np.min(bits, axis=0), offsets_of(stretches)) / np.maximum(self.lengths, 1)
 
 
-def _typical_texts(training: DataFrame, sample: DataFrame, per_language: int, most: int) -> DataFrame:
+def _typical_texts(training: DataFrame, sample: DataFrame, per_language: int, most: int) -> _Selection:
     """Judged by single letters: with longer n-grams a model learns a foreign minority as well as its own language."""
     languages, models, _ = _learn(training, 1, per_language)
     truth, _, entropies = _score_held_out(sample, languages, models, 1, most)
     fences = [_fence(bits[truth == own], _TYPICAL_SPREAD) for own, bits in enumerate(entropies.T)]
     shared = training.sparkSession.sparkContext.broadcast(dict(zip(languages, zip(models, fences))))
 
-    def typical(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in _slices_by_language(batches):
-            model, fence = shared.value[part["lang"][0].as_py()]
-            yield part.filter(_Grams(part["text"], 1).cross_entropies([model])[:, 0] <= fence).columns
+    def typical(part: pa.RecordBatch) -> np.ndarray:
+        model, fence = shared.value[part["lang"][0].as_py()]
+        return _Grams(part["text"], 1).cross_entropies([model])[:, 0] <= fence
 
-    return map_batches(training, typical, training.schema)
+    return typical
 
 
 def _slices_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,10 +193,10 @@ def _slices_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _learn(
-    training: DataFrame, order: int, per_language: int
+    training: DataFrame, order: int, per_language: int, selection: _Selection | None = None
 ) -> tuple[list[str], list[CharacterModel], list[CharacterModel]]:
     """The languages, their models, and the models that have not seen the calibrating texts."""
-    counts = stored(_with_shorter_grams(stored(_count_grams(training, order)), order))
+    counts = stored(_with_shorter_grams(stored(_count_grams(training, order, selection)), order))
     rare = (F.count_if(F.col(name) == times).alias(f"{name}_{times}") for name in _COUNTS for times in (1, 2))
     rare_counts = {(row.lang, row.length): row for row in counts.groupBy("lang", "length").agg(*rare).collect()}
     counts = counts.withColumn("context", F.expr("left(gram, length - 1)"))
@@ -215,11 +218,17 @@ def _learn(
     return languages, models, blind_models
 
 
-def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
-    """Per language and n-gram, its ``count`` in all texts and its ``blind_count`` in those that do not calibrate."""
+def _count_grams(labelled: DataFrame, order: int, selection: _Selection | None) -> DataFrame:
+    """Per language and n-gram, its ``count`` in all texts and its ``blind_count`` in those that do not calibrate.
+
+    A ``selection`` of the texts is made here: as a step of its own it would give each task a second Python worker.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in _slices_by_language(batches):
+            part = part.filter(selection(part)) if selection else part
+            if not part.num_rows:
+                continue
             grams = _Grams(part["text"], order)
             size = len(grams.distinct)
             count = np.bincount(grams.codes, minlength=size)
