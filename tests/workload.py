@@ -1,6 +1,7 @@
 """How many rows a block of code makes Spark read and shuffle, from an event log written meanwhile."""
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 class Workload:
     read: int = 0
     shuffled: int = 0
+    most_in_a_window_task: int = 0
     stage_operators: list[list[str]] = field(default_factory=list)
 
 
@@ -35,11 +37,16 @@ def logged_workload(spark: SparkSession, parent: Path) -> Iterator[Workload]:
     finally:
         context.removeSparkListener(log)
         log.stop()
+    received = defaultdict(list)
     with (folder / "events").open() as lines:
         for event in map(json.loads, lines):
             if metrics := event.get("Task Metrics"):
                 workload.read += metrics["Input Metrics"]["Records Read"]
                 workload.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                received[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
             if event["Event"] == "SparkListenerStageCompleted":
                 scopes = {rdd["Scope"] for rdd in event["Stage Info"]["RDD Info"] if "Scope" in rdd}
                 workload.stage_operators.append([json.loads(scope)["name"] for scope in scopes])
+                if "Window" in workload.stage_operators[-1]:
+                    in_tasks = received[event["Stage Info"]["Stage ID"]]
+                    workload.most_in_a_window_task = max([workload.most_in_a_window_task, *in_tasks])

@@ -1,8 +1,8 @@
 """Window calculations along each entity's rows that stay parallel when one entity is huge.
 
 ``Window.partitionBy(entity)`` sends all rows of an entity to one task, and adaptive execution cannot
-split it. ``Histories`` uses that plain window for ordinary entities. It numbers the rows of hot ones,
-cuts them into slices and runs the same window per slice:
+split it. ``Histories`` uses that plain window for ordinary entities, in more tasks the more rows they have.
+It numbers the rows of hot ones, cuts them into slices and runs the same window per slice:
 
 * a sliding calculation gets copies of the rows just outside its slice, which are dropped afterwards;
 * a running calculation gets one extra row that sums up all earlier slices.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendscore.functions.arithmetic import column
 from trendscore.operators.numbering import number_large_groups
-from trendscore.operators.skew import HotKeys, find_hot_rows, task_count
+from trendscore.operators.skew import HotKeys, find_hot_rows, task_count, tasks_to_hold
 from trendscore.sources.scratch import scratch_table
 
 POSITION = "_position"
@@ -123,12 +123,13 @@ class Histories:
         ``rows`` may be read more than once, so make a costly result ``rereadable`` first.
         """
         hot, with_hot_rows = find_hot_rows(rows, keys) if hot is None else (hot, rows)
+        tasks = tasks_to_hold(rows.sparkSession, hot.other_rows) if keys else None
         if not hot:
-            return cls.bounded(rows, keys, order)
+            return cls((_Whole.numbered(rows, keys, order, tasks),))
         # The range sort reads its input twice. Dealt out first, the hot rows are sought only once.
         dealt = with_hot_rows.where(hot.holds(keys)).repartition(task_count(rows.sparkSession))
         sliced = _Sliced.numbered(dealt, keys, order, max(1, hot.limit // _SLICES_PER_HOT_LIMIT))
-        return cls((_Whole.numbered(rows.where(~hot.holds(keys)), keys, order), sliced) if keys else (sliced,))
+        return cls((_Whole.numbered(rows.where(~hot.holds(keys)), keys, order, tasks), sliced) if keys else (sliced,))
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Histories:
@@ -179,8 +180,10 @@ class _Whole:
     layout: Layout
 
     @classmethod
-    def numbered(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> _Whole:
-        layout = Layout(rows, tuple(keys), tuple(order))
+    def numbered(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], tasks: int | None = None
+    ) -> _Whole:
+        layout = Layout(rows.repartition(tasks, *keys) if tasks else rows, tuple(keys), tuple(order), tasks)
         return cls(layout.add(**{POSITION: F.row_number().over(layout.window)}))
 
     def slide(self, calculation: Calculation, lookback: int, lookahead: int) -> _Whole:
@@ -190,10 +193,11 @@ class _Whole:
         return _Whole(self.layout.add(**_accumulated(self.layout.so_far, sums, latest)))
 
     def split(self) -> _Whole:
-        return self.numbered(self.layout.rows, [*self.layout.groups, _CHOSEN], [_OUTER_POSITION])
+        split = self.numbered(self.layout.rows, [*self.layout.groups, _CHOSEN], [_OUTER_POSITION])
+        return _Whole(replace(split.layout, tasks=self.layout.tasks))
 
     def rejoined(self) -> _Whole:
-        return _Whole(_without_split(self.layout))
+        return _Whole(replace(_without_split(self.layout), tasks=self.layout.tasks))
 
     def settled(self) -> Layout:
         return self.layout

@@ -12,6 +12,8 @@ from trendscore.sources.scratch import scratch_table
 
 HOT_KEY_ROWS_SETTING = "spark.trendscore.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.trendscore.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 # A key of the smallest hot size shows up this often in the sample, which sizes it to about 7%.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -26,10 +28,14 @@ _SAMPLED = "_sampled"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that hold more than ``limit`` rows: estimated row counts by key hash."""
+    """The keys of a table that hold more than ``limit`` rows: estimated row counts by key hash.
+
+    ``other_rows`` estimates the rows of all other keys together. It is 0 for a table too small to be sampled.
+    """
 
     sizes: dict[int, int]
     limit: int
+    other_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -55,6 +61,16 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_hold(spark: SparkSession, rows: int) -> int | None:
+    """Enough tasks, equally many per core, for ``spark.trendscore.taskRows`` each. None if one per core will do.
+
+    Spark sizes tasks by compressed bytes, of which a narrow row takes a twentieth of its room in sort and aggregation.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    per_core = math.ceil(rows / cores / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return cores * per_core if per_core > 1 else None
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, the one it broadcasts by, is too low for any key to overload a task."""
     return _size_in_bytes(rows) <= _hot_key_rows(rows.sparkSession) * _ROW_BYTES
@@ -149,8 +165,10 @@ def _hot_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     most, share = 2 * task_count(spark), _sampled_share(spark)
     counts = sample.select(_key_hash(keys).alias("key")).rollup("key").count()
     sizes = {key: round(count / share) for key, count in counts.orderBy(F.desc("count")).limit(most + 1).collect()}
-    limit = max(_hot_key_rows(spark), sizes.pop(None, 0) // most)
-    return HotKeys({key: size for key, size in sizes.items() if size > limit}, limit)
+    total = sizes.pop(None, 0)
+    limit = max(_hot_key_rows(spark), total // most)
+    hot = {key: size for key, size in sizes.items() if size > limit}
+    return HotKeys(hot, limit, total - sum(hot.values()))
 
 
 def _frequent_at_start(rows: DataFrame, keys: Sequence[str]) -> set[int]:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from trendscore.functions.arithmetic import ratio
 from trendscore.functions.times import Moment
 from trendscore.operators import indicators, rolling, tallies
+from trendscore.operators.histories import Histories
 from trendscore.operators.score import detail_components
+from trendscore.operators.skew import find_hot_keys
 from trendscore.plans.inputs import FRANCHISES, SUMMARY_SINCE
 
 LEADS = tuple(range(0, 57, 7))
@@ -29,19 +31,21 @@ def indicator_lead_lag(
     components there are ``high`` and ``low``: a date's mean distance of sales from their product's previous
     extremes. A correlation needs ``min_pairs`` pairs, and both sides must vary.
     """
-    panel, key = FRANCHISES.panel, FRANCHISES.series.key
+    panel, series = FRANCHISES.panel, FRANCHISES.series
     ranged = FRANCHISES.detail_histories(spark, location).add(distance=indicators.high_low_distance(panel.amount))
     counts = tallies.tally_histories(ranged, panel, high=F.avg("distance.high"), low=F.avg("distance.low"))
     signals = detail_components(counts, panel, keep=["high", "low"])
-    outlook = FRANCHISES.summary_histories(spark, location, since).add(
-        momentum=indicators.momentum(FRANCHISES.series.total),
+    summary = FRANCHISES.summary(spark, location, since)
+    # The join scatters a store's dates. Done after the window, it would leave every task with sums for every store.
+    spine = summary.join(signals, series.key, "left")
+    outlook = Histories.of(spine, series.by, [series.time], find_hot_keys(summary, series.by)).add(
+        momentum=indicators.momentum(series.total),
         **{f"ahead_{lead}": rolling.shifted("momentum", -lead) for lead in leads},
     )
     each_indicator = [F.struct(F.lit(name).alias("indicator"), F.col(name).alias("x")) for name in LEADING_INDICATORS]
     each_lead = [F.struct(F.lit(lead).alias("lead_rows"), F.col(f"ahead_{lead}").alias("y")) for lead in leads]
     pairs = (
         outlook.rows()
-        .join(signals, key, "left")
         .select("*", F.inline(F.array(*each_indicator)))
         .select("storeid", "indicator", "x", F.inline(F.array(*each_lead)))
         .withColumns({"x": F.when(F.isnotnull("y"), F.col("x")), "y": F.when(F.isnotnull("x"), F.col("y"))})
