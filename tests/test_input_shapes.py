@@ -55,4 +55,5 @@ def test_splitting_a_hot_key_reads_the_table_three_times_and_changes_nothing(spa
     whole = tally(sales, SUPERMARKET.panel).collect()
     setting(HOT_KEY_ROWS_SETTING, 100)
     assert_same_rows(tally(sales.mapInArrow(counted, sales.schema), SUPERMARKET.panel).collect(), whole)
-    assert read.value == 3 * sales.count()
+    # The first read stops after a few rows and reports no count. The other two go through the whole table.
+    assert read.value == 2 * sales.count()
